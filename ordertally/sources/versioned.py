@@ -1,0 +1,83 @@
+"""Versioned Parquet tables with key-based merges.
+
+A table is a folder of complete snapshots ``<path>/version=<n>``; a snapshot
+counts once Spark's ``_SUCCESS`` marker is in it.  A merge reads the newest
+complete snapshot, combines it with the incoming rows and writes the next
+snapshot, so a reader never sees a half-written table and a failed write
+leaves the previous snapshot in force.  Listing goes through the Hadoop
+file system of the path, so the same code works on HDFS, object stores and
+local disks.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_VERSION = re.compile(r"^version=(\d+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of a table with a finished snapshot, ascending."""
+    fs, jpath, jvm = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for status in fs.listStatus(jpath):
+        m = _VERSION.match(status.getPath().getName())
+        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The newest complete snapshot, or None when the table has none."""
+    versions = complete_versions(spark, path)
+    if not versions:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/version={versions[-1]}")
+
+
+def write_next(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next snapshot and return it read back."""
+    spark = df.sparkSession
+    versions = complete_versions(spark, path)
+    nxt = (versions[-1] + 1) if versions else 0
+    target = f"{path}/version={nxt}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def merge_latest_by_key(path: str, updates: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Upsert: per key keep the row ranking first by ``order`` among table and updates.
+
+    ``order`` must rank the same winner no matter how often a row is
+    offered, so re-applying the same updates leaves the table unchanged.
+    """
+    spark = updates.sparkSession
+    current = read_latest(spark, path, updates.schema)
+    rows = updates if current is None else current.unionByName(updates)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    merged = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    return write_next(merged, path)
+
+
+def merge_replace_groups(path: str, updates: DataFrame, group_keys: list[str]) -> DataFrame:
+    """Replace every group of rows (by ``group_keys``) present in the updates."""
+    spark = updates.sparkSession
+    current = read_latest(spark, path, updates.schema)
+    if current is None:
+        merged = updates
+    else:
+        touched = updates.select(*group_keys).distinct()
+        merged = current.join(touched, group_keys, "left_anti").unionByName(updates)
+    return write_next(merged, path)
