@@ -67,3 +67,35 @@ def visibility_grants(account: DataFrame, visibility_type: str = "ACCOUNT_MANAGE
             .select(F.col("account_manager_name").alias("jde_user"), "account_manager",
                     F.lit(visibility_type).alias("visibility_type"))
             .distinct())
+
+
+# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
+
+ACCOUNT_BRANCH_CODES_SQL = """
+SELECT customer_number, branch_number,
+       CASE WHEN length(CAST(branch_number AS VARCHAR)) = 1 THEN '0000' || CAST(branch_number AS VARCHAR)
+            ELSE '000' || CAST(branch_number AS VARCHAR) END AS branch_code
+FROM account
+"""
+
+USER_CONTACT_FIELDS_SQL = """
+SELECT user_id, first_name || ' ' || last_name AS full_name, substr(phone_number, 1, 3) AS phone_area,
+       CASE WHEN phone_number IS NULL THEN NULL WHEN length(phone_number) <= 3 THEN ''
+            ELSE substr(phone_number, 4, 20) END AS phone_rest
+FROM web_user
+"""
+
+ACCOUNT_ORDER_SUMMARY_SQL = """
+WITH u AS (SELECT customer_number, count(*) AS users FROM web_user GROUP BY 1),
+     w AS (SELECT u.customer_number, count(*) AS web_orders FROM web_order o JOIN web_user u USING (user_id)
+           GROUP BY 1),
+     s AS (SELECT customer_number, count(*) AS checkouts,
+                  sum(total_price + adjust_amount - discount_amount + shipping_surcharge + delivery_charge + tax
+                      - total_coupon_discounted + special_promotion_value) AS checkout_total8,
+                  min(create_date) AS first_checkout, max(create_date) AS last_checkout
+           FROM sold_order GROUP BY 1)
+SELECT a.customer_number, coalesce(u.users, 0) AS users, coalesce(w.web_orders, 0) AS web_orders,
+       coalesce(s.checkouts, 0) AS checkouts, s.checkout_total8, s.first_checkout, s.last_checkout
+FROM account a LEFT JOIN u USING (customer_number) LEFT JOIN w USING (customer_number)
+LEFT JOIN s USING (customer_number)
+"""

@@ -81,3 +81,48 @@ def top_cart_products(cart_item: DataFrame, k: int = 20) -> DataFrame:
     top = totals.orderBy(F.col("quantity").desc(), F.col("product_number")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("quantity").desc(), F.col("product_number")))
     return top.select("product_number", "quantity", rank.cast("int").alias("rank"))
+
+
+# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
+
+ORDER_CART_LINES_SQL = """
+SELECT o.order_id, o.order_number, ci.cart_item_id, ci.product_number, ci.quantity, ci.cart_item_status,
+       p.product_code, p.model_number, p.description
+FROM cart_item ci JOIN web_order o ON o.order_id = ci.order_id JOIN product p ON p.product_number = ci.product_number
+WHERE ci.cart_item_status <> 'D' AND o.order_status <> 'D' AND NOT p.product_code LIKE '0-%'
+"""
+
+CLASSIFIED_CART_LINES_SQL = """
+SELECT * FROM (
+  SELECT o.order_id AS web_order_id, o.order_number AS jde_order_id, ci.quantity, ci.cart_item_status,
+         ci.system_number, ci.work_order_type, p.model_number, p.description,
+         CASE WHEN ci.system_number IS NOT NULL AND ci.work_order_type IS NOT NULL THEN 'parentline'
+              WHEN ci.system_number IS NOT NULL THEN 'components'
+              WHEN ci.work_order_type IS NULL THEN 'accessory' ELSE 'other' END AS item_type,
+         ci.cart_item_id
+  FROM cart_item ci JOIN web_order o ON o.order_id = ci.order_id
+  JOIN product p ON p.product_number = ci.product_number
+  WHERE ci.cart_item_status <> 'D' AND o.order_status <> 'D' AND NOT p.product_code LIKE 'SV0%') t
+WHERE item_type <> 'components'
+"""
+
+CART_LINE_TYPE_COUNTS_SQL = """
+SELECT order_id,
+       count(*) FILTER (WHERE NOT d AND system_number IS NOT NULL AND work_order_type IS NOT NULL) AS parentline,
+       count(*) FILTER (WHERE NOT d AND system_number IS NOT NULL AND work_order_type IS NULL) AS components,
+       count(*) FILTER (WHERE NOT d AND system_number IS NULL AND work_order_type IS NULL) AS accessory,
+       count(*) FILTER (WHERE NOT d AND system_number IS NULL AND work_order_type IS NOT NULL) AS other,
+       count(*) FILTER (WHERE d) AS removed
+FROM (SELECT *, coalesce(cart_item_status = 'D', false) AS d FROM cart_item) c
+GROUP BY order_id
+"""
+
+CART_ITEM_ORPHANS_SQL = """
+SELECT * FROM (
+  SELECT ci.cart_item_id, ci.order_id, ci.product_number,
+         NOT EXISTS (SELECT 1 FROM web_order o WHERE o.order_id = ci.order_id) AS missing_order,
+         ci.product_number IS NULL
+           OR NOT EXISTS (SELECT 1 FROM product p WHERE p.product_number = ci.product_number) AS missing_product
+  FROM cart_item ci) t
+WHERE missing_order OR missing_product
+"""

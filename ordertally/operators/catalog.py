@@ -100,3 +100,33 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
+
+_CABINET_CODE_SQL = ("replace(trim(CASE WHEN strpos(product_code, '-') > 0 "
+                     "THEN substr(product_code, strpos(product_code, '-') + 1) ELSE product_code END, ' '), "
+                     "'\"', '&#34;')")
+
+PRODUCT_CABINET_CODES_SQL = f"SELECT product_number, product_code, {_CABINET_CODE_SQL} AS cabinet_code FROM product"
+
+CATALOG_EXTRACT_SQL = "SELECT product_number, product_code, product_type, model_number, description FROM product"
+
+QUICK_QUOTE_SKUS_SQL = f"""
+WITH links AS (SELECT DISTINCT product_number, product_code, unnest(category_ids) AS category_id
+               FROM product WHERE product_type = 'K')
+SELECT DISTINCT {_CABINET_CODE_SQL} AS cabinet_code, c.category_id, c.category_code,
+       c.parent_category_id, pc.category_code AS parent_category_code, 0 AS priority
+FROM links l JOIN category c ON c.category_id = l.category_id
+JOIN category pc ON pc.category_id = c.parent_category_id
+WHERE c.category_type_code IN ('QP', 'QC') AND pc.category_type_code IN ('QP', 'QC')
+  AND NOT l.product_code LIKE '%AR' AND NOT l.product_code LIKE '%AL'
+"""
+
+PRODUCT_TOP_CATEGORY_SQL = """
+WITH links AS (SELECT DISTINCT product_number, unnest(category_ids) AS category_id FROM product),
+     top AS (SELECT l.product_number, c.category_id, c.category_code FROM links l
+             JOIN category c ON c.category_id = l.category_id
+             WHERE c.category_type_code = 'S3' AND c.parent_category_id = 0)
+SELECT p.product_number, t.category_id, t.category_code FROM product p LEFT JOIN top t USING (product_number)
+"""

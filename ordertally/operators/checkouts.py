@@ -209,3 +209,103 @@ def sold_orders_with_cards(sold_order: DataFrame, card: DataFrame, since: dt.dat
         so = so.filter(F.col("user_id") == F.lit(user_id))
     c = card.select(*[F.col(x).alias(f"card_{x}") for x in card.columns])
     return so.join(c, so["sold_order_id"] == c["card_order_id"], "left")
+
+
+# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
+
+TOTAL8_SQL = ("(total_price + adjust_amount - discount_amount + shipping_surcharge + delivery_charge + tax"
+              " - total_coupon_discounted + special_promotion_value)")
+TOTAL6_SQL = "(total_price + adjust_amount - discount_amount + shipping_surcharge + delivery_charge + tax)"
+
+CHECKOUT_TOTALS_SQL = f"""
+SELECT sold_order_id, create_date, customer_number, {TOTAL8_SQL} AS total8, {TOTAL6_SQL} AS total6
+FROM sold_order
+"""
+
+DAILY_WEB_ORDER_TOTAL_SQL = """
+SELECT sum(total_price) + sum(adjust_amount) - sum(discount_amount) + sum(shipping_surcharge)
+       + sum(delivery_charge) + sum(tax) - sum(total_coupon_discounted) + sum(special_promotion_value)
+         AS web_order_daily_total,
+       CAST(create_date AS DATE) AS date
+FROM sold_order WHERE create_date >= TIMESTAMP '2018-03-14 12:00:00'
+GROUP BY 2 ORDER BY 2 DESC
+"""
+
+NON_PHONE_ORDERS_SQL = """
+SELECT * FROM sold_order
+WHERE payment_option <> 'By Phone'
+  AND create_date BETWEEN TIMESTAMP '2017-12-31 00:00:00' AND TIMESTAMP '2018-01-31 00:00:00'
+"""
+
+SOLD_ORDERS_SINCE_SQL = """
+SELECT * FROM sold_order WHERE create_date >= TIMESTAMP '2018-01-01 00:00:00' ORDER BY sold_order_id DESC
+"""
+
+SOLD_ORDERS_WITH_USER_SQL = """
+SELECT so.sold_order_id, so.order_type, so.order_name, so.customer_number, so.total_price, so.adjust_amount,
+       so.shipping_surcharge, so.delivery_charge, so.discount_amount, so.create_date, u.user_name,
+       a.customer_number AS account_customer_number, a.customer_name AS account_customer_name,
+       a.customer_type AS account_customer_type, a.branch_number AS account_branch_number,
+       a.account_manager AS account_account_manager, a.account_manager_name AS account_account_manager_name,
+       a.is_credit_restricted AS account_is_credit_restricted, a.designer_location AS account_designer_location,
+       a.designer_name AS account_designer_name, a.create_date AS account_create_date
+FROM sold_order so JOIN web_user u ON so.user_id = u.user_id JOIN account a ON u.customer_number = a.customer_number
+WHERE so.create_date >= TIMESTAMP '2017-12-31 00:00:00'
+ORDER BY so.sold_order_id DESC
+"""
+
+RECENT_PRO_ORDERS_SQL = f"""
+SELECT so.sold_order_id, so.order_type, so.order_number, so.order_name, so.customer_number, so.user_id,
+       so.create_date, {TOTAL8_SQL} AS sold_order_total, a.customer_type
+FROM sold_order so JOIN account a ON so.customer_number = a.customer_number
+WHERE so.create_date >= TIMESTAMP '2018-03-14 12:00:00' AND a.customer_type = 'PRO'
+"""
+
+REFERRAL_ORDERS_SQL = f"""
+SELECT so.sold_order_id, so.quote_id, so.order_type, so.order_name, so.customer_number, so.user_id,
+       so.create_date, so.style_id, {TOTAL8_SQL} AS sold_order_total
+FROM sold_order so JOIN account a ON so.customer_number = a.customer_number
+WHERE so.create_date >= TIMESTAMP '2016-01-03 00:00:00' AND a.customer_type = 'PRO'
+ORDER BY so.create_date
+"""
+
+SOLD_ORDERS_BY_STYLE_SQL = f"""
+SELECT sold_order_id, order_type, order_number, order_name, customer_number, user_id, create_date,
+       {TOTAL8_SQL} AS sold_order_total
+FROM sold_order WHERE style_id IN ({', '.join(f"'{s}'" for s in range(179, 199))})
+"""
+
+CHECKOUT_ACCOUNT_MISMATCH_SQL = """
+SELECT * FROM (
+  SELECT so.sold_order_id, so.user_id, so.customer_number AS checkout_customer, u.customer_number AS user_customer,
+         CASE WHEN u.user_id IS NULL THEN 'no_user'
+              WHEN so.customer_number IS NULL OR u.customer_number IS NULL THEN 'no_account'
+              WHEN so.customer_number <> u.customer_number THEN 'different' END AS issue
+  FROM sold_order so LEFT JOIN web_user u ON so.user_id = u.user_id) t
+WHERE issue IS NOT NULL
+"""
+
+USER_ORDER_HISTORY_SQL = """
+WITH busiest AS (SELECT user_id FROM sold_order WHERE user_id IS NOT NULL
+                 GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+SELECT 'history' AS transaction_id, shipping_surcharge AS freight, csr, acd, customer_number, adjust_amount,
+       sold_order_id AS quote_id, user_id AS login_user_id, order_name AS quote_name, total_price AS item_total,
+       style_id, discount AS promotion_discount,
+       CASE order_type WHEN 'website' THEN 'order' WHEN '2020' THEN '2020order' END AS cart_type,
+       create_date, update_date, delivery_charge, tax,
+       coalesce(total_price_discounted, 0) AS item_total_discounted,
+       coalesce(adjust_amount_discounted, 0) AS adjust_amount_discounted,
+       coalesce(special_promotion_value, 0) AS special_promotion,
+       coalesce(total_coupon_discounted, 0) AS coupon_discounted
+FROM sold_order WHERE user_id = (SELECT user_id FROM busiest)
+ORDER BY sold_order_id
+"""
+
+DAILY_TOTALS_ALL_DAYS_SQL = """
+SELECT CAST(create_date AS DATE) AS date,
+       sum(total_price) + sum(adjust_amount) - sum(discount_amount) + sum(shipping_surcharge)
+       + sum(delivery_charge) + sum(tax) - sum(total_coupon_discounted) + sum(special_promotion_value)
+         AS web_order_daily_total,
+       count(*) AS checkouts
+FROM sold_order GROUP BY 1
+"""

@@ -201,3 +201,75 @@ def mtd_scorecard(current: DataFrame, as_of: dt.datetime | str, contacts: DataFr
             F.lit(order).alias("position"), F.lit(name).alias("metric"), "this_year", "last_year")
         rows = row if rows is None else rows.unionByName(row)
     return rows.orderBy("position").drop("position")
+
+
+# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
+
+CURRENT_STATE_SQL = """
+SELECT * FROM opportunities
+QUALIFY row_number() OVER (PARTITION BY opportunity_id ORDER BY snapshot_ts DESC) = 1
+"""
+
+_QUALIFIES_SQL = ("(status IS NULL OR status NOT IN ('Duplicate', 'Training or Test Data')) "
+                  "AND designer_owner <> 'To Be Assigned' AND assigned_flag = 1")
+
+
+def _mtd_sql(col: str) -> str:
+    return f"(year({col}) = 2018 AND month({col}) = 3 AND {col} < DATE '2018-03-15')"
+
+
+OPPORTUNITY_CURRENT_STATE_SQL = CURRENT_STATE_SQL
+
+OPPORTUNITY_STATUS_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT opportunity_id, snapshot_ts, status FROM opportunities),
+     m AS (SELECT *, lag(status) OVER w AS prev, row_number() OVER w AS rn FROM s
+           WINDOW w AS (PARTITION BY opportunity_id ORDER BY snapshot_ts)),
+     r AS (SELECT * FROM m WHERE rn = 1 OR prev IS DISTINCT FROM status)
+SELECT opportunity_id, status, snapshot_ts AS valid_from,
+       lead(snapshot_ts) OVER (PARTITION BY opportunity_id ORDER BY snapshot_ts) AS valid_to
+FROM r
+"""
+
+MTD_ASSIGNED_OPPORTUNITIES_SQL = f"""
+WITH cur AS ({CURRENT_STATE_SQL}),
+     q AS (SELECT * FROM cur WHERE {_QUALIFIES_SQL}),
+     creators AS (SELECT DISTINCT designer_owner AS name FROM cur
+                  WHERE designer_owner IS NOT NULL AND designer_owner <> 'To Be Assigned')
+SELECT (SELECT count(DISTINCT opportunity_id) FROM q WHERE {_mtd_sql('assigned_date')})
+     + (SELECT count(DISTINCT opportunity_id) FROM q WHERE {_mtd_sql('created_date')}
+          AND creator_name IN (SELECT name FROM creators)) AS value
+"""
+
+MTD_DESIGNED_OPPORTUNITIES_SQL = f"""
+WITH cur AS ({CURRENT_STATE_SQL})
+SELECT count(DISTINCT opportunity_id) AS value FROM cur WHERE {_mtd_sql('packet_sent_date')}
+"""
+
+_BDOM_SQL = ("len(list_filter(generate_series(CAST(date_trunc('month', {d}) AS DATE), {d}, INTERVAL 1 DAY), "
+             "lambda x: isodow(x) <= 5))")
+
+MTD_SOLD_OPPORTUNITIES_SQL = f"""
+WITH cur AS ({CURRENT_STATE_SQL})
+SELECT count(DISTINCT opportunity_id) AS value FROM cur
+WHERE year(order_created_date) = 2018 AND month(order_created_date) = 3 AND checkout_amount >= 1000
+  AND {_BDOM_SQL.format(d='order_created_date')} <= {_BDOM_SQL.format(d="DATE '2018-03-15'")}
+"""
+
+MTD_LEADS_SQL = f"""
+WITH cur AS ({CURRENT_STATE_SQL})
+SELECT count(DISTINCT contact_id) AS value FROM cur WHERE {_mtd_sql('created_date')}
+"""
+
+MONTHLY_OPPORTUNITY_FUNNEL_SQL = f"""
+WITH cur AS ({CURRENT_STATE_SQL}),
+     e AS (SELECT opportunity_id, 'created' AS stage, created_date AS d FROM cur
+           UNION ALL SELECT opportunity_id, 'assigned', assigned_date FROM cur WHERE {_QUALIFIES_SQL}
+           UNION ALL SELECT opportunity_id, 'designed', packet_sent_date FROM cur
+           UNION ALL SELECT opportunity_id, 'sold', order_created_date FROM cur WHERE checkout_amount >= 1000)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month,
+       count(DISTINCT opportunity_id) FILTER (WHERE stage = 'created') AS created,
+       count(DISTINCT opportunity_id) FILTER (WHERE stage = 'assigned') AS assigned,
+       count(DISTINCT opportunity_id) FILTER (WHERE stage = 'designed') AS designed,
+       count(DISTINCT opportunity_id) FILTER (WHERE stage = 'sold') AS sold
+FROM e WHERE d IS NOT NULL GROUP BY 1
+"""

@@ -112,3 +112,20 @@ def accessory_period_report(sales_details: DataFrame, account: DataFrame, as_of:
                            *[F.col(n).alias(f"{n}_repeat") for n in repeats])
     report = report.orderBy(F.col("designer_location").asc_nulls_last(), F.col("designer_name").asc_nulls_last())
     return report.limit(limit) if limit is not None else report
+
+
+# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
+
+DESIGNER_ACCESSORY_COUNTS_SQL = """
+WITH codes AS (SELECT DISTINCT item FROM sales_details WHERE item LIKE 'AC%'),
+     l AS (SELECT customer, CAST(date_trunc('month', order_date) AS DATE) AS month FROM sales_details
+           WHERE rtrim(item) IN (SELECT item FROM codes) AND order_date IS NOT NULL),
+     d AS (SELECT customer_number, designer_location, designer_name FROM account WHERE designer_location IS NOT NULL),
+     c AS (SELECT d.designer_location, d.designer_name, l.month, count(*) AS lines
+           FROM l JOIN d ON d.customer_number = l.customer GROUP BY 1, 2, 3)
+SELECT * FROM c
+UNION ALL
+SELECT DISTINCT designer_location, designer_name, CAST(NULL AS DATE), 0 FROM d
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.designer_location IS NOT DISTINCT FROM d.designer_location
+                                    AND c.designer_name IS NOT DISTINCT FROM d.designer_name)
+"""

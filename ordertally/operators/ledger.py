@@ -229,3 +229,86 @@ def approx_branch_month_reach(sales_details: DataFrame, rsd: float = 0.01) -> Da
             .groupBy("branch", month_start(F.col("order_date")).alias("month"))
             .agg(F.approx_count_distinct("customer", rsd).alias("approx_customers"),
                  F.approx_count_distinct(item_key(F.col("item")), rsd).alias("approx_items")))
+
+
+# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
+
+def _ledger_entries_sql() -> str:
+    kept = ", ".join(LEDGER_COLUMNS)
+    reversed_cols = ", ".join(
+        "cancel_date AS order_date" if c == "order_date" else (f"-{c} AS {c}" if c in REVERSED_MEASURES else c)
+        for c in LEDGER_COLUMNS)
+    return (f"SELECT {kept}, false AS is_reversal FROM sales_details "
+            "WHERE cancel_date IS NULL OR cancel_date <> order_date "
+            f"UNION ALL SELECT {reversed_cols}, true AS is_reversal FROM sales_details "
+            "WHERE cancel_date <> order_date")
+
+
+BOOKED_ORDERS_LEDGER_SQL = (
+    f"SELECT DISTINCT {', '.join(LEDGER_COLUMNS)} FROM ({_ledger_entries_sql()}) e"
+)
+
+BOOKED_SALES_BY_BRANCH_MONTH_SQL = f"""
+WITH l AS (SELECT {', '.join(LEDGER_COLUMNS)}, bool_or(is_reversal) AS r
+           FROM ({_ledger_entries_sql()}) e GROUP BY ALL)
+SELECT branch, CAST(date_trunc('month', order_date) AS DATE) AS month,
+       sum(sales) AS net_sales, sum(cost) AS net_cost, sum(quantity) AS net_quantity,
+       count(*) AS ledger_rows, count(*) FILTER (WHERE r) AS reversal_rows
+FROM l GROUP BY 1, 2
+"""
+
+BOOKED_SALES_BY_CUSTOMER_SQL = f"""
+WITH l AS ({BOOKED_ORDERS_LEDGER_SQL})
+SELECT customer, sum(sales) AS net_sales, sum(quantity) AS net_quantity,
+       count(DISTINCT order_number) AS orders, count(*) AS lines,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM l GROUP BY customer
+"""
+
+ITEM_CANCELLATION_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sales_details)
+SELECT rtrim(item) AS item, count(*) AS lines,
+       count(*) FILTER (WHERE cancel_date <> order_date) AS cancelled_later,
+       count(*) FILTER (WHERE cancel_date = order_date) AS cancelled_same_day,
+       CAST(count(*) FILTER (WHERE cancel_date <> order_date) + count(*) FILTER (WHERE cancel_date = order_date)
+            AS DOUBLE) / count(*) AS cancel_share
+FROM d GROUP BY 1
+"""
+
+OPEN_SALES_LINES_SQL = """
+SELECT * FROM sales_details
+WHERE request_date >= DATE '2018-03-01' AND branch IN (5000, 5200) AND is_open = 1 AND NOT item LIKE 'SV%'
+"""
+
+OPEN_ORDER_BACKLOG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sales_details WHERE is_open = 1 AND NOT item LIKE 'SV%')
+SELECT branch, CAST(date_trunc('month', request_date) AS DATE) AS request_month,
+       count(*) AS open_lines, count(DISTINCT order_number) AS open_orders,
+       sum(sales) AS open_sales, sum(quantity) AS open_quantity
+FROM d GROUP BY 1, 2
+"""
+
+CONFLICTING_SALES_LINES_SQL = """
+SELECT order_number, line, count(*) AS versions, sum(n) AS stored_rows
+FROM (SELECT *, count(*) AS n FROM sales_details GROUP BY ALL) g
+GROUP BY order_number, line HAVING count(*) > 1
+"""
+
+SALES_LINES_VALIDATED_LOAD_SQL = """
+SELECT DISTINCT * FROM sales_details
+WHERE order_date IS NOT NULL AND sales IS NOT NULL AND quantity IS NOT NULL
+  AND NOT (cancel_date IS NOT NULL AND cancel_date < order_date)
+"""
+
+SALES_LINES_WITH_FISCAL_PERIOD_SQL = """
+SELECT *, year(order_date) AS fiscal_year, month(order_date) AS fiscal_month,
+       CAST(order_date - CAST(isodow(order_date) - 1 AS INTEGER) AS DATE) AS fiscal_week_start,
+       CAST(len(list_filter(generate_series(CAST(date_trunc('month', order_date) AS DATE), order_date,
+                                            INTERVAL 1 DAY), lambda d: isodow(d) <= 5)) AS INTEGER)
+         AS business_day_of_month,
+       order_date >= DATE '2018-03-14' AS since_yesterday,
+       CAST(order_date - CAST(isodow(order_date) - 1 AS INTEGER) AS DATE) = DATE '2018-03-12' AS in_current_week,
+       year(order_date) = 2018 AND month(order_date) = 3 AS in_current_month,
+       year(order_date) = 2018 AS in_current_year
+FROM sales_details
+"""

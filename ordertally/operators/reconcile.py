@@ -114,3 +114,77 @@ def three_way_order_reconciliation(web_order: DataFrame, order_extension: DataFr
               .otherwise(F.lit("differs")))
     return joined.select("order_id", "order_number", "web_total", "sold_order_id", "checkout_total6",
                          "booked_sales", lines.alias("booked_lines"), status.alias("status"))
+
+
+# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
+
+SUBMITTED_ORDER_TOTALS_SQL = """
+SELECT o.order_number, o.order_id, o.date_entered, sum(d.extended_price * 0.01)
+         AS submitted_total
+FROM web_order o JOIN order_details d ON d.document_number = o.order_number
+WHERE o.date_entered >= TIMESTAMP '2017-11-15 00:00:00'
+GROUP BY 1, 2, 3
+"""
+
+CURRENT_ORDER_TOTALS_SQL = """
+SELECT o.order_number, o.order_id, o.date_entered, sum(i.extended_price) AS current_total
+FROM web_order o JOIN order_item i ON i.order_number = o.order_number
+WHERE o.date_entered >= TIMESTAMP '2017-11-15 00:00:00'
+GROUP BY 1, 2, 3
+"""
+
+DROPPED_LINE_AUDIT_SQL = """
+WITH s AS (SELECT document_number AS n, sum(extended_price * 0.01) AS t, count(*) AS c
+           FROM order_details GROUP BY 1),
+     c AS (SELECT order_number AS n, sum(extended_price) AS t, count(*) AS c FROM order_item GROUP BY 1),
+     j AS (SELECT o.order_id, o.order_number, o.order_status, o.order_total AS web_total,
+                  s.t AS submitted_total, c.t AS current_total,
+                  coalesce(s.c, 0) AS submitted_lines, coalesce(c.c, 0) AS current_lines
+           FROM web_order o LEFT JOIN s ON s.n = o.order_number LEFT JOIN c ON c.n = o.order_number
+           WHERE o.order_number IS NOT NULL AND o.date_entered >= TIMESTAMP '2017-11-15 00:00:00')
+SELECT *,
+       CASE WHEN submitted_lines = 0 AND current_lines = 0 THEN 'both'
+            WHEN submitted_lines = 0 THEN 'submitted' WHEN current_lines = 0 THEN 'current' END AS missing_side,
+       coalesce(abs(web_total - submitted_total) > 0.01, false)
+         OR coalesce(abs(web_total - current_total) > 0.01, false)
+         OR coalesce(abs(submitted_total - current_total) > 0.01, false) AS differs
+FROM j
+"""
+
+ORDER_LINE_CHANGES_SQL = """
+WITH s AS (SELECT document_number AS order_number, line_number,
+                  sum(extended_price * 0.01) AS p FROM order_details GROUP BY 1, 2),
+     c AS (SELECT order_number, line_number, sum(extended_price) AS p FROM order_item GROUP BY 1, 2)
+SELECT coalesce(s.order_number, c.order_number) AS order_number, coalesce(s.line_number, c.line_number) AS line_number,
+       s.p AS submitted_price, c.p AS current_price,
+       CASE WHEN c.order_number IS NULL THEN 'dropped' WHEN s.order_number IS NULL THEN 'added'
+            WHEN s.p IS NOT NULL AND c.p IS NOT NULL AND s.p <> c.p THEN 'changed' ELSE 'same' END AS change
+FROM s FULL OUTER JOIN c ON s.order_number = c.order_number AND s.line_number = c.line_number
+"""
+
+
+def _three_way_sql() -> str:
+    from ordertally.operators.ledger import BOOKED_ORDERS_LEDGER_SQL
+    return f"""
+WITH l AS ({BOOKED_ORDERS_LEDGER_SQL}),
+     b AS (SELECT order_number, sum(sales) AS booked_sales, count(*) AS booked_lines FROM l GROUP BY 1),
+     e AS (SELECT DISTINCT cabinet_order_id, sold_order_id FROM order_extension),
+     j AS (SELECT o.order_id, o.order_number, o.order_total AS web_total, e.sold_order_id,
+                  s.total_price + s.adjust_amount - s.discount_amount + s.shipping_surcharge + s.delivery_charge
+                    + s.tax AS checkout_total6,
+                  s.sold_order_id IS NOT NULL AS has_checkout,
+                  b.booked_sales, coalesce(b.booked_lines, 0) AS booked_lines
+           FROM web_order o LEFT JOIN e ON e.cabinet_order_id = o.order_id
+           LEFT JOIN sold_order s ON s.sold_order_id = e.sold_order_id
+           LEFT JOIN b ON b.order_number = o.order_number)
+SELECT order_id, order_number, web_total, sold_order_id, checkout_total6, booked_sales, booked_lines,
+       CASE WHEN order_number IS NULL THEN 'unsubmitted' WHEN NOT has_checkout THEN 'no_checkout'
+            WHEN booked_lines = 0 THEN 'not_booked'
+            WHEN abs(web_total - checkout_total6) <= 0.01 AND abs(web_total - booked_sales) <= 0.01
+                 AND abs(checkout_total6 - booked_sales) <= 0.01 THEN 'matched'
+            ELSE 'differs' END AS status
+FROM j
+"""
+
+
+THREE_WAY_ORDER_RECONCILIATION_SQL = _three_way_sql()

@@ -139,3 +139,77 @@ def reconcile_order_totals(web_order: DataFrame, order_extension: DataFrame, sol
         "e.branch_number", "e.order_type", F.col("o.order_total").alias("web_order_total"),
         "e.sample_order_id", "o.order_status", "sold_order_cr_date", "checkout_sold_order_id",
         "sold_order_total")
+
+
+# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
+
+ACTIVE_ORDER_TOTALS_SQL = """
+SELECT order_number, order_id, update_date, order_total, order_status FROM web_order
+WHERE update_date >= TIMESTAMP '2017-11-20 00:00:00'
+  AND order_status NOT IN ('D', 'O', 'Q', 'AN', 'AH', 'A1', 'A2')
+"""
+
+OPEN_ORDER_TOTALS_SQL = """
+SELECT order_number, order_id, update_date, order_total, order_status FROM web_order
+WHERE order_status = 'OO' AND update_date >= TIMESTAMP '2018-03-15 12:00:00'
+"""
+
+LABEL_CANDIDATES_SQL = """
+SELECT o.order_number, o.order_id, o.update_date, o.order_total, o.order_status, e.cabinet_order_id,
+       e.branch_number, e.cabinet_count, e.create_date, e.order_type
+FROM web_order o LEFT JOIN order_extension e ON e.cabinet_order_id = o.order_id
+WHERE o.order_status = 'OO' AND o.update_date >= TIMESTAMP '2018-03-14 12:00:00'
+"""
+
+ORDERS_WITHOUT_EXTENSION_SQL = """
+SELECT order_id, order_number, order_status, create_date FROM web_order o
+WHERE NOT EXISTS (SELECT 1 FROM order_extension e WHERE e.cabinet_order_id = o.order_id)
+"""
+
+_EXT_PREFIXED = ", ".join(f"e.{c} AS ext_{c}" for c in EXTENSION_COLUMNS)
+_USER_PREFIXED = ", ".join(f"u.{c} AS user_{c}" for c in WEB_USER_COLUMNS)
+_ORDER_COLS = ", ".join(f"o.{c}" for c in WEB_ORDER_COLUMNS)
+
+ENTERED_ORDERS_BY_STYLE_SQL = f"""
+SELECT {_ORDER_COLS}, {_EXT_PREFIXED}
+FROM web_order o JOIN order_extension e ON e.cabinet_order_id = o.order_id
+WHERE e.style_id IN ({', '.join(f"'STYLE{s}'" for s in range(179, 199))})
+ORDER BY o.order_id
+"""
+
+ORDERS_FOR_ACCOUNT_SQL = f"""
+WITH busiest AS (
+  SELECT u.customer_number FROM web_order o JOIN web_user u ON o.user_id = u.user_id
+  WHERE u.customer_number IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT {_ORDER_COLS}, {_USER_PREFIXED}, {_EXT_PREFIXED}
+FROM web_order o LEFT JOIN web_user u ON o.user_id = u.user_id
+LEFT JOIN order_extension e ON e.cabinet_order_id = o.order_id
+WHERE o.create_date >= TIMESTAMP '2017-12-01 00:00:00' AND u.customer_number = (SELECT customer_number FROM busiest)
+"""
+
+STYLE_ORDER_TRACE_SQL = f"""
+SELECT o.order_number AS jde_order_number, o.order_id AS wid_number, o.user_id, o.order_status, o.order_total,
+       o.po_number, o.comments, e.cabinet_order_id AS ext_cabinet_order_id, e.branch_number, e.customer_name,
+       e.style_id, e.cabinet_count, e.cubic_total, e.sold_order_id, e.web_quote_id, e.opportunity_id,
+       e.opportunity_name, e.create_date AS order_entry_create_date, e.order_type, e.is_unassigned, e.weight,
+       s.create_date AS web_sold_order_create_date, a.customer_number, a.account_manager, a.account_manager_name
+FROM web_order o LEFT JOIN order_extension e ON e.cabinet_order_id = o.order_id
+LEFT JOIN sold_order s ON s.sold_order_id = e.sold_order_id
+LEFT JOIN account a ON a.customer_number = s.customer_number
+WHERE s.style_id IN ({', '.join(f"'{s}'" for s in range(179, 199))})
+   OR (e.style_id IN ({', '.join(f"'STYLE{s}'" for s in range(179, 199))}) AND o.order_status <> 'D')
+ORDER BY o.order_id
+"""
+
+RECONCILE_ORDER_TOTALS_SQL = """
+SELECT o.create_date AS web_order_cr_date, e.sold_order_id, o.order_id AS web_order_id,
+       o.order_number AS jde_order_id, e.branch_number, e.order_type, o.order_total AS web_order_total,
+       e.sample_order_id, o.order_status, c.create_date AS sold_order_cr_date,
+       c.sold_order_id AS checkout_sold_order_id, c.sold_order_total
+FROM web_order o JOIN order_extension e ON e.cabinet_order_id = o.order_id
+LEFT JOIN (SELECT create_date, sold_order_id,
+                  sum(total_price) + sum(adjust_amount) - sum(discount_amount) + sum(shipping_surcharge)
+                  + sum(delivery_charge) + sum(tax) AS sold_order_total
+           FROM sold_order GROUP BY 1, 2) c ON c.sold_order_id = e.sold_order_id
+WHERE o.create_date >= TIMESTAMP '2018-01-21 00:00:00' AND e.order_type <> 'XX' AND e.branch_number = 5200
+"""
