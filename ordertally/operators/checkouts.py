@@ -120,11 +120,17 @@ def sold_orders_by_style(sold_order: DataFrame, styles: list[str]) -> DataFrame:
         "create_date", total8().alias("sold_order_total"))
 
 
-def approx_monthly_checkout_customers(sold_order: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct checkout customers per calendar month (HyperLogLog++)."""
+def approx_monthly_checkout_customers(sold_order: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct checkout customers per calendar month.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``): each task keeps one
+    fixed-size sketch per month, and small months are counted almost exactly
+    because the sketch lists its hashes until it fills.  With
+    ``lg_config_k = 14`` the relative standard error is about 0.8%.
+    """
     return (sold_order.filter(F.col("customer_number").isNotNull())
             .groupBy(month_start(F.col("create_date")).alias("month"))
-            .agg(F.approx_count_distinct("customer_number", rsd).alias("approx_customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_number", lg_config_k)).alias("approx_customers")))
 
 
 def approx_checkout_total_quantiles(sold_order: DataFrame, accuracy: int = 10000) -> DataFrame:

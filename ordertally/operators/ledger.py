@@ -223,12 +223,20 @@ def with_fiscal_period(df: DataFrame, date_col: str, as_of: dt.date | dt.datetim
     )
 
 
-def approx_branch_month_reach(sales_details: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers and items per branch and order month (HyperLogLog++)."""
+def approx_branch_month_reach(sales_details: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct customers and items per branch and order month.
+
+    Mergeable HLL sketches (``hll_sketch_agg``) keep one fixed-size sketch per
+    group and task, so the dominant account costs no more than any other;
+    about 0.8% relative standard error at ``lg_config_k = 14``.
+    """
+    def estimate(col: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
     return (sales_details.filter(F.col("order_date").isNotNull())
             .groupBy("branch", month_start(F.col("order_date")).alias("month"))
-            .agg(F.approx_count_distinct("customer", rsd).alias("approx_customers"),
-                 F.approx_count_distinct(item_key(F.col("item")), rsd).alias("approx_items")))
+            .agg(estimate(F.col("customer")).alias("approx_customers"),
+                 estimate(item_key(F.col("item"))).alias("approx_items")))
 
 
 # ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
