@@ -43,11 +43,17 @@ def quick_quote_skus(product: DataFrame, category: DataFrame, product_type: str
             .distinct())
 
 
-def product_top_category(product: DataFrame, category: DataFrame, type_code: str = "S3") -> DataFrame:
-    """Top-level category of each product; NULL when it has none."""
+def top_category_links(product: DataFrame, category: DataFrame, type_code: str = "S3") -> DataFrame:
+    """(product_number, category_id, category_code) for each top-level category a product lists."""
     top = category.filter((F.col("category_type_code") == type_code) & (F.col("parent_category_id") == 0)) \
         .select("category_id", "category_code")
-    linked = product_categories(product).join(top, "category_id")
+    return product_categories(product).join(top, "category_id") \
+        .select("product_number", "category_id", "category_code")
+
+
+def product_top_category(product: DataFrame, category: DataFrame, type_code: str = "S3") -> DataFrame:
+    """Top-level category of each product; NULL when it has none."""
+    linked = top_category_links(product, category, type_code)
     return product.select("product_number").join(linked, "product_number", "left") \
         .select("product_number", "category_id", "category_code")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.functions.codes import branch_code, full_name, phone_area, phone_rest
-from ordertally.operators.catalog import product_top_category
+from ordertally.operators.catalog import top_category_links
 
 APPROVED = "AO"
 # Build-sequence lookup values: BS item numbers, and the fallback row.
@@ -38,7 +38,7 @@ def approved_order_feed(web_order: DataFrame, cart_item: DataFrame, product: Dat
     p = product.select("product_number", "product_code").alias("p")
     u = web_user.alias("u")
     acct = account.select("customer_number", "branch_number", "is_credit_restricted").alias("cust")
-    top = product_top_category(product, category).filter(F.col("category_id").isNotNull()) \
+    top = top_category_links(product, category) \
         .select(F.col("product_number").alias("_tp"), "category_code").alias("top")
     lines = (o.join(ci, (F.col("o.order_id") == F.col("ci.order_id"))
                     & (F.col("o.order_status") == F.col("ci.cart_item_status")))

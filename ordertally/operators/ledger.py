@@ -72,11 +72,18 @@ def ledger_entries(sales_details: DataFrame) -> DataFrame:
     return entries.select(*projected, rev)
 
 
-def booked_ledger_with_flags(sales_details: DataFrame) -> DataFrame:
-    """The deduplicated ledger plus whether each row is (also) a reversal."""
-    return (ledger_entries(sales_details)
-            .groupBy(*LEDGER_COLUMNS)
-            .agg(F.max("is_reversal").alias("is_reversal")))
+def ledger_rows(sales_details: DataFrame, keep: list[str]) -> DataFrame:
+    """Distinct ledger rows carrying only the ``keep`` columns and ``is_reversal``.
+
+    Rows are told apart by a digest of all 44 ledger columns, so the
+    shuffle carries 16 bytes plus the kept columns instead of whole rows.
+    ``is_reversal`` is true when the row is (also) a reversal.
+    """
+    entries = ledger_entries(sales_details)
+    keyed = entries.select(row_digest(entries, LEDGER_COLUMNS).alias("_digest"), *keep, "is_reversal")
+    return (keyed.groupBy("_digest")
+            .agg(*[F.any_value(c).alias(c) for c in keep], F.max("is_reversal").alias("is_reversal"))
+            .drop("_digest"))
 
 
 def booked_orders_ledger(sales_details: DataFrame) -> DataFrame:
@@ -84,9 +91,10 @@ def booked_orders_ledger(sales_details: DataFrame) -> DataFrame:
     return ledger_entries(sales_details).select(*LEDGER_COLUMNS).distinct()
 
 
-def booked_sales_by_branch_month(ledger_flags: DataFrame) -> DataFrame:
-    """Net sales, cost and quantity per branch and month of the ledger."""
-    return (ledger_flags
+def booked_sales_by_branch_month(sales_details: DataFrame) -> DataFrame:
+    """Net sales, cost and quantity per branch and month of the bookings ledger."""
+    rows = ledger_rows(sales_details, ["branch", "order_date", "sales", "cost", "quantity"])
+    return (rows
             .groupBy("branch", month_start(F.col("order_date")).alias("month"))
             .agg(F.sum("sales").cast("decimal(38,4)").alias("net_sales"),
                  F.sum("cost").cast("decimal(38,4)").alias("net_cost"),
@@ -95,13 +103,14 @@ def booked_sales_by_branch_month(ledger_flags: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("is_reversal"), 1)).alias("reversal_rows")))
 
 
-def booked_sales_by_customer(ledger: DataFrame) -> DataFrame:
-    """Net sales, quantity, distinct orders and lines per ledger customer.
+def booked_sales_by_customer(sales_details: DataFrame) -> DataFrame:
+    """Net sales, quantity, distinct orders and lines per customer of the bookings ledger.
 
     Aggregates first by (customer, order_number), which spreads the dominant
     account over many keys, then by customer over those partial rows.
     """
-    per_order = (ledger.groupBy("customer", "order_number")
+    rows = ledger_rows(sales_details, ["customer", "order_number", "sales", "quantity", "order_date"])
+    per_order = (rows.groupBy("customer", "order_number")
                  .agg(F.sum("sales").alias("s"), F.sum("quantity").alias("q"),
                       F.count(F.lit(1)).alias("n"),
                       F.min("order_date").alias("lo"), F.max("order_date").alias("hi")))

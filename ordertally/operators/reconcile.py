@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.literals import ts_lit
 from ordertally.functions.money import TOTAL_DECIMAL, total6
+from ordertally.operators.ledger import BOOKED_ORDERS_LEDGER_SQL, ledger_rows
 
 def submitted_dollars(price: Column) -> Column:
     """A price stored in hundredths of a dollar, as exact dollars."""
@@ -89,9 +90,14 @@ def order_line_changes(order_details: DataFrame, order_item: DataFrame) -> DataF
 
 
 def three_way_order_reconciliation(web_order: DataFrame, order_extension: DataFrame,
-                                   sold_order: DataFrame, ledger: DataFrame,
+                                   sold_order: DataFrame, sales_details: DataFrame,
                                    tolerance: float = 0.01) -> DataFrame:
-    """Web total, checkout six-term total and net booked sales per web order."""
+    """Web total, checkout six-term total and net booked sales per web order.
+
+    Booked sales come from the bookings ledger of ``sales_details``
+    (reversals included, repeated ledger rows once).
+    """
+    ledger = ledger_rows(sales_details, ["order_number", "sales"])
     ext = order_extension.select("cabinet_order_id", "sold_order_id").distinct()
     checkout = sold_order.select(F.col("sold_order_id").alias("_so"), total6().alias("checkout_total6"),
                                  F.lit(True).alias("_has_checkout"))
@@ -164,7 +170,6 @@ FROM s FULL OUTER JOIN c ON s.order_number = c.order_number AND s.line_number =
 
 
 def _three_way_sql() -> str:
-    from ordertally.operators.ledger import BOOKED_ORDERS_LEDGER_SQL
     return f"""
 WITH l AS ({BOOKED_ORDERS_LEDGER_SQL}),
      b AS (SELECT order_number, sum(sales) AS booked_sales, count(*) AS booked_lines FROM l GROUP BY 1),

@@ -54,11 +54,11 @@ def booked_ledger_incremental_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def booked_sales_by_branch_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.booked_sales_by_branch_month(ledger.booked_ledger_with_flags(_t(spark, data_dir, "sales_details")))
+    return ledger.booked_sales_by_branch_month(_t(spark, data_dir, "sales_details"))
 
 
 def booked_sales_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.booked_sales_by_customer(ledger.booked_orders_ledger(_t(spark, data_dir, "sales_details")))
+    return ledger.booked_sales_by_customer(_t(spark, data_dir, "sales_details"))
 
 
 def item_cancellation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def order_line_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_way_order_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.three_way_order_reconciliation(
         _t(spark, data_dir, "web_order"), _t(spark, data_dir, "order_extension"), _t(spark, data_dir, "sold_order"),
-        ledger.booked_orders_ledger(_t(spark, data_dir, "sales_details")), D.TOLERANCE)
+        _t(spark, data_dir, "sales_details"), D.TOLERANCE)
 
 
 # ---- cart and catalog ----------------------------------------------------------------------

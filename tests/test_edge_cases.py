@@ -229,3 +229,9 @@ def test_validated_load_splits_and_collapses(spark):
     assert [r["order_number"] for r in accepted.collect()] == [1]
     rules = {r["order_number"]: r["failed_rule"] for r in rejected.collect()}
     assert rules == {2: "missing_sales", 3: "missing_order_date", 4: "cancel_before_order"}
+
+
+def test_row_digest_tells_swapped_nulls_apart(spark):
+    from ordertally.functions.rows import row_digest
+    df = spark.createDataFrame([(None, "x"), ("x", None), ("x", None), (None, None)], "a string, b string")
+    assert df.select(row_digest(df).alias("d")).distinct().count() == 3
