@@ -68,6 +68,27 @@ def cart_item_orphans(cart_item: DataFrame, web_order: DataFrame, product: DataF
         missing_order.alias("missing_order"), missing_product.alias("missing_product"))
 
 
+def cart_total_drift(web_order: DataFrame, cart_item: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per web order with live cart lines: header total against the sum of its lines.
+
+    A line's value is quantity times quoted price; removed ('D') lines are
+    left out and NULL prices skipped.  ``drift`` is header minus lines and
+    ``drifted`` is true when it exceeds ``tolerance`` (NULL when either side
+    is unknown).  Lines are summed per order before the join.
+    """
+    live = cart_item.filter(F.coalesce(F.col("cart_item_status") != "D", F.lit(True)))
+    lines = (live.groupBy(F.col("order_id").alias("_oid"))
+             .agg(F.count(F.lit(1)).alias("live_lines"),
+                  F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("quoted_price"))
+                  .cast("decimal(38,4)").alias("lines_total")))
+    wo = web_order.select("order_id", "order_number", "order_status", "order_total")
+    joined = wo.join(lines, wo["order_id"] == lines["_oid"])
+    drift = (F.col("order_total") - F.col("lines_total")).cast("decimal(38,4)")
+    return joined.select("order_id", "order_number", "order_status", "order_total", "lines_total", "live_lines",
+                         drift.alias("drift"),
+                         (F.abs(drift) > F.lit(tolerance).cast("decimal(38,4)")).alias("drifted"))
+
+
 def top_cart_products(cart_item: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` products with the largest cart quantity, ranked 1 to ``k``.
 
@@ -126,3 +147,11 @@ SELECT * FROM (
   FROM cart_item ci) t
 WHERE missing_order OR missing_product
 """
+
+CART_TOTAL_DRIFT_SQL = """
+WITH l AS (SELECT order_id, count(*) AS live_lines, sum(quantity * quoted_price) AS lines_total FROM cart_item
+           WHERE cart_item_status <> 'D' OR cart_item_status IS NULL GROUP BY 1)
+SELECT o.order_id, o.order_number, o.order_status, o.order_total, l.lines_total, l.live_lines,
+       o.order_total - l.lines_total AS drift, abs(o.order_total - l.lines_total) > 0.01 AS drifted
+FROM web_order o JOIN l USING (order_id)
+"""

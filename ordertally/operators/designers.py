@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordertally.functions.calendar import month_start, week_start
 from ordertally.functions.codes import item_key
 from ordertally.functions.literals import as_date, date_lit
+from ordertally.operators.ledger import BOOKED_ORDERS_LEDGER_SQL, ledger_rows
 
 ACCESSORY_PREFIX = "AC"
 
@@ -63,6 +64,21 @@ def designer_accessory_counts(sales_details: DataFrame, account: DataFrame,
     return counted.unionByName(idle)
 
 
+def designer_booked_sales(sales_details: DataFrame, account: DataFrame) -> DataFrame:
+    """Net booked sales and ledger rows per designer location, name and ledger month.
+
+    Reads the bookings ledger (reversals included, repeated rows once),
+    aggregated per (customer, month) before it meets the designer accounts.
+    """
+    rows = ledger_rows(sales_details, ["customer", "order_date", "sales"])
+    per_customer = (rows.groupBy("customer", month_start(F.col("order_date")).alias("month"))
+                    .agg(F.sum("sales").alias("s"), F.count(F.lit(1)).alias("n")))
+    des = designers(account)
+    return (per_customer.join(des, per_customer["customer"] == des["customer_number"])
+            .groupBy("designer_location", "designer_name", "month")
+            .agg(F.sum("s").cast("decimal(38,4)").alias("net_sales"), F.sum("n").cast("bigint").alias("ledger_rows")))
+
+
 def _in_week(day: Column, start: dt.date) -> Column:
     return week_start(day) == date_lit(start)
 
@@ -129,3 +145,17 @@ SELECT DISTINCT designer_location, designer_name, CAST(NULL AS DATE), 0 FROM d
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.designer_location IS NOT DISTINCT FROM d.designer_location
                                     AND c.designer_name IS NOT DISTINCT FROM d.designer_name)
 """
+
+
+def _designer_booked_sales_sql() -> str:
+    return f"""
+WITH l AS ({BOOKED_ORDERS_LEDGER_SQL})
+SELECT a.designer_location, a.designer_name, CAST(date_trunc('month', l.order_date) AS DATE) AS month,
+       sum(l.sales) AS net_sales, count(*) AS ledger_rows
+FROM l JOIN account a ON a.customer_number = l.customer
+WHERE a.designer_location IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+DESIGNER_BOOKED_SALES_SQL = _designer_booked_sales_sql()

@@ -178,6 +178,33 @@ def open_order_backlog(sales_details: DataFrame) -> DataFrame:
                  F.sum("q").cast("decimal(38,4)").alias("open_quantity")))
 
 
+# Age buckets of open lines: (label, lowest age in days, highest age in days); future dates come first.
+AGE_BUCKETS: list[tuple[str, int, int | None]] = [
+    ("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("over 90", 91, None),
+]
+
+
+def open_backlog_aging(sales_details: DataFrame, as_of: dt.date | dt.datetime | str) -> DataFrame:
+    """Open line backlog per branch and age of its request date at the report date.
+
+    Age is the report date minus the request date in days; requests after
+    the report date are 'future', lines without a request date 'no date'.
+    Exact reloads count once; service items are left out.
+    """
+    ref = date_lit(as_of)
+    age = F.datediff(ref, F.col("request_date"))
+    bucket = F.when(F.col("request_date").isNull(), F.lit("no date")).when(age < 0, F.lit("future"))
+    for label, lo, hi in AGE_BUCKETS:
+        cond = age >= lo if hi is None else (age >= lo) & (age <= hi)
+        bucket = bucket.when(cond, F.lit(label))
+    open_lines = sales_details.filter((F.col("is_open") == 1) & not_service_item(F.col("item")))
+    lines = _distinct_lines(open_lines, ["branch", bucket.alias("age_bucket"), "sales", "quantity"])
+    return (lines.groupBy("branch", "age_bucket")
+            .agg(F.count(F.lit(1)).alias("open_lines"),
+                 F.sum("sales").cast("decimal(38,4)").alias("open_sales"),
+                 F.sum("quantity").cast("decimal(38,4)").alias("open_quantity")))
+
+
 def conflicting_sales_lines(sales_details: DataFrame) -> DataFrame:
     """Order lines stored in more than one differing version."""
     versions = (sales_details
@@ -329,3 +356,13 @@ SELECT *, year(order_date) AS fiscal_year, month(order_date) AS fiscal_month,
        year(order_date) = 2018 AS in_current_year
 FROM sales_details
 """
+
+OPEN_BACKLOG_AGING_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sales_details WHERE is_open = 1 AND NOT item LIKE 'SV%'),
+     a AS (SELECT *, DATE '2018-03-15' - request_date AS age FROM d)
+SELECT branch,
+       CASE WHEN request_date IS NULL THEN 'no date' WHEN age < 0 THEN 'future' WHEN age <= 7 THEN '0-7'
+            WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90' ELSE 'over 90' END AS age_bucket,
+       count(*) AS open_lines, sum(sales) AS open_sales, sum(quantity) AS open_quantity
+FROM a GROUP BY 1, 2
+"""

@@ -93,6 +93,14 @@ def approx_branch_month_reach_job(spark: SparkSession, data_dir: str) -> DataFra
     return ledger.approx_branch_month_reach(_t(spark, data_dir, "sales_details"))
 
 
+def open_backlog_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.open_backlog_aging(_t(spark, data_dir, "sales_details"), D.AS_OF)
+
+
+def designer_booked_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return designers.designer_booked_sales(_t(spark, data_dir, "sales_details"), _t(spark, data_dir, "account"))
+
+
 def designer_accessory_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return designers.designer_accessory_counts(_t(spark, data_dir, "sales_details"), _t(spark, data_dir, "account"))
 
@@ -279,6 +287,10 @@ def classified_cart_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                       _t(spark, data_dir, "web_order"))
 
 
+def cart_total_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cart.cart_total_drift(_t(spark, data_dir, "web_order"), _t(spark, data_dir, "cart_item"), D.TOLERANCE)
+
+
 def cart_line_type_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart.cart_line_type_counts(_t(spark, data_dir, "cart_item"))
 

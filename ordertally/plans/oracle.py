@@ -59,6 +59,9 @@ ORACLE_SQL: dict[str, str] = {
     "mtd_leads": crm.MTD_LEADS_SQL,
     "monthly_opportunity_funnel": crm.MONTHLY_OPPORTUNITY_FUNNEL_SQL,
     "designer_accessory_counts": designers.DESIGNER_ACCESSORY_COUNTS_SQL,
+    "open_backlog_aging": ledger.OPEN_BACKLOG_AGING_SQL,
+    "designer_booked_sales": designers.DESIGNER_BOOKED_SALES_SQL,
+    "cart_total_drift": cart.CART_TOTAL_DRIFT_SQL,
     "booked_ledger_incremental": ledger.BOOKED_ORDERS_LEDGER_SQL,
     "daily_web_order_total_stream": checkouts.DAILY_TOTALS_ALL_DAYS_SQL,
     "web_order_upsert": "SELECT * FROM web_order QUALIFY row_number() OVER (PARTITION BY order_id "
