@@ -17,7 +17,7 @@ from ordertally.operators import accounts, cart, catalog, checkouts, crm, design
     web_orders
 from ordertally.plans import defaults as D
 from ordertally.session import run_folder
-from ordertally.sources.tables import read_table, table_path, write_table
+from ordertally.sources.tables import read_table, table_path, write_monthly_table, write_table
 from ordertally.sources.versioned import merge_replace_groups
 from ordertally.streaming.daily_total_stream import read_daily_totals, start_daily_total_stream
 from ordertally.streaming.ledger_stream import read_ledger, start_ledger_stream
@@ -41,7 +41,7 @@ def _styles_extension() -> list[str]:
 def booked_orders_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the bookings ledger and write it as a table."""
     out = ledger.booked_orders_ledger(_t(spark, data_dir, "sales_details"))
-    return write_table(out, os.path.join(run_folder(spark, "booked_ledger"), "ledger"))
+    return write_monthly_table(out, os.path.join(run_folder(spark, "booked_ledger"), "ledger"), "order_date")
 
 
 def booked_ledger_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def sales_lines_validated_load_job(spark: SparkSession, data_dir: str) -> DataFr
     folder = run_folder(spark, "sales_lines_load")
     accepted, rejected = ledger.split_sales_lines(_t(spark, data_dir, "sales_details"))
     write_table(rejected, os.path.join(folder, "quarantine"))
-    return write_table(accepted, os.path.join(folder, "accepted"))
+    return write_monthly_table(accepted, os.path.join(folder, "accepted"), "order_date")
 
 
 def sales_lines_with_fiscal_period_job(spark: SparkSession, data_dir: str) -> DataFrame:

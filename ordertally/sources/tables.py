@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertally.sources.schemas import SCHEMAS, schema_of
 
@@ -41,6 +42,19 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return df.sparkSession.read.parquet(path)
 
 
+def write_monthly_table(df: DataFrame, path: str, date_col: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` partitioned by the month of ``date_col`` and return it read back.
+
+    Readers filtering on the date prune whole month folders.  The month is a
+    derived folder key only; the table read back has exactly ``df``'s
+    columns, in order.  Rows with no date go to the NULL month folder.
+    """
+    columns = df.columns
+    keyed = df.withColumn("order_month", F.date_format(F.col(date_col), "yyyy-MM"))
+    keyed.write.mode(mode).partitionBy("order_month").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns)
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files of one table.
 
