@@ -61,6 +61,18 @@ def account_order_summary(account: DataFrame, web_user: DataFrame, web_order: Da
         "checkout_total8", "first_checkout", "last_checkout")
 
 
+def append_visibility(grants: DataFrame, target: str) -> DataFrame:
+    """Append visibility grants (jde_user, account_manager, visibility_type) to the table at ``target``.
+
+    Grants are appended as given, without de-duplication; the whole table is
+    returned read back.
+    """
+    rows = grants.select(F.col("jde_user").cast("string"), F.col("account_manager").cast("bigint"),
+                         F.col("visibility_type").cast("string"))
+    rows.write.mode("append").parquet(target)
+    return grants.sparkSession.read.parquet(target)
+
+
 def visibility_grants(account: DataFrame, visibility_type: str = "ACCOUNT_MANAGER") -> DataFrame:
     """Visibility grants of each account manager (one row per manager and name)."""
     return (account.filter(F.col("account_manager").isNotNull())

@@ -37,6 +37,12 @@ def daily_web_order_total(sold_order: DataFrame, as_of: dt.datetime | str) -> Da
             .orderBy(F.col("date").desc()))
 
 
+def table_extract(df: DataFrame, columns: list[str] | None = None, limit: int | None = None) -> DataFrame:
+    """Column extract of any table: chosen columns as stored, optionally capped (any rows)."""
+    out = df.select(*(columns or df.columns))
+    return out.limit(limit) if limit is not None else out
+
+
 def checkout_extract(sold_order: DataFrame, limit: int = 1000) -> DataFrame:
     """Up to ``limit`` checkout headers with all columns as stored (any rows)."""
     return sold_order.select(*SOLD_ORDER_COLUMNS).limit(limit)

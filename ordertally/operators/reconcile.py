@@ -15,8 +15,14 @@ from ordertally.functions.literals import ts_lit
 from ordertally.functions.money import TOTAL_DECIMAL, total6
 from ordertally.operators.ledger import BOOKED_ORDERS_LEDGER_SQL, ledger_rows
 
-def submitted_dollars(price: Column) -> Column:
-    """A price stored in hundredths of a dollar, as exact dollars."""
+def submitted_dollars(price: Column, whole_dollars: bool = False) -> Column:
+    """A price stored in hundredths of a dollar, as exact dollars.
+
+    ``whole_dollars`` truncates each price to whole dollars, as an integer
+    division of the stored value by 100 would.
+    """
+    if whole_dollars:
+        return F.floor(price / 100).cast("decimal(20,0)")
     return price.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(3,2)")
 
 
@@ -24,10 +30,12 @@ def _entered(web_order: DataFrame, since: dt.datetime | str) -> DataFrame:
     return web_order.filter(F.col("date_entered") >= ts_lit(since))
 
 
-def submitted_order_totals(web_order: DataFrame, order_details: DataFrame, since: dt.datetime | str) -> DataFrame:
+def submitted_order_totals(web_order: DataFrame, order_details: DataFrame, since: dt.datetime | str,
+                           whole_dollars: bool = False) -> DataFrame:
     """Sum of submitted line prices (hundredths → dollars) per entered order."""
+    dollars = submitted_dollars(F.col("extended_price"), whole_dollars)
     lines = (order_details.groupBy("document_number")
-             .agg(F.sum(submitted_dollars(F.col("extended_price"))).cast(TOTAL_DECIMAL).alias("submitted_total")))
+             .agg(F.sum(dollars).cast(TOTAL_DECIMAL).alias("submitted_total")))
     wo = _entered(web_order, since).select("order_number", "order_id", "date_entered")
     return wo.join(lines, wo["order_number"] == lines["document_number"]) \
         .select("order_number", "order_id", "date_entered", "submitted_total")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.functions.literals import as_datetime, ts_lit
-from ordertally.functions.money import summed_total, TOTAL6_TERMS
+from ordertally.functions.money import TOTAL6_TERMS, TOTAL8_TERMS, summed_total
 from ordertally.sources.schemas import columns_of
 
 WEB_ORDER_COLUMNS = columns_of("web_order")
@@ -117,18 +117,19 @@ def style_order_trace(web_order: DataFrame, order_extension: DataFrame, sold_ord
 
 
 def reconcile_order_totals(web_order: DataFrame, order_extension: DataFrame, sold_order: DataFrame,
-                           since: dt.datetime | str, branch: int) -> DataFrame:
+                           since: dt.datetime | str, branch: int, full_total: bool = False) -> DataFrame:
     """Entered order totals beside checkout six-term totals for one branch.
 
     Orders need an extension row of the branch with type other than 'XX';
     the checkout side is aggregated per (create_date, sold_order_id) before
-    the left join, so orders without a checkout are kept.
+    the left join, so orders without a checkout are kept.  The six-term total
+    leaves out coupon and promotion; ``full_total`` uses all eight terms.
     """
     wo = web_order.filter(F.col("create_date") >= ts_lit(since)).alias("o")
     ext = order_extension.filter((F.col("order_type") != "XX") & (F.col("branch_number") == F.lit(branch))) \
         .select("cabinet_order_id", "sold_order_id", "branch_number", "order_type", "sample_order_id").alias("e")
     checkout = (sold_order.groupBy("create_date", "sold_order_id")
-                .agg(summed_total(TOTAL6_TERMS).alias("sold_order_total"))
+                .agg(summed_total(TOTAL8_TERMS if full_total else TOTAL6_TERMS).alias("sold_order_total"))
                 .select(F.col("create_date").alias("sold_order_cr_date"),
                         F.col("sold_order_id").alias("checkout_sold_order_id"), "sold_order_total"))
     joined = (wo.join(ext, F.col("o.order_id") == F.col("e.cabinet_order_id"))

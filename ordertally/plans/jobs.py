@@ -401,6 +401,5 @@ def mtd_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_visibility_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the account managers' visibility grants to a visibility table."""
     target = os.path.join(run_folder(spark, "visibility"), "visibility")
-    grants = accounts.visibility_grants(_t(spark, data_dir, "account"))
-    return write_table(grants, target, mode="append")
+    return accounts.append_visibility(accounts.visibility_grants(_t(spark, data_dir, "account")), target)
 

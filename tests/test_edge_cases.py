@@ -235,3 +235,34 @@ def test_row_digest_tells_swapped_nulls_apart(spark):
     from ordertally.functions.rows import row_digest
     df = spark.createDataFrame([(None, "x"), ("x", None), ("x", None), (None, None)], "a string, b string")
     assert df.select(row_digest(df).alias("d")).distinct().count() == 3
+
+
+def test_submitted_total_whole_dollars_truncates_each_line(spark):
+    wo = make(spark, "web_order", [dict(order_id=1, order_number=100, user_id=1, create_date=dt.datetime(2018, 1, 1),
+                                        date_entered=dt.datetime(2018, 1, 1))])
+    od = make(spark, "order_details", [dict(document_number=100, line_number=1000, item="A", extended_price=199),
+                                       dict(document_number=100, line_number=2000, item="B", extended_price=199)])
+    row = reconcile.submitted_order_totals(wo, od, "2017-11-15 00:00:00", whole_dollars=True).first()
+    assert row["submitted_total"] == D(2)
+
+
+def test_append_visibility_keeps_repeats(spark, scratch):
+    grants = spark.createDataFrame([("amy", 7, "AM"), ("amy", 7, "AM")],
+                                   "jde_user string, account_manager bigint, visibility_type string")
+    target = scratch + "/visibility"
+    accounts.append_visibility(grants, target)
+    assert accounts.append_visibility(grants, target).count() == 4
+
+
+def test_reconcile_full_total_adds_coupon_and_promotion(spark):
+    ts = dt.datetime(2018, 2, 1)
+    wo = make(spark, "web_order", [dict(order_id=1, order_number=100, user_id=1, create_date=ts, order_total=D(10))])
+    ext = make(spark, "order_extension", [dict(cabinet_order_id=1, sold_order_id=5, branch_number=5200,
+                                               order_type="CS", guid="g", create_date=ts)])
+    terms = {k: D(0) for k in ["adjust_amount", "discount_amount", "shipping_surcharge", "delivery_charge", "tax"]}
+    so = make(spark, "sold_order", [dict(sold_order_id=5, create_date=ts, total_price=D(10),
+                                         total_coupon_discounted=D(3), special_promotion_value=D(1), **terms)])
+    six = web_orders.reconcile_order_totals(wo, ext, so, "2018-01-21", 5200).first()["sold_order_total"]
+    eight = web_orders.reconcile_order_totals(wo, ext, so, "2018-01-21", 5200, full_total=True) \
+        .first()["sold_order_total"]
+    assert (six, eight) == (D(10), D(8))
