@@ -16,6 +16,7 @@ from ordertally.functions.calendar import business_day_of_month, business_day_of
     month_to_date, same_month
 from ordertally.functions.literals import as_date
 from ordertally.sources.schemas import columns_of
+from ordertally.sources.versioned import merge_replace_groups, read_latest, write_next
 
 OPPORTUNITY_COLUMNS = columns_of("opportunities")
 
@@ -47,6 +48,31 @@ def opportunity_status_history(opportunities: DataFrame) -> DataFrame:
         F.lead("snapshot_ts").over(w).alias("valid_to"))
 
 
+def merge_status_history(target: str, opportunities: DataFrame) -> DataFrame:
+    """Merge a batch of extracts into the status history table at ``target``.
+
+    The table keeps the distinct (opportunity, snapshot, status) points it
+    has seen in ``<target>/points`` beside the runs in ``<target>/history``.
+    A batch adds its points; the runs of every opportunity it touches are
+    rebuilt from all of that opportunity's points and replace its old runs,
+    so late or repeated snapshots land where they belong and replaying a
+    batch changes nothing.  Returns the merged history.
+    """
+    spark = opportunities.sparkSession
+    fresh = opportunities.select("opportunity_id", "snapshot_ts", "status").distinct()
+    old_points = read_latest(spark, f"{target}/points", fresh.schema)
+    if old_points is None:
+        points = write_next(fresh, f"{target}/points")
+    else:
+        touched = fresh.select("opportunity_id").distinct()
+        carried = old_points.join(touched, "opportunity_id", "left_semi")
+        merged = carried.unionByName(fresh).distinct().checkpoint()
+        points = merge_replace_groups(f"{target}/points", merged, ["opportunity_id"])
+    touched_points = points.join(fresh.select("opportunity_id").distinct(), "opportunity_id", "left_semi")
+    return merge_replace_groups(f"{target}/history", opportunity_status_history(touched_points),
+                                ["opportunity_id"])
+
+
 def qualifies_assigned() -> Column:
     """Opportunity counts as assigned: real status, owned, flagged assigned."""
     status_ok = F.col("status").isNull() | ~F.col("status").isin(EXCLUDED_STATUSES)

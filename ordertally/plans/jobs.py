@@ -18,7 +18,6 @@ from ordertally.operators import accounts, cart, catalog, checkouts, crm, design
 from ordertally.plans import defaults as D
 from ordertally.session import run_folder
 from ordertally.sources.tables import read_table, table_path, write_monthly_table, write_table
-from ordertally.sources.versioned import merge_replace_groups
 from ordertally.streaming.daily_total_stream import read_daily_totals, start_daily_total_stream
 from ordertally.streaming.ledger_stream import read_ledger, start_ledger_stream
 from ordertally.streaming.upsert import read_current_orders, start_web_order_upsert
@@ -367,9 +366,8 @@ def opportunity_current_state_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def opportunity_status_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the status runs of the extracts into the history table (by opportunity)."""
-    history = crm.opportunity_status_history(_t(spark, data_dir, "opportunities"))
-    target = os.path.join(run_folder(spark, "opportunity_history"), "history")
-    return merge_replace_groups(target, history, ["opportunity_id"])
+    target = os.path.join(run_folder(spark, "opportunity_history"), "status_history")
+    return crm.merge_status_history(target, _t(spark, data_dir, "opportunities"))
 
 
 def mtd_assigned_opportunities_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,15 @@ def test_web_order_upsert_latest_wins_and_replay_is_noop(spark, sf001, scratch):
     want = wo.withColumn("order_status", F.when(F.col("update_date").isNull(), F.lit("STALE"))
                          .otherwise(F.col("order_status")))
     assert _same_rows(again, want)
+
+
+def test_status_history_merges_late_and_repeated_snapshots(spark, sf001, scratch):
+    from ordertally.operators import crm
+    opps = read_table(spark, sf001, "opportunities")
+    target = os.path.join(scratch, "history")
+    cut = "2017-09-01"
+    late, early = opps.filter(F.col("snapshot_ts") >= cut), opps.filter(F.col("snapshot_ts") < cut)
+    crm.merge_status_history(target, late)          # newer snapshots first
+    crm.merge_status_history(target, early)         # then the older ones arrive
+    merged = crm.merge_status_history(target, late)  # and a replay
+    assert _same_rows(merged, crm.opportunity_status_history(opps))
