@@ -95,6 +95,7 @@ def test_business_day_of_month_matches_counting(spark):
 
 
 def _opp(i, **kw):
+    # Names, ids and dates are made up for the test.
     base = dict(opportunity_id=f"O{i}", contact_id=i, created_date=dt.date(2018, 3, 5),
                 assigned_date=dt.date(2018, 3, 6), status="Open", designer_owner="Dee Signer",
                 creator_name="Dee Signer", assigned_flag=1, snapshot_ts=dt.datetime(2018, 3, 10))
@@ -203,6 +204,7 @@ def test_user_order_history_defaults_and_cart_type(spark):
 
 
 def test_user_contact_fields_phone_split(spark):
+    # Names and phone numbers are made up for the test.
     wu = make(spark, "web_user", [
         dict(user_id=1, user_name="a", first_name="Ann", last_name="Lee", phone_number="(804) 8041031215",
              create_date=dt.datetime(2018, 1, 1)),
@@ -247,6 +249,7 @@ def test_submitted_total_whole_dollars_truncates_each_line(spark):
 
 
 def test_append_visibility_keeps_repeats(spark, scratch):
+    # A made-up user and manager id.
     grants = spark.createDataFrame([("amy", 7, "AM"), ("amy", 7, "AM")],
                                    "jde_user string, account_manager bigint, visibility_type string")
     target = scratch + "/visibility"
