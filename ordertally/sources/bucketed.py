@@ -1,0 +1,107 @@
+"""Keyed tables stored in key-range buckets, merged bucket by bucket.
+
+Rows live in ``<path>/bucket=<b>/version=<v>/`` where ``b`` is the key
+divided by a fixed bucket width.  A merge rewrites only the buckets its
+batch touches: it reads their newest committed version, merges the batch
+rows in and writes version ``v`` of those buckets with dynamic partition
+overwrite, then records ``<path>/_commits/<v>`` listing the buckets written.
+Readers take, per bucket, the newest version named by a commit, so a
+crashed or half-written merge is invisible and re-running it rewrites the
+same folders.  Keys that grow over time (order ids) keep a batch of recent
+changes within a few buckets.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def committed(spark: SparkSession, path: str) -> dict[int, list[int]]:
+    """Commit number → buckets it wrote, for every recorded commit."""
+    fs, jvm = _fs(spark, path)
+    commits = jvm.org.apache.hadoop.fs.Path(path, "_commits")
+    if not fs.exists(commits):
+        return {}
+    out = {}
+    for status in fs.listStatus(commits):
+        name = status.getPath().getName()
+        if not name.isdigit():
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        out[int(name)] = [int(b) for b in text.split(",") if b]
+    return out
+
+
+def latest_versions(spark: SparkSession, path: str) -> dict[int, int]:
+    """Bucket → its newest committed version."""
+    newest: dict[int, int] = {}
+    for version, buckets in sorted(committed(spark, path).items()):
+        for b in buckets:
+            newest[b] = version
+    return newest
+
+
+def _record_commit(spark: SparkSession, path: str, version: int, buckets: list[int]) -> None:
+    fs, jvm = _fs(spark, path)
+    target = jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(path, "_commits"), str(version))
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(",".join(str(b) for b in sorted(buckets)).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_bucketed(spark: SparkSession, path: str, schema=None, buckets: list[int] | None = None) -> DataFrame | None:
+    """The committed rows (optionally of some buckets only), without the layout columns."""
+    newest = latest_versions(spark, path)
+    if buckets is not None:
+        newest = {b: v for b, v in newest.items() if b in set(buckets)}
+    if not newest:
+        return None
+    paths = [f"{path}/bucket={b}/version={v}" for b, v in sorted(newest.items())]
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(*paths)
+    return df.drop("bucket", "version")
+
+
+def bucket_of(key: Column, width: int) -> Column:
+    return F.floor(key / F.lit(width)).cast("bigint")
+
+
+def merge_into_buckets(path: str, updates: DataFrame, key: str, order: list[Column], width: int) -> DataFrame:
+    """Upsert ``updates`` by ``key``: per key the row ranking first by ``order`` wins.
+
+    ``order`` must pick the same winner however often a row is offered, so a
+    replayed batch leaves the table as it was.  Only the buckets holding the
+    batch's keys are read and rewritten.  Returns the rows of those buckets
+    after the merge.
+    """
+    spark = updates.sparkSession
+    touched = sorted(r[0] for r in updates.select(bucket_of(F.col(key), width).alias("b")).distinct().collect())
+    if not touched:
+        return updates
+    history = committed(spark, path)
+    version = (max(history) + 1) if history else 0
+    schema = updates.schema
+    current = read_bucketed(spark, path, schema, touched)
+    rows = updates if current is None else current.unionByName(updates)
+    w = Window.partitionBy(key).orderBy(*order)
+    merged = (rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+              .withColumn("bucket", bucket_of(F.col(key), width)).withColumn("version", F.lit(version)))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "version").parquet(path))
+    _record_commit(spark, path, version, touched)
+    return read_bucketed(spark, path, schema, touched)

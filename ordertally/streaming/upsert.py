@@ -17,23 +17,31 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertally.functions.rows import row_digest
 from ordertally.sources.schemas import columns_of
 from ordertally.sources.tables import read_stream
-from ordertally.sources.versioned import merge_latest_by_key, read_latest
+from ordertally.sources.bucketed import merge_into_buckets, read_bucketed
 
 WEB_ORDER_COLUMNS = columns_of("web_order")
 
+# Order ids per storage bucket of the current order table.
+ORDER_BUCKET_WIDTH = 100_000
 
-def merge_web_orders(target_path: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Merge one batch of web order rows into the current order table."""
+
+def merge_web_orders(target_path: str, batch: DataFrame, batch_id: int,
+                     bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+    """Merge one batch of web order rows into the current order table.
+
+    Only the order-id buckets the batch touches are rewritten.
+    """
     rows = batch.select(*WEB_ORDER_COLUMNS)
     updates = rows.withColumn("_batch", F.lit(batch_id).cast("bigint")) \
         .withColumn("_digest", row_digest(rows, WEB_ORDER_COLUMNS))
-    order = [F.col("update_date").desc_nulls_last(), F.col("_batch").desc(), F.col("_digest").desc()]
-    return merge_latest_by_key(target_path, updates, ["order_id"], order)
+    order = [F.col("update_date").desc_nulls_last(), F.col("_batch").desc(), F.col("_digest.h1").desc(),
+             F.col("_digest.h2").desc()]
+    return merge_into_buckets(target_path, updates, "order_id", order, bucket_width)
 
 
 def read_current_orders(spark: SparkSession, target_path: str) -> DataFrame | None:
-    latest = read_latest(spark, target_path)
-    return None if latest is None else latest.select(*WEB_ORDER_COLUMNS)
+    current = read_bucketed(spark, target_path)
+    return None if current is None else current.select(*WEB_ORDER_COLUMNS)
 
 
 def start_web_order_upsert(spark: SparkSession, source_path: str, target_path: str, checkpoint_path: str,

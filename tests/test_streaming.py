@@ -82,3 +82,23 @@ def test_status_history_merges_late_and_repeated_snapshots(spark, sf001, scratch
     crm.merge_status_history(target, early)         # then the older ones arrive
     merged = crm.merge_status_history(target, late)  # and a replay
     assert _same_rows(merged, crm.opportunity_status_history(opps))
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
+    from ordertally.sources.bucketed import latest_versions, merge_into_buckets, read_bucketed
+    path = os.path.join(scratch, "t")
+    schema = "k bigint, v string, ts bigint"
+    order = [F.col("ts").desc()]
+    merge_into_buckets(path, spark.createDataFrame([(1, "a", 1), (15, "b", 1), (27, "c", 1)], schema),
+                       "k", order, 10)
+    assert latest_versions(spark, path) == {0: 0, 1: 0, 2: 0}
+    merge_into_buckets(path, spark.createDataFrame([(16, "b2", 2), (15, "old", 0)], schema), "k", order, 10)
+    assert latest_versions(spark, path) == {0: 0, 1: 1, 2: 0}
+    # a version written without its commit record is not read
+    spark.createDataFrame([(2, "x", 9)], schema).withColumn("bucket", F.lit(0).cast("bigint")) \
+        .withColumn("version", F.lit(2)).write.partitionBy("bucket", "version").mode("append").parquet(path)
+    rows = sorted(tuple(r) for r in read_bucketed(spark, path).collect())
+    assert rows == [(1, "a", 1), (15, "b", 1), (16, "b2", 2), (27, "c", 1)]
+    merge_into_buckets(path, spark.createDataFrame([(3, "d", 1)], schema), "k", order, 10)
+    rows = sorted(tuple(r) for r in read_bucketed(spark, path).collect())
+    assert rows == [(1, "a", 1), (3, "d", 1), (15, "b", 1), (16, "b2", 2), (27, "c", 1)]
