@@ -81,8 +81,10 @@ def ledger_rows(sales_details: DataFrame, keep: list[str]) -> DataFrame:
     """
     entries = ledger_entries(sales_details)
     keyed = entries.select(row_digest(entries, LEDGER_COLUMNS).alias("_digest"), *keep, "is_reversal")
-    return (keyed.groupBy("_digest")
-            .agg(*[F.any_value(c).alias(c) for c in keep], F.max("is_reversal").alias("is_reversal"))
+    # The kept columns are functions of the row, so grouping by them as well
+    # as the digest changes no group and keeps the aggregate hash-based.
+    return (keyed.groupBy("_digest", *keep)
+            .agg(F.max("is_reversal").alias("is_reversal"))
             .drop("_digest"))
 
 
@@ -124,10 +126,14 @@ def booked_sales_by_customer(sales_details: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(sales_details: DataFrame, keep: list[str | Column]) -> DataFrame:
-    """One row per distinct full line, carrying only the ``keep`` columns."""
+    """One row per distinct full line, carrying only the ``keep`` columns.
+
+    The kept columns are functions of the row, so a distinct over the digest
+    and them is a distinct over full lines, computed by a hash aggregate.
+    """
     return (sales_details
             .select(row_digest(sales_details, SALES_COLUMNS).alias("_digest"), *keep)
-            .dropDuplicates(["_digest"]))
+            .distinct())
 
 
 def item_cancellation_summary(sales_details: DataFrame) -> DataFrame:

@@ -47,10 +47,12 @@ def write_monthly_table(df: DataFrame, path: str, date_col: str, mode: str = "ov
 
     Readers filtering on the date prune whole month folders.  The month is a
     derived folder key only; the table read back has exactly ``df``'s
-    columns, in order.  Rows with no date go to the NULL month folder.
+    columns, in order.  Rows with no date go to the NULL month folder.  A
+    rebalance by month lets AQE write few, evenly sized files per month: it
+    splits a month too large for one task and merges small ones.
     """
     columns = df.columns
-    keyed = df.withColumn("order_month", F.date_format(F.col(date_col), "yyyy-MM"))
+    keyed = df.withColumn("order_month", F.date_format(F.col(date_col), "yyyy-MM")).hint("rebalance", "order_month")
     keyed.write.mode(mode).partitionBy("order_month").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns)
 
