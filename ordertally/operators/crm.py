@@ -195,38 +195,81 @@ def _same_business_day_last_year(d: dt.date) -> dt.date:
     return best
 
 
+SCORECARD_MEASURES = ["sessions", "leads", "assigned_opportunities", "designed_opportunities",
+                      "sold_opportunities"]
+
+
 def mtd_scorecard(current: DataFrame, as_of: dt.datetime | str, contacts: DataFrame | None = None,
-                  sessions: DataFrame | None = None) -> DataFrame:
-    """This-year and last-year month-to-date values of the funnel measures.
+                  sessions: DataFrame | None = None, creators: DataFrame | None = None,
+                  min_amount: float = 1000) -> DataFrame:
+    """This-year and last-year month-to-date values of the funnel measures, in one pass.
 
     Last year is the same calendar month one year earlier, cut at the same
-    day (the same business day for sold opportunities).  Leads come from
-    ``contacts`` when given, else from the contacts on the opportunities by
-    opportunity created date; sessions appear only when ``sessions`` is given.
+    day (at the same business day for sold opportunities).  Each current
+    opportunity is exploded into the (measure, year, member) events it
+    counts for; one distinct and one count give every value.  Assigned
+    opportunities add two halves (by assigned date, and designer-created by
+    created date), so an opportunity can count twice, as in the measure.
+    Leads come from ``contacts`` (contact_id, created_date) when given, else
+    from the contacts on the opportunities by opportunity created date;
+    sessions appear only when ``sessions`` is given.
     """
     d = as_date(as_of)
     ly = _last_year(d)
-    ly_sold = _same_business_day_last_year(d)
-    if contacts is None:
-        contacts = current.select("contact_id", "created_date").filter(F.col("contact_id").isNotNull())
-    measures: list[tuple[str, DataFrame, DataFrame]] = []
+    periods = [("this_year", d), ("last_year", ly)]
+    sold_refs = {"this_year": d, "last_year": _same_business_day_last_year(d)}
+    if creators is None:
+        creators = designer_creators(current)
+    marks = creators.select(F.col("creator_name").alias("_creator")).distinct().withColumn("_designer", F.lit(True))
+    opps = current.join(marks, current["creator_name"] == marks["_creator"], "left")
+    qual = qualifies_assigned()
+    designer = F.coalesce(F.col("_designer"), F.lit(False))
+    oid = F.col("opportunity_id")
+
+    def event(measure: str, period: str, half: int, member: Column) -> Column:
+        return F.struct(F.lit(measure).alias("measure"), F.lit(period).alias("period"),
+                        F.lit(half).alias("half"), member.cast("string").alias("member"))
+
+    events = []
+    for period, ref in periods:
+        sold_ref = sold_refs[period]
+        sold_day = same_month(F.col("order_created_date"), sold_ref) & \
+            (business_day_of_month(F.col("order_created_date")) <= business_day_of_month_py(sold_ref))
+        events += [
+            event("assigned_opportunities", period, 0,
+                  F.when(qual & month_to_date(F.col("assigned_date"), ref), oid)),
+            event("assigned_opportunities", period, 1,
+                  F.when(qual & designer & month_to_date(F.col("created_date"), ref), oid)),
+            event("designed_opportunities", period, 0, F.when(month_to_date(F.col("packet_sent_date"), ref), oid)),
+            event("sold_opportunities", period, 0,
+                  F.when(sold_day & (F.col("checkout_amount") >= F.lit(min_amount)), oid)),
+        ]
+        if contacts is None:
+            events.append(event("leads", period, 0,
+                                F.when(month_to_date(F.col("created_date"), ref), F.col("contact_id"))))
+    exploded = opps.select(F.explode(F.array(*events)).alias("e")).select("e.*")
+    if contacts is not None:
+        lead_events = [event("leads", period, 0, F.when(month_to_date(F.col("created_date"), ref),
+                                                         F.col("contact_id"))) for period, ref in periods]
+        exploded = exploded.unionByName(
+            contacts.select(F.explode(F.array(*lead_events)).alias("e")).select("e.*"))
+    counts = (exploded.filter(F.col("member").isNotNull()).distinct()
+              .groupBy("measure", "period").agg(F.count(F.lit(1)).alias("n")))
     if sessions is not None:
-        measures.append(("sessions", mtd_sessions(sessions, d), mtd_sessions(sessions, ly)))
-    measures += [
-        ("leads", mtd_leads(contacts, d), mtd_leads(contacts, ly)),
-        ("assigned_opportunities", mtd_assigned_opportunities(current, d),
-         mtd_assigned_opportunities(current, ly)),
-        ("designed_opportunities", mtd_designed_opportunities(current, d),
-         mtd_designed_opportunities(current, ly)),
-        ("sold_opportunities", mtd_sold_opportunities(current, d), mtd_sold_opportunities(current, ly_sold)),
-    ]
-    rows = None
-    for order, (name, this_year, last_year) in enumerate(measures):
-        row = this_year.select(F.col("value").alias("this_year")).crossJoin(
-            last_year.select(F.col("value").alias("last_year"))).select(
-            F.lit(order).alias("position"), F.lit(name).alias("metric"), "this_year", "last_year")
-        rows = row if rows is None else rows.unionByName(row)
-    return rows.orderBy("position").drop("position")
+        session_sums = [sessions.filter(month_to_date(F.col("activity_date"), ref))
+                        .agg(F.sum("sessions").cast("bigint").alias("n"))
+                        .select(F.lit("sessions").alias("measure"), F.lit(period).alias("period"), "n")
+                        for period, ref in periods]
+        counts = counts.unionByName(session_sums[0]).unionByName(session_sums[1])
+    names = [m for m in SCORECARD_MEASURES if sessions is not None or m != "sessions"]
+    layout = current.sparkSession.createDataFrame(list(enumerate(names)), "position int, metric string")
+    values = counts.groupBy("measure").agg(
+        F.sum(F.when(F.col("period") == "this_year", F.col("n"))).alias("this_year"),
+        F.sum(F.when(F.col("period") == "last_year", F.col("n"))).alias("last_year"))
+    return (layout.join(values, layout["metric"] == values["measure"], "left")
+            .select("position", "metric", F.coalesce("this_year", F.lit(0)).cast("bigint").alias("this_year"),
+                    F.coalesce("last_year", F.lit(0)).cast("bigint").alias("last_year"))
+            .orderBy("position").drop("position"))
 
 
 # ---- reference SQL (DuckDB) stating what the reports return ------------------------------------

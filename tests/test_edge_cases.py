@@ -269,3 +269,22 @@ def test_reconcile_full_total_adds_coupon_and_promotion(spark):
     eight = web_orders.reconcile_order_totals(wo, ext, so, "2018-01-21", 5200, full_total=True) \
         .first()["sold_order_total"]
     assert (six, eight) == (D(10), D(8))
+
+
+def test_scorecard_equals_the_single_measures(spark, sf001):
+    from ordertally.plans import defaults
+    from ordertally.sources.tables import read_table
+    current = crm.opportunity_current_state(read_table(spark, sf001, "opportunities"))
+    d = defaults.AS_OF.date()
+    last, last_sold = crm._last_year(d), crm._same_business_day_last_year(d)
+    contacts = current.select("contact_id", "created_date")
+    want = {
+        "leads": (crm.mtd_leads(contacts, d), crm.mtd_leads(contacts, last)),
+        "assigned_opportunities": (crm.mtd_assigned_opportunities(current, d),
+                                   crm.mtd_assigned_opportunities(current, last)),
+        "designed_opportunities": (crm.mtd_designed_opportunities(current, d),
+                                   crm.mtd_designed_opportunities(current, last)),
+        "sold_opportunities": (crm.mtd_sold_opportunities(current, d), crm.mtd_sold_opportunities(current, last_sold)),
+    }
+    got = {r["metric"]: (r["this_year"], r["last_year"]) for r in crm.mtd_scorecard(current, defaults.AS_OF).collect()}
+    assert got == {k: (a.first()["value"], b.first()["value"]) for k, (a, b) in want.items()}
