@@ -159,3 +159,33 @@ GROUP BY 1, 2, 3
 
 
 DESIGNER_BOOKED_SALES_SQL = _designer_booked_sales_sql()
+
+
+def _accessory_period_report_sql() -> str:
+    week = "CAST(l.order_date - CAST(isodow(l.order_date) - 1 AS INTEGER) AS DATE)"
+    periods = [
+        ("week_fixed", f"{week} = DATE '2017-12-11'"),
+        ("month_fixed", "year(l.order_date) = 2017 AND month(l.order_date) = 12"),
+        ("year_fixed", "year(l.order_date) = 2017"),
+        ("since_fixed", "l.order_date >= DATE '2017-12-10'"),
+        ("week_current", f"{week} = DATE '2018-03-12'"),
+        ("month_current", "year(l.order_date) = 2018 AND month(l.order_date) = 3"),
+        ("year_current", "year(l.order_date) = 2018"),
+        ("since_yesterday", "l.order_date >= DATE '2018-03-14'"),
+    ]
+    repeats = ["since_yesterday", "week_current", "year_current", "month_current"]
+    measures = [f"count(l.customer) FILTER (WHERE {cond}) AS {name}" for name, cond in periods]
+    measures += [f"count(l.customer) FILTER (WHERE {dict(periods)[name]}) AS {name}_repeat" for name in repeats]
+    return f"""
+WITH codes AS (SELECT DISTINCT item FROM sales_details WHERE item LIKE 'AC%'),
+     l AS (SELECT customer, order_date FROM sales_details WHERE rtrim(item) IN (SELECT item FROM codes)),
+     d AS (SELECT customer_number, designer_location, designer_name FROM account WHERE designer_location IS NOT NULL)
+SELECT d.designer_location, d.designer_name, {', '.join(measures)}
+FROM d LEFT JOIN l ON l.customer = d.customer_number
+GROUP BY 1, 2
+ORDER BY 1 NULLS LAST, 2 NULLS LAST
+LIMIT 500
+"""
+
+
+ACCESSORY_PERIOD_REPORT_SQL = _accessory_period_report_sql()

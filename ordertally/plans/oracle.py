@@ -59,6 +59,7 @@ ORACLE_SQL: dict[str, str] = {
     "mtd_leads": crm.MTD_LEADS_SQL,
     "monthly_opportunity_funnel": crm.MONTHLY_OPPORTUNITY_FUNNEL_SQL,
     "designer_accessory_counts": designers.DESIGNER_ACCESSORY_COUNTS_SQL,
+    "accessory_period_report": designers.ACCESSORY_PERIOD_REPORT_SQL,
     "open_backlog_aging": ledger.OPEN_BACKLOG_AGING_SQL,
     "designer_booked_sales": designers.DESIGNER_BOOKED_SALES_SQL,
     "cart_total_drift": cart.CART_TOTAL_DRIFT_SQL,
