@@ -24,14 +24,23 @@ WAREHOUSE_PAD = " " * 8
 def approved_order_feed(web_order: DataFrame, cart_item: DataFrame, product: DataFrame,
                         web_user: DataFrame, account: DataFrame, category: DataFrame,
                         site: DataFrame | None = None, item_sequence: DataFrame | None = None,
-                        instructions: DataFrame | None = None, limit: int | None = 10000) -> DataFrame:
+                        instructions: DataFrame | None = None, customer_address: DataFrame | None = None,
+                        order_address: DataFrame | None = None, branch: DataFrame | None = None,
+                        shipping_option: DataFrame | None = None, limit: int | None = 10000) -> DataFrame:
     """Approved lines with ship-to, configuration and build sequence, sorted and capped.
 
-    ``site`` has ``base_customer_number`` (site base accounts are left out),
-    ``item_sequence`` has ``build_warehouse``, ``type``, ``value`` and
-    ``sequence``, ``instructions`` has ``cart_item_id`` and
-    ``configuration_instructions``.  Rows sort by order id and system number,
-    with the cart line id breaking ties so the cap is repeatable.
+    Optional lookups: ``site`` (``base_customer_number``; site base accounts
+    are left out), ``item_sequence`` (``build_warehouse``, ``type``, ``value``,
+    ``sequence``), ``instructions`` (``cart_item_id``,
+    ``configuration_instructions``), ``customer_address`` (``customer_number``,
+    ``customer_ship_to_number``; the account must have one, and the ship-to
+    falls back from the order's to the account's own to its lowest),
+    ``order_address`` (``order_id``, ``address_is_ship_to``; the order must
+    have a ship-to address), ``branch`` (``branch_number``, ``warehouse``) and
+    ``shipping_option`` (``option_id``, ``service_code``, ``carrier_id``,
+    ``carrier_name``, matched to the order's ``shipping_service_id``).  Rows
+    sort by order id and system number, with the cart line id breaking ties
+    so the cap is repeatable.
     """
     o = web_order.filter(F.col("order_status") == APPROVED).alias("o")
     ci = cart_item.alias("ci")
@@ -48,6 +57,31 @@ def approved_order_feed(web_order: DataFrame, cart_item: DataFrame, product: Dat
     if site is not None:
         bases = site.select(F.col("base_customer_number").alias("_base")).distinct()
         lines = lines.join(bases, F.col("cust.customer_number") == bases["_base"], "left_anti")
+    ship_to = F.col("o.customer_ship_to_number")
+    if customer_address is not None:
+        addresses = customer_address.filter(F.col("customer_ship_to_number").isNotNull())
+        lowest = addresses.groupBy(F.col("customer_number").alias("_lc")) \
+            .agg(F.min("customer_ship_to_number").alias("_lowest"))
+        own = addresses.filter(F.col("customer_number") == F.col("customer_ship_to_number")) \
+            .select(F.col("customer_number").alias("_oc"), F.col("customer_ship_to_number").alias("_own")).distinct()
+        lines = (lines.join(lowest, F.col("u.customer_number") == F.col("_lc"))
+                 .join(own, F.col("u.customer_number") == F.col("_oc"), "left"))
+        ship_to = F.coalesce(ship_to, F.col("_own"), F.col("_lowest"))
+    if order_address is not None:
+        ship_addresses = order_address.filter(F.col("address_is_ship_to") == 1) \
+            .select(F.col("order_id").alias("_ao")).distinct()
+        lines = lines.join(ship_addresses, F.col("o.order_id") == F.col("_ao"), "left_semi")
+    warehouse = F.lit(None).cast("string")
+    if branch is not None:
+        b = branch.select(F.col("branch_number").alias("_bn"), F.col("warehouse").alias("_wh"))
+        lines = lines.join(b, F.col("cust.branch_number") == F.col("_bn"))
+        warehouse = F.concat(F.lit(WAREHOUSE_PAD), F.col("_wh"))
+    service = [F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("string")]
+    if shipping_option is not None and "shipping_service_id" in web_order.columns:
+        so = shipping_option.select(F.col("option_id").alias("_so"), F.col("service_code").alias("_sc"),
+                                    F.col("carrier_id").alias("_ci"), F.col("carrier_name").alias("_cn"))
+        lines = lines.join(so, F.col("o.shipping_service_id") == F.col("_so"))
+        service = [F.col("_sc"), F.col("_ci"), F.col("_cn")]
     lines = lines.join(top, F.col("ci.product_number") == F.col("_tp"), "left")
     is_bs = F.col("p.product_code").like("BS____")
     lookup_value = F.when(is_bs, F.lit(BS_SEQUENCE_VALUE)).otherwise(F.col("top.category_code"))
@@ -76,12 +110,15 @@ def approved_order_feed(web_order: DataFrame, cart_item: DataFrame, product: Dat
         F.col("ci.create_date").alias("cart_item_create_date"), "ci.cart_item_id", "ci.cart_item_status",
         "o.comments", "u.customer_number",
         F.when(F.col("ci.build_warehouse") == "UNK", F.lit(1)).alias("forwo"),
-        "o.is_bid_sale", F.col("o.customer_ship_to_number").alias("customer_ship_to_number"),
+        "o.is_bid_sale", ship_to.alias("customer_ship_to_number"),
         F.col("o.create_date").alias("order_create_date"), "o.order_freight", "o.order_id", "o.order_number",
         "o.order_status", "o.order_tax", "o.order_total", "o.payment_method", "o.po_number",
         "ci.product_number", "ci.quantity", "ci.original_quantity", "ci.quoted_price",
         "ci.system_number", "ci.system_revision", "o.update_date", "ci.user_id",
+        service[0].alias("shipping_service_code"), service[1].alias("shipping_carrier_id"),
+        service[2].alias("shipping_carrier_name"),
         F.concat(F.lit(WAREHOUSE_PAD), F.col("ci.build_warehouse")).alias("build_warehouse"),
+        warehouse.alias("warehouse"),
         F.col("top.category_code").alias("category_code"), sequence.alias("item_sequence"),
         instr.alias("configuration_instructions"), "cust.is_credit_restricted",
         F.when(F.col("ci.order_sort") > 0, F.col("ci.order_sort")).otherwise(F.lit(-1)).alias("order_sort"),

@@ -15,28 +15,31 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^version=(\d+)$")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions of a table with a finished snapshot, ascending."""
+def complete_folders(spark: SparkSession, path: str, key: str = "version") -> list[int]:
+    """Numbers ``n`` of the finished ``<path>/<key>=<n>`` folders (with ``_SUCCESS``), ascending."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
+    pattern = re.compile(rf"^{re.escape(key)}=(\d+)$")
     out = []
     for status in fs.listStatus(jpath):
-        m = _VERSION.match(status.getPath().getName())
+        m = pattern.match(status.getPath().getName())
         if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             out.append(int(m.group(1)))
     return sorted(out)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of a table with a finished snapshot, ascending."""
+    return complete_folders(spark, path, "version")
+
+
 def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The newest complete snapshot, or None when the table has none."""
     versions = complete_versions(spark, path)

@@ -14,10 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ordertally.functions.rows import row_digest
 from ordertally.operators.ledger import LEDGER_COLUMNS, ledger_entries
+from ordertally.sources.schemas import schema_of
 from ordertally.sources.tables import read_stream
+from ordertally.sources.versioned import complete_folders
 
 
 def _write_epoch(ledger_path: str):
@@ -40,5 +43,19 @@ def start_ledger_stream(spark: SparkSession, source_path: str, ledger_path: str,
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The ledger table kept by :func:`start_ledger_stream`."""
-    return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
+    """The ledger table kept by :func:`start_ledger_stream`: every finished micro-batch folder.
+
+    A folder a crashed batch left half-written has no ``_SUCCESS`` marker and
+    is skipped until the replayed batch rewrites it.
+    """
+    epochs = complete_folders(spark, ledger_path, "epoch")
+    if not epochs:
+        return spark.createDataFrame([], ledger_schema())
+    paths = [f"{ledger_path}/epoch={e}" for e in epochs]
+    return spark.read.schema(ledger_schema()).parquet(*paths).select(*LEDGER_COLUMNS)
+
+
+def ledger_schema() -> StructType:
+    """The ledger's columns with their sales-line types."""
+    lines = {f.name: f for f in schema_of("sales_details").fields}
+    return StructType([lines[c] for c in LEDGER_COLUMNS])
