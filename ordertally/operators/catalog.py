@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.functions.codes import cabinet_code
+from ordertally.session import ensure_checkpoint_dir
 
 QUOTE_CATEGORY_TYPES = ["QP", "QC"]
 
@@ -68,6 +69,7 @@ def category_ancestry(category: DataFrame, checkpoint_every: int = 4) -> DataFra
     longest chain's length.  The open set is cut from its lineage every few
     rounds with a reliable checkpoint.
     """
+    ensure_checkpoint_dir(category.sparkSession)
     nodes = category.select(F.col("category_id").alias("node"), F.col("parent_category_id").alias("up"))
     state = category.select(
         "category_id", F.array(F.col("category_id")).alias("path"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordertally.functions.calendar import business_day_of_month, business_day_of_month_py, month_start, \
     month_to_date, same_month
 from ordertally.functions.literals import as_date
+from ordertally.session import ensure_checkpoint_dir
 from ordertally.sources.schemas import columns_of
 from ordertally.sources.versioned import merge_replace_groups, read_latest, write_next
 
@@ -59,6 +60,7 @@ def merge_status_history(target: str, opportunities: DataFrame) -> DataFrame:
     batch changes nothing.  Returns the merged history.
     """
     spark = opportunities.sparkSession
+    ensure_checkpoint_dir(spark)
     fresh = opportunities.select("opportunity_id", "snapshot_ts", "status").distinct()
     old_points = read_latest(spark, f"{target}/points", fresh.schema)
     if old_points is None:

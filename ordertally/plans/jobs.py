@@ -360,7 +360,7 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 def opportunity_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current state of every opportunity as a table clustered by opportunity_id."""
     current = _current(spark, data_dir)
-    clustered = current.repartition("opportunity_id").sortWithinPartitions("opportunity_id")
+    clustered = current.hint("rebalance", "opportunity_id").sortWithinPartitions("opportunity_id")
     return write_table(clustered, os.path.join(run_folder(spark, "opportunity_state"), "current"))
 
 

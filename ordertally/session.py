@@ -68,3 +68,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A folder unique to this call under the shared folder, for one job's output."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a folder: ``<shared folder>/rdd`` unless one is set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = os.path.join(shared_dir(spark), "rdd")
+    sc.setCheckpointDir(folder)
+    return folder
