@@ -239,11 +239,16 @@ def failed_rule() -> Column:
     return expr
 
 
+def tagged_sales_lines(sales_details: DataFrame) -> DataFrame:
+    """Distinct lines, each with the first load rule it fails (``failed_rule``, NULL when accepted)."""
+    return sales_details.select(*SALES_COLUMNS).withColumn("failed_rule", failed_rule()).distinct()
+
+
 def split_sales_lines(sales_details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted distinct lines, rejected distinct lines with ``failed_rule``)."""
-    tagged = sales_details.select(*SALES_COLUMNS).withColumn("failed_rule", failed_rule())
-    accepted = tagged.filter(F.col("failed_rule").isNull()).select(*SALES_COLUMNS).distinct()
-    rejected = tagged.filter(F.col("failed_rule").isNotNull()).distinct()
+    tagged = tagged_sales_lines(sales_details)
+    accepted = tagged.filter(F.col("failed_rule").isNull()).select(*SALES_COLUMNS)
+    rejected = tagged.filter(F.col("failed_rule").isNotNull())
     return accepted, rejected
 
 

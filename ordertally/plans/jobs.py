@@ -17,7 +17,7 @@ from ordertally.operators import accounts, cart, catalog, checkouts, crm, design
     web_orders
 from ordertally.plans import defaults as D
 from ordertally.session import run_folder
-from ordertally.sources.tables import read_table, table_path, write_monthly_table, write_table
+from ordertally.sources.tables import read_table, table_path, write_load, write_monthly_table, write_table
 from ordertally.streaming.daily_total_stream import read_daily_totals, start_daily_total_stream
 from ordertally.streaming.ledger_stream import read_ledger, start_ledger_stream
 from ordertally.streaming.upsert import read_current_orders, start_web_order_upsert
@@ -78,10 +78,10 @@ def conflicting_sales_lines_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sales_lines_validated_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sales lines with the declared schema, quarantine failures, write accepted lines."""
-    folder = run_folder(spark, "sales_lines_load")
-    accepted, rejected = ledger.split_sales_lines(_t(spark, data_dir, "sales_details"))
-    write_table(rejected, os.path.join(folder, "quarantine"))
-    return write_monthly_table(accepted, os.path.join(folder, "accepted"), "order_date")
+    folder = os.path.join(run_folder(spark, "sales_lines_load"), "load")
+    tagged = ledger.tagged_sales_lines(_t(spark, data_dir, "sales_details"))
+    accepted, _quarantine = write_load(tagged, folder, "failed_rule", "order_date")
+    return accepted
 
 
 def sales_lines_with_fiscal_period_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,26 @@ def write_monthly_table(df: DataFrame, path: str, date_col: str, mode: str = "ov
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns)
 
 
+def write_load(tagged: DataFrame, path: str, rule_col: str, date_col: str) -> tuple[DataFrame, DataFrame]:
+    """Write accepted and rejected rows of a load in one job; return both read back.
+
+    Rows with ``rule_col`` NULL go to ``<path>/load_status=accepted`` split by
+    the month of ``date_col``; the others, with their failed rule, to
+    ``<path>/load_status=rejected``.  One scan and one write serve both.
+    """
+    columns = [c for c in tagged.columns if c != rule_col]
+    status = F.when(F.col(rule_col).isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    month = F.when(F.col(rule_col).isNull(), F.date_format(F.col(date_col), "yyyy-MM"))
+    keyed = tagged.withColumn("load_status", status).withColumn("order_month", month) \
+        .hint("rebalance", "load_status", "order_month")
+    keyed.write.mode("overwrite").partitionBy("load_status", "order_month").parquet(path)
+    spark = tagged.sparkSession
+    accepted = spark.read.schema(tagged.schema).parquet(f"{path}/load_status=accepted").select(*columns)
+    rejected = spark.read.schema(tagged.schema).parquet(f"{path}/load_status=rejected") \
+        .select(*columns, rule_col)
+    return accepted, rejected
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files of one table.
 
