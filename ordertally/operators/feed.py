@@ -141,7 +141,10 @@ def export_approved_orders(feed: DataFrame, path: str, fmt: str = "parquet",
     """
     out = (feed.coalesce(1) if single_file else feed).write.mode("overwrite")
     if fmt == "csv":
-        out.option("header", "true").csv(path)
-        return feed.sparkSession.read.option("header", "true").schema(feed.schema).csv(path)
+        # Keep the padded warehouse codes, other blanks and microseconds exactly as they are.
+        options = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                   "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+        out.options(**options).csv(path)
+        return feed.sparkSession.read.options(**options).schema(feed.schema).csv(path)
     out.parquet(path)
     return feed.sparkSession.read.parquet(path)
