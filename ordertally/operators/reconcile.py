@@ -30,22 +30,33 @@ def _entered(web_order: DataFrame, since: dt.datetime | str) -> DataFrame:
     return web_order.filter(F.col("date_entered") >= ts_lit(since))
 
 
+def _lines_of(lines: DataFrame, key: str, orders: DataFrame) -> DataFrame:
+    """Only the lines of the given orders, before they are aggregated.
+
+    The order numbers of a date window are few next to all lines; the semi
+    join drops other lines before the aggregation shuffle (AQE broadcasts a
+    small key set), and otherwise the aggregation reuses its partitioning.
+    """
+    keys = orders.select(F.col("order_number").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+    return lines.join(keys, lines[key] == keys["_k"], "left_semi")
+
+
 def submitted_order_totals(web_order: DataFrame, order_details: DataFrame, since: dt.datetime | str,
                            whole_dollars: bool = False) -> DataFrame:
     """Sum of submitted line prices (hundredths → dollars) per entered order."""
     dollars = submitted_dollars(F.col("extended_price"), whole_dollars)
-    lines = (order_details.groupBy("document_number")
-             .agg(F.sum(dollars).cast(TOTAL_DECIMAL).alias("submitted_total")))
     wo = _entered(web_order, since).select("order_number", "order_id", "date_entered")
+    lines = (_lines_of(order_details, "document_number", wo).groupBy("document_number")
+             .agg(F.sum(dollars).cast(TOTAL_DECIMAL).alias("submitted_total")))
     return wo.join(lines, wo["order_number"] == lines["document_number"]) \
         .select("order_number", "order_id", "date_entered", "submitted_total")
 
 
 def current_order_totals(web_order: DataFrame, order_item: DataFrame, since: dt.datetime | str) -> DataFrame:
     """Sum of current back-office line prices per entered order."""
-    lines = (order_item.groupBy(F.col("order_number").alias("_on"))
-             .agg(F.sum("extended_price").cast(TOTAL_DECIMAL).alias("current_total")))
     wo = _entered(web_order, since).select("order_number", "order_id", "date_entered")
+    lines = (_lines_of(order_item, "order_number", wo).groupBy(F.col("order_number").alias("_on"))
+             .agg(F.sum("extended_price").cast(TOTAL_DECIMAL).alias("current_total")))
     return wo.join(lines, wo["order_number"] == lines["_on"]) \
         .select("order_number", "order_id", "date_entered", "current_total")
 
@@ -53,14 +64,14 @@ def current_order_totals(web_order: DataFrame, order_item: DataFrame, since: dt.
 def dropped_line_audit(web_order: DataFrame, order_details: DataFrame, order_item: DataFrame,
                        since: dt.datetime | str, tolerance: float = 0.01) -> DataFrame:
     """Web, submitted and current totals per entered order, flagging gaps and differences."""
-    submitted = (order_details.groupBy(F.col("document_number").alias("_sn"))
+    wo = _entered(web_order, since).filter(F.col("order_number").isNotNull()) \
+        .select("order_id", "order_number", "order_status", F.col("order_total").alias("web_total"))
+    submitted = (_lines_of(order_details, "document_number", wo).groupBy(F.col("document_number").alias("_sn"))
                  .agg(F.sum(submitted_dollars(F.col("extended_price"))).cast(TOTAL_DECIMAL).alias("submitted_total"),
                       F.count(F.lit(1)).alias("submitted_lines")))
-    current = (order_item.groupBy(F.col("order_number").alias("_cn"))
+    current = (_lines_of(order_item, "order_number", wo).groupBy(F.col("order_number").alias("_cn"))
                .agg(F.sum("extended_price").cast(TOTAL_DECIMAL).alias("current_total"),
                     F.count(F.lit(1)).alias("current_lines")))
-    wo = _entered(web_order, since).filter(F.col("order_number").isNotNull()) \
-        .select("order_id", "order_number", "order_status", F.col("order_total").alias("web_total"))
     joined = (wo.join(submitted, wo["order_number"] == submitted["_sn"], "left")
               .join(current, wo["order_number"] == current["_cn"], "left"))
     sub_n = F.coalesce("submitted_lines", F.lit(0))

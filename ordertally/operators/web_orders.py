@@ -122,13 +122,17 @@ def reconcile_order_totals(web_order: DataFrame, order_extension: DataFrame, sol
 
     Orders need an extension row of the branch with type other than 'XX';
     the checkout side is aggregated per (create_date, sold_order_id) before
-    the left join, so orders without a checkout are kept.  The six-term total
+    the left join, so orders without a checkout are kept.  Only checkouts
+    named by those extension rows are aggregated.  The six-term total
     leaves out coupon and promotion; ``full_total`` uses all eight terms.
     """
     wo = web_order.filter(F.col("create_date") >= ts_lit(since)).alias("o")
     ext = order_extension.filter((F.col("order_type") != "XX") & (F.col("branch_number") == F.lit(branch))) \
         .select("cabinet_order_id", "sold_order_id", "branch_number", "order_type", "sample_order_id").alias("e")
-    checkout = (sold_order.groupBy("create_date", "sold_order_id")
+    wanted = wo.join(ext, F.col("o.order_id") == F.col("e.cabinet_order_id")) \
+        .select(F.col("e.sold_order_id").alias("_want")).filter(F.col("_want").isNotNull()).distinct()
+    relevant = sold_order.join(wanted, sold_order["sold_order_id"] == wanted["_want"], "left_semi")
+    checkout = (relevant.groupBy("create_date", "sold_order_id")
                 .agg(summed_total(TOTAL8_TERMS if full_total else TOTAL6_TERMS).alias("sold_order_total"))
                 .select(F.col("create_date").alias("sold_order_cr_date"),
                         F.col("sold_order_id").alias("checkout_sold_order_id"), "sold_order_total"))
