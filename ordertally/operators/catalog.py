@@ -59,82 +59,42 @@ def product_top_category(product: DataFrame, category: DataFrame, type_code: str
         .select("product_number", "category_id", "category_code")
 
 
-def category_ancestry(category: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def category_ancestry(category: DataFrame) -> DataFrame:
     """Root, depth and path of every category, marking broken or cyclic chains.
 
-    Walks all chains one parent step per round as a join of the open chains
-    with the category table; a chain closes when its next parent is 0 or NULL
-    (``ok``), has no row (``missing_parent``) or is already on its path
-    (``cycle``).  Rounds stop when no chain is open, after at most the
-    longest chain's length.  The open set is cut from its lineage every few
-    rounds with a reliable checkpoint.
+    Every chain starts at its category and walks one parent step per round:
+    one left join of all chains with the category table, matching only open
+    chains whose next parent is a real id not yet on the path, and one
+    projection that closes or extends each chain.  A chain closes when its
+    next parent is 0 or NULL (``ok``), already on its path (``cycle``) or has
+    no row (``missing_parent``).  Rounds stop when no chain is open, after at
+    most the longest chain's length.  Each round's chains are written as a
+    reliable checkpoint, so the plan stays one round deep and a lost executor
+    costs one round.
     """
     ensure_checkpoint_dir(category.sparkSession)
     nodes = category.select(F.col("category_id").alias("node"), F.col("parent_category_id").alias("up"))
-    state = category.select(
+    chains = category.select(
         "category_id", F.array(F.col("category_id")).alias("path"),
-        F.col("parent_category_id").alias("next"))
-    closed: list[DataFrame] = []
-    rounds = 0
+        F.col("parent_category_id").alias("next"), F.lit(None).cast("string").alias("status"))
     while True:
+        is_open = F.col("status").isNull()
         ends_ok = F.col("next").isNull() | (F.col("next") == 0)
         cycle = F.array_contains(F.col("path"), F.col("next"))
-        done_ok = state.filter(ends_ok).select("category_id", "path", F.lit("ok").alias("status"))
-        done_cycle = state.filter(~ends_ok & cycle).select("category_id", "path", F.lit("cycle").alias("status"))
-        moving = state.filter(~ends_ok & ~cycle)
-        stepped = moving.join(nodes, moving["next"] == nodes["node"], "left")
-        done_missing = stepped.filter(F.col("node").isNull()) \
-            .select("category_id", "path", F.lit("missing_parent").alias("status"))
-        closed += [done_ok, done_cycle, done_missing]
-        state = stepped.filter(F.col("node").isNotNull()).select(
-            "category_id", F.concat(F.col("path"), F.array(F.col("node"))).alias("path"),
-            F.col("up").alias("next"))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            state = state.checkpoint()
-            closed = [_union(closed).checkpoint()]
-        if state.isEmpty():
+        walking = is_open & ~ends_ok & ~cycle
+        joined = chains.join(nodes, walking & (chains["next"] == nodes["node"]), "left")
+        chains = joined.select(
+            "category_id",
+            F.when(walking & F.col("node").isNotNull(), F.concat(F.col("path"), F.array(F.col("node"))))
+            .otherwise(F.col("path")).alias("path"),
+            F.when(walking & F.col("node").isNotNull(), F.col("up")).otherwise(F.col("next")).alias("next"),
+            F.when(~is_open, F.col("status")).when(ends_ok, F.lit("ok")).when(cycle, F.lit("cycle"))
+            .when(F.col("node").isNull(), F.lit("missing_parent")).alias("status"),
+        ).checkpoint()
+        if chains.filter(F.col("status").isNull()).isEmpty():
             break
-    result = _union(closed)
-    return result.select(
+    return chains.select(
         "category_id",
         F.when(F.col("status") == "ok", F.element_at("path", -1)).alias("root_category_id"),
         (F.size("path") - 1).cast("int").alias("depth"),
         "path", "status")
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-# ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
-
-_CABINET_CODE_SQL = ("replace(trim(CASE WHEN strpos(product_code, '-') > 0 "
-                     "THEN substr(product_code, strpos(product_code, '-') + 1) ELSE product_code END, ' '), "
-                     "'\"', '&#34;')")
-
-PRODUCT_CABINET_CODES_SQL = f"SELECT product_number, product_code, {_CABINET_CODE_SQL} AS cabinet_code FROM product"
-
-CATALOG_EXTRACT_SQL = "SELECT product_number, product_code, product_type, model_number, description FROM product"
-
-QUICK_QUOTE_SKUS_SQL = f"""
-WITH links AS (SELECT DISTINCT product_number, product_code, unnest(category_ids) AS category_id
-               FROM product WHERE product_type = 'K')
-SELECT DISTINCT {_CABINET_CODE_SQL} AS cabinet_code, c.category_id, c.category_code,
-       c.parent_category_id, pc.category_code AS parent_category_code, 0 AS priority
-FROM links l JOIN category c ON c.category_id = l.category_id
-JOIN category pc ON pc.category_id = c.parent_category_id
-WHERE c.category_type_code IN ('QP', 'QC') AND pc.category_type_code IN ('QP', 'QC')
-  AND NOT l.product_code LIKE '%AR' AND NOT l.product_code LIKE '%AL'
-"""
-
-PRODUCT_TOP_CATEGORY_SQL = """
-WITH links AS (SELECT DISTINCT product_number, unnest(category_ids) AS category_id FROM product),
-     top AS (SELECT l.product_number, c.category_id, c.category_code FROM links l
-             JOIN category c ON c.category_id = l.category_id
-             WHERE c.category_type_code = 'S3' AND c.parent_category_id = 0)
-SELECT p.product_number, t.category_id, t.category_code FROM product p LEFT JOIN top t USING (product_number)
-"""
