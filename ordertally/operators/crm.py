@@ -97,21 +97,24 @@ def mtd_assigned_opportunities(current: DataFrame, as_of: dt.datetime | str,
     """Distinct assigned opportunities by assigned date plus designer-created ones by created date.
 
     ``current`` holds opportunities in their current state.  An opportunity
-    may count in both halves.
+    may count in both halves.  Both halves are distinct counts in one
+    aggregate; designer creators are marked by a left join to their names.
     """
     d = as_date(as_of)
-    q = current.filter(qualifies_assigned())
-    by_assigned = q.filter(month_to_date(F.col("assigned_date"), d)).select("opportunity_id")
-    created = q.filter(month_to_date(F.col("created_date"), d))
     if creators is None:
         creators = designer_creators(current)
     if isinstance(creators, DataFrame):
-        by_created = created.join(creators.select("creator_name").distinct(), "creator_name", "left_semi")
+        marks = creators.select(F.col("creator_name").alias("_creator")).distinct() \
+            .withColumn("_designer", F.lit(True))
+        opps = current.join(marks, current["creator_name"] == marks["_creator"], "left")
+        designer = F.coalesce(F.col("_designer"), F.lit(False))
     else:
-        by_created = created.filter(F.col("creator_name").isin(list(creators)))
-    a = by_assigned.agg(F.count_distinct("opportunity_id").alias("a"))
-    b = by_created.agg(F.count_distinct("opportunity_id").alias("b"))
-    return a.crossJoin(b).select((F.col("a") + F.col("b")).cast("bigint").alias("value"))
+        opps = current
+        designer = F.coalesce(F.col("creator_name").isin(list(creators)), F.lit(False))
+    qual = qualifies_assigned()
+    by_assigned = F.when(qual & month_to_date(F.col("assigned_date"), d), F.col("opportunity_id"))
+    by_created = F.when(qual & designer & month_to_date(F.col("created_date"), d), F.col("opportunity_id"))
+    return opps.agg((F.count_distinct(by_assigned) + F.count_distinct(by_created)).cast("bigint").alias("value"))
 
 
 def mtd_designed_opportunities(current: DataFrame, as_of: dt.datetime | str) -> DataFrame:

@@ -13,7 +13,7 @@ changes within a few buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -81,13 +81,15 @@ def bucket_of(key: Column, width: int) -> Column:
     return F.floor(key / F.lit(width)).cast("bigint")
 
 
-def merge_into_buckets(path: str, updates: DataFrame, key: str, order: list[Column], width: int) -> DataFrame:
-    """Upsert ``updates`` by ``key``: per key the row ranking first by ``order`` wins.
+def merge_into_buckets(path: str, updates: DataFrame, key: str, rank: Column, width: int) -> DataFrame:
+    """Upsert ``updates`` by ``key``: per key the row with the greatest ``rank`` wins.
 
-    ``order`` must pick the same winner however often a row is offered, so a
-    replayed batch leaves the table as it was.  Only the buckets holding the
-    batch's keys are read and rewritten.  Returns the rows of those buckets
-    after the merge.
+    ``rank`` (typically a struct) must pick the same winner however often a
+    row is offered, so a replayed batch leaves the table as it was.  The
+    winner is a ``max_by`` aggregate, which pre-aggregates in every task, so
+    a key offered very many times never gathers in one task.  Only the
+    buckets holding the batch's keys are read and rewritten.  Returns the
+    rows of those buckets after the merge.
     """
     spark = updates.sparkSession
     touched = sorted(r[0] for r in updates.select(bucket_of(F.col(key), width).alias("b")).distinct().collect())
@@ -98,8 +100,9 @@ def merge_into_buckets(path: str, updates: DataFrame, key: str, order: list[Colu
     schema = updates.schema
     current = read_bucketed(spark, path, schema, touched)
     rows = updates if current is None else current.unionByName(updates)
-    w = Window.partitionBy(key).orderBy(*order)
-    merged = (rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    columns = rows.columns
+    winners = rows.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in columns]), rank).alias("_w"))
+    merged = (winners.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
               .withColumn("bucket", bucket_of(F.col(key), width)).withColumn("version", F.lit(version)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "version").parquet(path))

@@ -34,9 +34,9 @@ def merge_web_orders(target_path: str, batch: DataFrame, batch_id: int,
     rows = batch.select(*WEB_ORDER_COLUMNS)
     updates = rows.withColumn("_batch", F.lit(batch_id).cast("bigint")) \
         .withColumn("_digest", row_digest(rows, WEB_ORDER_COLUMNS))
-    order = [F.col("update_date").desc_nulls_last(), F.col("_batch").desc(), F.col("_digest.h1").desc(),
-             F.col("_digest.h2").desc()]
-    return merge_into_buckets(target_path, updates, "order_id", order, bucket_width)
+    # Later update first (a NULL update_date ranks lowest), then the later batch, then the digest.
+    rank = F.struct(F.col("update_date").isNotNull(), F.col("update_date"), F.col("_batch"), F.col("_digest"))
+    return merge_into_buckets(target_path, updates, "order_id", rank, bucket_width)
 
 
 def read_current_orders(spark: SparkSession, target_path: str) -> DataFrame | None:

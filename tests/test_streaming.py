@@ -88,7 +88,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     from ordertally.sources.bucketed import latest_versions, merge_into_buckets, read_bucketed
     path = os.path.join(scratch, "t")
     schema = "k bigint, v string, ts bigint"
-    order = [F.col("ts").desc()]
+    order = F.col("ts")
     merge_into_buckets(path, spark.createDataFrame([(1, "a", 1), (15, "b", 1), (27, "c", 1)], schema),
                        "k", order, 10)
     assert latest_versions(spark, path) == {0: 0, 1: 0, 2: 0}
