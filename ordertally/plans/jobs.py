@@ -23,6 +23,10 @@ from ordertally.streaming.ledger_stream import read_ledger, start_ledger_stream
 from ordertally.streaming.upsert import read_current_orders, start_web_order_upsert
 
 
+# Files per micro-batch of the streaming jobs, so a backfill runs as bounded batches.
+STREAM_FILES_PER_BATCH = 1000
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
@@ -47,7 +51,7 @@ def booked_ledger_incremental_job(spark: SparkSession, data_dir: str) -> DataFra
     """Run the incremental ledger stream over the sales lines until caught up."""
     folder = run_folder(spark, "booked_ledger_stream")
     query = start_ledger_stream(spark, table_path(data_dir, "sales_details"), os.path.join(folder, "ledger"),
-                                os.path.join(folder, "checkpoint"))
+                                os.path.join(folder, "checkpoint"), STREAM_FILES_PER_BATCH)
     query.awaitTermination()
     return read_ledger(spark, os.path.join(folder, "ledger"))
 
@@ -119,7 +123,7 @@ def daily_web_order_total_stream_job(spark: SparkSession, data_dir: str) -> Data
     """Run the per-day checkout total stream until caught up and return the totals."""
     folder = run_folder(spark, "daily_total_stream")
     query = start_daily_total_stream(spark, table_path(data_dir, "sold_order"), os.path.join(folder, "totals"),
-                                     os.path.join(folder, "checkpoint"))
+                                     os.path.join(folder, "checkpoint"), STREAM_FILES_PER_BATCH)
     query.awaitTermination()
     return read_daily_totals(spark, os.path.join(folder, "totals"))
 
@@ -242,7 +246,7 @@ def web_order_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the web order rows into a current order table as a stream until caught up."""
     folder = run_folder(spark, "web_order_upsert")
     query = start_web_order_upsert(spark, table_path(data_dir, "web_order"), os.path.join(folder, "orders"),
-                                   os.path.join(folder, "checkpoint"))
+                                   os.path.join(folder, "checkpoint"), STREAM_FILES_PER_BATCH)
     query.awaitTermination()
     return read_current_orders(spark, os.path.join(folder, "orders"))
 
