@@ -125,6 +125,22 @@ def booked_sales_by_customer(sales_details: DataFrame) -> DataFrame:
                  F.max("hi").alias("last_order_date")))
 
 
+def sales_rep_bookings(sales_details: DataFrame) -> DataFrame:
+    """Net booked sales, ledger rows and distinct orders per sales rep and ledger month.
+
+    Reads the bookings ledger (reversals included, repeated rows once).  The
+    distinct orders are counted in two levels, first per (rep, month, order),
+    so a rep with a large share of the lines never forms one big group.
+    """
+    rows = ledger_rows(sales_details, ["sales_rep", "sales_rep_name", "order_date", "order_number", "sales"])
+    per_order = (rows.groupBy("sales_rep", "sales_rep_name", month_start(F.col("order_date")).alias("month"),
+                              "order_number")
+                 .agg(F.sum("sales").alias("s"), F.count(F.lit(1)).alias("n")))
+    return (per_order.groupBy("sales_rep", "sales_rep_name", "month")
+            .agg(F.sum("s").cast("decimal(38,4)").alias("net_sales"), F.sum("n").cast("bigint").alias("ledger_rows"),
+                 F.count("order_number").alias("orders")))
+
+
 def _distinct_lines(sales_details: DataFrame, keep: list[str | Column]) -> DataFrame:
     """One row per distinct full line, carrying only the ``keep`` columns.
 
@@ -377,3 +393,10 @@ SELECT branch,
        count(*) AS open_lines, sum(sales) AS open_sales, sum(quantity) AS open_quantity
 FROM a GROUP BY 1, 2
 """
+
+SALES_REP_BOOKINGS_SQL = f"""
+WITH l AS ({BOOKED_ORDERS_LEDGER_SQL})
+SELECT sales_rep, sales_rep_name, CAST(date_trunc('month', order_date) AS DATE) AS month,
+       sum(sales) AS net_sales, count(*) AS ledger_rows, count(DISTINCT order_number) AS orders
+FROM l GROUP BY 1, 2, 3
+"""

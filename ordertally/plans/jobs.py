@@ -64,6 +64,10 @@ def booked_sales_by_customer_job(spark: SparkSession, data_dir: str) -> DataFram
     return ledger.booked_sales_by_customer(_t(spark, data_dir, "sales_details"))
 
 
+def sales_rep_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.sales_rep_bookings(_t(spark, data_dir, "sales_details"))
+
+
 def item_cancellation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.item_cancellation_summary(_t(spark, data_dir, "sales_details"))
 

@@ -61,6 +61,7 @@ ORACLE_SQL: dict[str, str] = {
     "designer_accessory_counts": designers.DESIGNER_ACCESSORY_COUNTS_SQL,
     "accessory_period_report": designers.ACCESSORY_PERIOD_REPORT_SQL,
     "open_backlog_aging": ledger.OPEN_BACKLOG_AGING_SQL,
+    "sales_rep_bookings": ledger.SALES_REP_BOOKINGS_SQL,
     "designer_booked_sales": designers.DESIGNER_BOOKED_SALES_SQL,
     "cart_total_drift": cart.CART_TOTAL_DRIFT_SQL,
     "booked_ledger_incremental": ledger.BOOKED_ORDERS_LEDGER_SQL,
