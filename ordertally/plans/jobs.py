@@ -57,30 +57,37 @@ def booked_ledger_incremental_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def booked_sales_by_branch_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net booked sales, cost and quantity per branch and month of the bookings ledger."""
     return ledger.booked_sales_by_branch_month(_t(spark, data_dir, "sales_details"))
 
 
 def booked_sales_by_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net booked sales, orders and lines per customer of the bookings ledger."""
     return ledger.booked_sales_by_customer(_t(spark, data_dir, "sales_details"))
 
 
 def sales_rep_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net booked sales, ledger rows and orders per sales rep and ledger month."""
     return ledger.sales_rep_bookings(_t(spark, data_dir, "sales_details"))
 
 
 def item_cancellation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, lines and how many were cancelled later or on the order date."""
     return ledger.item_cancellation_summary(_t(spark, data_dir, "sales_details"))
 
 
 def open_sales_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open warehouse lines requested since the default date for the default branches."""
     return ledger.open_sales_lines(_t(spark, data_dir, "sales_details"), D.OPEN_LINES_SINCE, D.OPEN_LINE_BRANCHES)
 
 
 def open_order_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open line backlog per branch and requested month."""
     return ledger.open_order_backlog(_t(spark, data_dir, "sales_details"))
 
 
 def conflicting_sales_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines stored in more than one differing version."""
     return ledger.conflicting_sales_lines(_t(spark, data_dir, "sales_details"))
 
 
@@ -93,26 +100,32 @@ def sales_lines_validated_load_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def sales_lines_with_fiscal_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse lines tagged with fiscal attributes and flags around the report time."""
     return ledger.with_fiscal_period(_t(spark, data_dir, "sales_details"), "order_date", D.AS_OF)
 
 
 def approx_branch_month_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers and items per branch and order month."""
     return ledger.approx_branch_month_reach(_t(spark, data_dir, "sales_details"))
 
 
 def open_backlog_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open line backlog per branch and age of the request date at the report time."""
     return ledger.open_backlog_aging(_t(spark, data_dir, "sales_details"), D.AS_OF)
 
 
 def designer_booked_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net booked sales per designer and ledger month."""
     return designers.designer_booked_sales(_t(spark, data_dir, "sales_details"), _t(spark, data_dir, "account"))
 
 
 def designer_accessory_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accessory lines per designer and order month."""
     return designers.designer_accessory_counts(_t(spark, data_dir, "sales_details"), _t(spark, data_dir, "account"))
 
 
 def accessory_period_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accessory lines per designer in twelve period columns at the report time."""
     return designers.accessory_period_report(_t(spark, data_dir, "sales_details"), _t(spark, data_dir, "account"),
                                              D.AS_OF)
 
@@ -120,6 +133,7 @@ def accessory_period_report_job(spark: SparkSession, data_dir: str) -> DataFrame
 # ---- checkouts -----------------------------------------------------------------------------
 
 def daily_web_order_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkout total per day for the 24 hours before the report time, newest day first."""
     return checkouts.daily_web_order_total(_t(spark, data_dir, "sold_order"), D.AS_OF)
 
 
@@ -133,52 +147,64 @@ def daily_web_order_total_stream_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def checkout_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight- and six-term total of every checkout."""
     return checkouts.checkout_totals(_t(spark, data_dir, "sold_order"))
 
 
 def checkout_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 1000 checkout headers as stored."""
     return checkouts.checkout_extract(_t(spark, data_dir, "sold_order"))
 
 
 def sold_orders_with_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 1000 checkouts matched to their account."""
     return checkouts.sold_orders_with_customer(_t(spark, data_dir, "sold_order"), _t(spark, data_dir, "account"))
 
 
 def non_phone_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts not paid by phone in the default date-time range."""
     return checkouts.non_phone_orders(_t(spark, data_dir, "sold_order"), D.NON_PHONE_START, D.NON_PHONE_END)
 
 
 def sold_orders_with_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts since the default date with user name and the user's account."""
     return checkouts.sold_orders_with_user(_t(spark, data_dir, "sold_order"), _t(spark, data_dir, "web_user"),
                                            _t(spark, data_dir, "account"), D.USER_CHECKOUTS_SINCE)
 
 
 def sold_orders_since_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All checkout columns since the default date, newest id first."""
     return checkouts.sold_orders_since(_t(spark, data_dir, "sold_order"), D.CHECKOUTS_SINCE)
 
 
 def recent_pro_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Professional-account checkouts of the 24 hours before the report time."""
     return checkouts.recent_pro_orders(_t(spark, data_dir, "sold_order"), _t(spark, data_dir, "account"), D.AS_OF)
 
 
 def referral_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Professional-account checkouts since the default date, oldest first."""
     return checkouts.referral_orders(_t(spark, data_dir, "sold_order"), _t(spark, data_dir, "account"),
                                      D.REFERRALS_SINCE)
 
 
 def sold_orders_by_style_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts in the default door styles with their full total."""
     return checkouts.sold_orders_by_style(_t(spark, data_dir, "sold_order"), _styles_checkout())
 
 
 def approx_monthly_checkout_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct checkout customers per month."""
     return checkouts.approx_monthly_checkout_customers(_t(spark, data_dir, "sold_order"))
 
 
 def approx_checkout_total_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the full total per order type."""
     return checkouts.approx_checkout_total_quantiles(_t(spark, data_dir, "sold_order"))
 
 
 def checkout_account_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts whose account disagrees with the placing user's account."""
     return checkouts.checkout_account_mismatch(_t(spark, data_dir, "sold_order"), _t(spark, data_dir, "web_user"))
 
 
@@ -190,6 +216,7 @@ def _busiest_user(sold_order: DataFrame) -> int | None:
 
 
 def user_order_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order history page rows of the user with the most checkouts."""
     so = _t(spark, data_dir, "sold_order")
     return checkouts.user_order_history(so, _busiest_user(so), "history")
 
@@ -197,24 +224,29 @@ def user_order_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- web orders ----------------------------------------------------------------------------
 
 def active_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web order totals updated since the default date, without draft, deleted and held orders."""
     return web_orders.active_order_totals(_t(spark, data_dir, "web_order"), D.ACTIVE_SINCE)
 
 
 def open_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open web orders updated at or after the report time."""
     return web_orders.open_order_totals(_t(spark, data_dir, "web_order"), D.AS_OF)
 
 
 def label_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open web orders of the last 24 hours with branch, cabinet count and type."""
     return web_orders.label_candidates(_t(spark, data_dir, "web_order"), _t(spark, data_dir, "order_extension"),
                                        D.AS_OF)
 
 
 def orders_without_extension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web orders without an extension row."""
     return web_orders.orders_without_extension(_t(spark, data_dir, "web_order"),
                                                _t(spark, data_dir, "order_extension"))
 
 
 def entered_orders_by_style_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web orders whose extension carries a default door style."""
     return web_orders.entered_orders_by_style(_t(spark, data_dir, "web_order"),
                                               _t(spark, data_dir, "order_extension"), _styles_extension())
 
@@ -229,18 +261,21 @@ def _busiest_account(web_order: DataFrame, web_user: DataFrame) -> int | None:
 
 
 def orders_for_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders since the default date of the account with the most web orders."""
     wo, wu = _t(spark, data_dir, "web_order"), _t(spark, data_dir, "web_user")
     return web_orders.orders_for_account(wo, wu, _t(spark, data_dir, "order_extension"), D.ACCOUNT_ORDERS_SINCE,
                                          customer_number=_busiest_account(wo, wu))
 
 
 def style_order_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders traced through extension, checkout and account for the default styles."""
     return web_orders.style_order_trace(
         _t(spark, data_dir, "web_order"), _t(spark, data_dir, "order_extension"), _t(spark, data_dir, "sold_order"),
         _t(spark, data_dir, "account"), checkouts.style_range(D.STYLE_FIRST, D.STYLE_LAST))
 
 
 def reconcile_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals beside checkout six-term totals for the default branch and date."""
     return web_orders.reconcile_order_totals(
         _t(spark, data_dir, "web_order"), _t(spark, data_dir, "order_extension"), _t(spark, data_dir, "sold_order"),
         D.RECONCILE_SINCE, D.RECONCILE_BRANCH)
@@ -258,25 +293,30 @@ def web_order_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reconciliation ------------------------------------------------------------------------
 
 def submitted_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted back-office totals of orders entered since the default date."""
     return reconcile.submitted_order_totals(_t(spark, data_dir, "web_order"), _t(spark, data_dir, "order_details"),
                                             D.ENTERED_SINCE)
 
 
 def current_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current back-office totals of orders entered since the default date."""
     return reconcile.current_order_totals(_t(spark, data_dir, "web_order"), _t(spark, data_dir, "order_item"),
                                           D.ENTERED_SINCE)
 
 
 def dropped_line_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web, submitted and current totals side by side with gaps and differences flagged."""
     return reconcile.dropped_line_audit(_t(spark, data_dir, "web_order"), _t(spark, data_dir, "order_details"),
                                         _t(spark, data_dir, "order_item"), D.ENTERED_SINCE, D.TOLERANCE)
 
 
 def order_line_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-level changes between submitted and current back-office lines."""
     return reconcile.order_line_changes(_t(spark, data_dir, "order_details"), _t(spark, data_dir, "order_item"))
 
 
 def three_way_order_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web total, checkout total and net booked sales per web order."""
     return reconcile.three_way_order_reconciliation(
         _t(spark, data_dir, "web_order"), _t(spark, data_dir, "order_extension"), _t(spark, data_dir, "sold_order"),
         _t(spark, data_dir, "sales_details"), D.TOLERANCE)
@@ -285,49 +325,60 @@ def three_way_order_reconciliation_job(spark: SparkSession, data_dir: str) -> Da
 # ---- cart and catalog ----------------------------------------------------------------------
 
 def order_cart_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live cart lines of all entered orders with their product."""
     return cart.order_cart_lines(_t(spark, data_dir, "cart_item"), _t(spark, data_dir, "product"),
                                  _t(spark, data_dir, "web_order"))
 
 
 def classified_cart_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart lines labelled by line type, without components or service codes."""
     return cart.classified_cart_lines(_t(spark, data_dir, "cart_item"), _t(spark, data_dir, "product"),
                                       _t(spark, data_dir, "web_order"))
 
 
 def cart_total_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web order header totals against the value of their live cart lines."""
     return cart.cart_total_drift(_t(spark, data_dir, "web_order"), _t(spark, data_dir, "cart_item"), D.TOLERANCE)
 
 
 def cart_line_type_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart line counts per order by type, with removed lines apart."""
     return cart.cart_line_type_counts(_t(spark, data_dir, "cart_item"))
 
 
 def cart_item_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart lines whose order or product does not exist."""
     return cart.cart_item_orphans(_t(spark, data_dir, "cart_item"), _t(spark, data_dir, "web_order"),
                                   _t(spark, data_dir, "product"))
 
 
 def approx_top_cart_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 products with the largest cart quantity."""
     return cart.top_cart_products(_t(spark, data_dir, "cart_item"), D.TOP_PRODUCTS)
 
 
 def product_cabinet_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised cabinet code of every product."""
     return catalog.product_cabinet_codes(_t(spark, data_dir, "product"))
 
 
 def quick_quote_skus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quick-quote cabinet codes of kit products with quote category and parent."""
     return catalog.quick_quote_skus(_t(spark, data_dir, "product"), _t(spark, data_dir, "category"))
 
 
 def product_top_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level category of every product."""
     return catalog.product_top_category(_t(spark, data_dir, "product"), _t(spark, data_dir, "category"))
 
 
 def category_ancestry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root, depth and path of every category, marking broken or cyclic chains."""
     return catalog.category_ancestry(_t(spark, data_dir, "category"))
 
 
 def catalog_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog columns as stored."""
     return catalog.catalog_extract(_t(spark, data_dir, "product"))
 
 
@@ -343,18 +394,22 @@ def approved_order_feed_export_job(spark: SparkSession, data_dir: str) -> DataFr
 # ---- accounts and users --------------------------------------------------------------------
 
 def account_branch_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-office branch code of every account."""
     return accounts.account_branch_codes(_t(spark, data_dir, "account"))
 
 
 def user_contact_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full name and split phone of every web user."""
     return accounts.user_contact_fields(_t(spark, data_dir, "web_user"))
 
 
 def typed_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 100 accounts with a customer type."""
     return accounts.typed_customers(_t(spark, data_dir, "account"))
 
 
 def account_order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, web orders, checkouts and checkout totals per account."""
     return accounts.account_order_summary(_t(spark, data_dir, "account"), _t(spark, data_dir, "web_user"),
                                           _t(spark, data_dir, "web_order"), _t(spark, data_dir, "sold_order"))
 
@@ -379,14 +434,17 @@ def opportunity_status_history_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def mtd_assigned_opportunities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-date assigned opportunities at the report time."""
     return crm.mtd_assigned_opportunities(_current(spark, data_dir), D.AS_OF)
 
 
 def mtd_designed_opportunities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-date designed opportunities at the report time."""
     return crm.mtd_designed_opportunities(_current(spark, data_dir), D.AS_OF)
 
 
 def mtd_sold_opportunities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-date sold opportunities (checkout of 1000 or more) at the report time."""
     return crm.mtd_sold_opportunities(_current(spark, data_dir), D.AS_OF)
 
 
@@ -397,10 +455,12 @@ def mtd_leads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_opportunity_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Created, assigned, designed and sold opportunities per month."""
     return crm.monthly_opportunity_funnel(_current(spark, data_dir))
 
 
 def mtd_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This-year and last-year month-to-date funnel measures at the report time."""
     return crm.mtd_scorecard(_current(spark, data_dir), D.AS_OF)
 
 
