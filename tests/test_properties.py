@@ -46,3 +46,44 @@ def test_phone_rest(spark, phones):
     df = spark.createDataFrame([(p,) for p in phones], "p string")
     want = [None if p is None else p[3:23] for p in phones]
     assert [r[0] for r in df.select(phone_rest(F.col("p"))).collect()] == want
+
+
+ORDER_ROW = st.tuples(st.integers(min_value=1, max_value=6),
+                      st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+                      st.sampled_from(["AO", "OO", "D"]))
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(ORDER_ROW, min_size=1, max_size=6), min_size=1, max_size=3), st.data())
+def test_upsert_matches_brute_force(spark, batches, data):
+    import datetime as dt
+    import tempfile
+
+    from frames import make
+    from ordertally.streaming.upsert import merge_web_orders, read_current_orders
+
+    def row(order_id, day, status):
+        when = None if day is None else dt.datetime(2018, 1, 1) + dt.timedelta(days=day)
+        return dict(order_id=order_id, user_id=1, order_status=status, create_date=dt.datetime(2018, 1, 1),
+                    update_date=when)
+
+    target = tempfile.mkdtemp(prefix="upsert-") + "/orders"
+    applied = []
+    for batch_id, batch in enumerate(batches):
+        merge_web_orders(target, make(spark, "web_order", [row(*r) for r in batch]), batch_id, bucket_width=3)
+        applied.append((batch_id, batch))
+    replay = data.draw(st.integers(min_value=0, max_value=len(batches) - 1))
+    merge_web_orders(target, make(spark, "web_order", [row(*r) for r in batches[replay]]), replay, bucket_width=3)
+    got = {r["order_id"]: (r["update_date"], r["order_status"]) for r in read_current_orders(spark, target).collect()}
+    best: dict = {}
+    for batch_id, batch in applied:
+        for order_id, day, status in batch:
+            key = (day is not None, -1 if day is None else day, batch_id)
+            if order_id not in best or key > best[order_id][0]:
+                best[order_id] = (key, day, status, {status})
+            elif key == best[order_id][0]:
+                best[order_id][3].add(status)  # tied within one batch: either row may win
+    assert set(got) == set(best)
+    for order_id, (_, day, _, statuses) in best.items():
+        when = None if day is None else dt.datetime(2018, 1, 1) + dt.timedelta(days=day)
+        assert got[order_id][0] == when and got[order_id][1] in statuses
