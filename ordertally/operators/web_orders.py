@@ -93,11 +93,19 @@ def style_order_trace(web_order: DataFrame, order_extension: DataFrame, sold_ord
     """
     checkout_styles = [str(s) for s in styles]
     extension_styles = [f"STYLE{s}" for s in styles]
+    # Both arms of the filter need an extension row: narrow the extensions to
+    # those with a listed style or naming a listed-style checkout before the
+    # other tables are joined; the exact filter still runs afterwards.
+    listed = sold_order.filter(F.col("style_id").isin(checkout_styles)) \
+        .select(F.col("sold_order_id").alias("_listed"), F.lit(True).alias("_via_checkout"))
+    narrowed = (order_extension.join(listed, order_extension["sold_order_id"] == listed["_listed"], "left")
+                .filter(F.col("style_id").isin(extension_styles) | F.col("_via_checkout").isNotNull())
+                .drop("_listed", "_via_checkout"))
     o = web_order.alias("o")
-    e = order_extension.alias("e")
+    e = narrowed.alias("e")
     s = sold_order.select("sold_order_id", "customer_number", "create_date", "style_id").alias("s")
     a = account.select("customer_number", "account_manager", "account_manager_name").alias("a")
-    joined = (o.join(e, F.col("o.order_id") == F.col("e.cabinet_order_id"), "left")
+    joined = (o.join(e, F.col("o.order_id") == F.col("e.cabinet_order_id"))
               .join(s, F.col("e.sold_order_id") == F.col("s.sold_order_id"), "left")
               .join(a, F.col("s.customer_number") == F.col("a.customer_number"), "left"))
     keep = F.col("s.style_id").isin(checkout_styles) | (
