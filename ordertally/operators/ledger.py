@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.functions.calendar import business_day_of_month, month_start, week_start
@@ -268,24 +268,65 @@ def split_sales_lines(sales_details: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def with_fiscal_period(df: DataFrame, date_col: str, as_of: dt.date | dt.datetime | str) -> DataFrame:
-    """Tag rows with fiscal attributes of ``date_col`` and flags around ``as_of``."""
+# Largest calendar broadcast to the facts: one row per day for over five centuries.
+CALENDAR_BROADCAST_ROWS = 200_000
+
+
+def with_fiscal_period(df: DataFrame, date_col: str, as_of: dt.date | dt.datetime | str,
+                       calendar: DataFrame | None = None) -> DataFrame:
+    """Tag rows with fiscal attributes of ``date_col`` and flags around ``as_of``.
+
+    Without ``calendar`` the fiscal calendar is the civil one, computed in
+    closed form.  A ``calendar`` has one row per date with ``date``,
+    ``fiscal_year``, ``fiscal_month``, ``fiscal_week_start`` and
+    ``business_day_of_month``; it is broadcast when its row count is within
+    :data:`CALENDAR_BROADCAST_ROWS` (else joined normally), and the report
+    date's own row supplies the current week, month and year.
+    """
     d = as_date(as_of)
     day = F.col(date_col)
     ref = date_lit(d)
-    return df.select(
-        "*",
-        F.year(day).alias("fiscal_year"),
-        F.month(day).alias("fiscal_month"),
-        week_start(day).alias("fiscal_week_start"),
-        business_day_of_month(day).alias("business_day_of_month"),
-        (day >= F.date_sub(ref, 1)).alias("since_yesterday"),
-        (week_start(day) == week_start(ref)).alias("in_current_week"),
-        ((F.year(day) == d.year) & (F.month(day) == d.month)).alias("in_current_month"),
-        (F.year(day) == d.year).alias("in_current_year"),
+    since_yesterday = (day >= F.date_sub(ref, 1)).alias("since_yesterday")
+    if calendar is None:
+        return df.select(
+            "*",
+            F.year(day).alias("fiscal_year"),
+            F.month(day).alias("fiscal_month"),
+            week_start(day).alias("fiscal_week_start"),
+            business_day_of_month(day).alias("business_day_of_month"),
+            since_yesterday,
+            (week_start(day) == week_start(ref)).alias("in_current_week"),
+            ((F.year(day) == d.year) & (F.month(day) == d.month)).alias("in_current_month"),
+            (F.year(day) == d.year).alias("in_current_year"),
+        )
+    attrs = ["fiscal_year", "fiscal_month", "fiscal_week_start", "business_day_of_month"]
+    cal = calendar.select(F.col("date").alias("_cal_date"), *attrs)
+    today = cal.filter(F.col("_cal_date") == ref).first()
+    if today is None:
+        raise ValueError(f"the calendar has no row for {d.isoformat()}")
+    side = F.broadcast(cal) if cal.count() <= CALENDAR_BROADCAST_ROWS else cal
+    joined = df.join(side, F.to_date(day) == F.col("_cal_date"), "left")
+
+    def same(col: str) -> Column:
+        return F.when(day.isNotNull(), F.col(col) == F.lit(today[col]))
+
+    return joined.select(
+        *[F.col(c) for c in df.columns], *attrs, since_yesterday,
+        same("fiscal_week_start").alias("in_current_week"),
+        (same("fiscal_year") & same("fiscal_month")).alias("in_current_month"),
+        same("fiscal_year").alias("in_current_year"),
     )
 
 
+def civil_calendar(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
+    """The civil calendar as a table, one row per date from ``first`` to ``last``."""
+    days = spark.range((last - first).days + 1).select(
+        F.date_add(date_lit(first), F.col("id").cast("int")).alias("date"))
+    return days.select("date", F.year("date").alias("fiscal_year"), F.month("date").alias("fiscal_month"),
+                       week_start(F.col("date")).alias("fiscal_week_start"),
+                       business_day_of_month(F.col("date")).alias("business_day_of_month"))
+
+
 def approx_branch_month_reach(sales_details: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct customers and items per branch and order month.
 

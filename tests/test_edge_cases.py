@@ -288,3 +288,13 @@ def test_scorecard_equals_the_single_measures(spark, sf001):
     }
     got = {r["metric"]: (r["this_year"], r["last_year"]) for r in crm.mtd_scorecard(current, defaults.AS_OF).collect()}
     assert got == {k: (a.first()["value"], b.first()["value"]) for k, (a, b) in want.items()}
+
+
+def test_fiscal_tagging_with_a_calendar_table_matches_the_closed_form(spark, odd_dir):
+    from ordertally.sources.tables import read_table
+    lines = read_table(spark, odd_dir, "sales_details")
+    calendar = ledger.civil_calendar(spark, dt.date(2015, 1, 1), dt.date(2019, 12, 31))
+    closed_form = ledger.with_fiscal_period(lines, "order_date", "2018-03-15 12:00:00")
+    from_table = ledger.with_fiscal_period(lines, "order_date", "2018-03-15 12:00:00", calendar)
+    assert from_table.columns == closed_form.columns
+    assert from_table.exceptAll(closed_form).isEmpty() and closed_form.exceptAll(from_table).isEmpty()
