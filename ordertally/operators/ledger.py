@@ -228,7 +228,11 @@ def open_backlog_aging(sales_details: DataFrame, as_of: dt.date | dt.datetime |
 
 
 def conflicting_sales_lines(sales_details: DataFrame) -> DataFrame:
-    """Order lines stored in more than one differing version."""
+    """Order lines stored in more than one differing version.
+
+    The row digest is computed where the lines are read, so the one shuffle
+    carries the key, 16 bytes and a partial count per distinct line.
+    """
     versions = (sales_details
                 .groupBy("order_number", "line", row_digest(sales_details, SALES_COLUMNS).alias("_digest"))
                 .agg(F.count(F.lit(1)).alias("n")))
