@@ -227,6 +227,24 @@ def open_backlog_aging(sales_details: DataFrame, as_of: dt.date | dt.datetime |
                  F.sum("quantity").cast("decimal(38,4)").alias("open_quantity")))
 
 
+def ship_lead_times(sales_details: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days from order to shipment per branch and order month, over shipped lines.
+
+    Exact reloads count once.  ``shipped_lines`` and ``mean_days`` are exact;
+    ``p50_days`` and ``p90_days`` come from ``percentile_approx``, whose
+    bounded summaries merge across tasks (rank error at most 1/``accuracy``
+    of the group).
+    """
+    shipped = sales_details.filter(F.col("ship_date").isNotNull() & F.col("order_date").isNotNull())
+    lines = _distinct_lines(shipped, ["branch", month_start(F.col("order_date")).alias("month"),
+                                      F.datediff(F.col("ship_date"), F.col("order_date")).alias("days")])
+    q = F.percentile_approx("days", [0.5, 0.9], accuracy)
+    return (lines.groupBy("branch", "month")
+            .agg(F.count(F.lit(1)).alias("shipped_lines"), F.avg("days").alias("mean_days"), q.alias("_q"))
+            .select("branch", "month", "shipped_lines", "mean_days",
+                    F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days")))
+
+
 def conflicting_sales_lines(sales_details: DataFrame) -> DataFrame:
     """Order lines stored in more than one differing version.
 

@@ -71,6 +71,11 @@ def sales_rep_bookings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.sales_rep_bookings(_t(spark, data_dir, "sales_details"))
 
 
+def ship_lead_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-to-ship days per branch and order month (count, mean, approximate median and 90th percentile)."""
+    return ledger.ship_lead_times(_t(spark, data_dir, "sales_details"))
+
+
 def item_cancellation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, lines and how many were cancelled later or on the order date."""
     return ledger.item_cancellation_summary(_t(spark, data_dir, "sales_details"))

@@ -122,3 +122,22 @@ def test_category_ancestry_cycles_and_gaps(spark):
            for r in catalog.category_ancestry(cats).collect()}
     assert got == _brute_force_chains(rows)
     assert got[3] == (1, 2, (3, 2, 1), "ok") and got[7][3] == "cycle" and got[9][3] == "missing_parent"
+
+
+def test_ship_lead_times_against_exact_values(spark, folder):
+    got = jobs.ship_lead_times_job(spark, folder).collect()
+    groups: dict = {}
+    for branch, month, days in duck(folder).execute(
+            "SELECT branch, CAST(date_trunc('month', order_date) AS DATE), ship_date - order_date FROM "
+            "(SELECT DISTINCT * FROM sales_details) d WHERE ship_date IS NOT NULL AND order_date IS NOT NULL"
+    ).fetchall():
+        groups.setdefault((branch, month), []).append(days)
+    assert {(r["branch"], r["month"]) for r in got} == set(groups)
+    for r in got:
+        values = groups[(r["branch"], r["month"])]
+        n = len(values)
+        assert r["shipped_lines"] == n and abs(r["mean_days"] - sum(values) / n) < 1e-9
+        for q, col in ((0.5, "p50_days"), (0.9, "p90_days")):
+            below = sum(1 for x in values if x < r[col])
+            at_or_below = sum(1 for x in values if x <= r[col])
+            assert r[col] in values and below - 0.01 * n <= q * n <= at_or_below + 0.01 * n
