@@ -29,8 +29,9 @@ UNASSIGNED_OWNER = "To Be Assigned"
 def opportunity_current_state(opportunities: DataFrame) -> DataFrame:
     """Each opportunity's row with the greatest snapshot_ts.
 
-    A hash aggregate with ``max_by`` keeps one partial row per opportunity
-    per task, so no sort of the extracts is needed.
+    A ``max_by`` aggregate keeps one partial row per opportunity per task
+    before the shuffle, so repeated extracts of one opportunity never gather
+    in one task (the struct-valued buffer makes it a sort-based aggregate).
     """
     latest = (opportunities.groupBy("opportunity_id")
               .agg(F.max_by(F.struct(*[F.col(c) for c in OPPORTUNITY_COLUMNS]), F.col("snapshot_ts")).alias("r")))
