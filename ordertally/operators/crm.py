@@ -39,15 +39,36 @@ def opportunity_current_state(opportunities: DataFrame) -> DataFrame:
 
 
 def opportunity_status_history(opportunities: DataFrame) -> DataFrame:
-    """Validity intervals of each opportunity's status from its successive snapshots."""
-    snaps = opportunities.select("opportunity_id", "snapshot_ts", "status").distinct()
-    w = Window.partitionBy("opportunity_id").orderBy("snapshot_ts")
-    starts = (snaps.withColumn("_prev", F.lag("status").over(w))
-              .withColumn("_first", F.row_number().over(w) == 1)
-              .filter(F.col("_first") | ~F.col("_prev").eqNullSafe(F.col("status"))))
-    return starts.select(
-        "opportunity_id", "status", F.col("snapshot_ts").alias("valid_from"),
-        F.lead("snapshot_ts").over(w).alias("valid_to"))
+    """Validity intervals of each opportunity's status from its successive snapshots.
+
+    Identical re-extracts collapse first.  The snapshots are then grouped by
+    (opportunity, month of snapshot) so no window holds more than one
+    opportunity-month of snapshots: a snapshot's previous status comes from
+    its bucket, or for a bucket's first snapshot from the last status of the
+    opportunity's previous bucket (one row per opportunity and month).  A
+    run's end is the next run start in its bucket, or the first run start of
+    the next bucket that has one.
+    """
+    points = (opportunities.select("opportunity_id", "snapshot_ts", "status").distinct()
+              .withColumn("_bucket", F.date_trunc("month", F.col("snapshot_ts"))))
+    keys = ["opportunity_id", "_bucket"]
+    in_bucket = Window.partitionBy(*keys).orderBy("snapshot_ts")
+    by_bucket = Window.partitionBy("opportunity_id").orderBy("_bucket")
+    local = (points.withColumn("_prev", F.lag("status").over(in_bucket))
+             .withColumn("_first", F.row_number().over(in_bucket) == 1))
+    buckets = (points.groupBy(*keys).agg(F.max_by("status", "snapshot_ts").alias("_last"))
+               .select(*keys, F.lag("_last").over(by_bucket).alias("_prev_bucket"),
+                       (F.row_number().over(by_bucket) == 1).alias("_first_bucket")))
+    marked = local.join(buckets, keys)
+    previous = F.when(F.col("_first"), F.col("_prev_bucket")).otherwise(F.col("_prev"))
+    opens_run = (F.col("_first") & F.col("_first_bucket")) | ~previous.eqNullSafe(F.col("status"))
+    starts = marked.filter(opens_run).select(*keys, "snapshot_ts", "status")
+    next_start = (starts.groupBy(*keys).agg(F.min("snapshot_ts").alias("_first_start"))
+                  .select(*keys, F.lead("_first_start").over(by_bucket).alias("_next_bucket_start")))
+    return (starts.withColumn("_next", F.lead("snapshot_ts").over(in_bucket))
+            .join(next_start, keys)
+            .select("opportunity_id", "status", F.col("snapshot_ts").alias("valid_from"),
+                    F.coalesce(F.col("_next"), F.col("_next_bucket_start")).alias("valid_to")))
 
 
 def merge_status_history(target: str, opportunities: DataFrame) -> DataFrame:
