@@ -21,8 +21,7 @@ def test_no_python_and_no_large_cartesian(spark, sf0001, name):
     plan = plan_of(getattr(jobs, f"{name}_job")(spark, sf0001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
-    if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
-        assert name.startswith("mtd_"), "only one-row measure frames may be crossed"
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_time_filter_reaches_the_scan(spark, sf001):
