@@ -137,9 +137,10 @@ def export_approved_orders(feed: DataFrame, path: str, fmt: str = "parquet",
     """Write the feed for the downstream consumer and return what was written.
 
     ``single_file`` writes one file in sort order; use it only for a capped
-    feed, since it funnels the rows through one task.
+    feed, since it funnels the rows through one task.  The export fails if
+    ``path`` already holds data.
     """
-    out = (feed.coalesce(1) if single_file else feed).write.mode("overwrite")
+    out = (feed.coalesce(1) if single_file else feed).write.mode("errorifexists")
     if fmt == "csv":
         # Keep the padded warehouse codes, other blanks and microseconds exactly as they are.
         options = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",

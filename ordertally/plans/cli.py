@@ -4,7 +4,8 @@
 
 ``<report>`` is a job name from :mod:`ordertally.plans.jobs` without its
 ``_job`` suffix (``--list`` prints them).  With ``--out`` the result is
-written there; otherwise its first rows are shown.
+written there (the path must not exist yet); otherwise its first rows are
+shown.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     df = getattr(jobs, f"{args.report}_job")(spark, args.data_dir)
     if args.out:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         (writer.option("header", "true").csv(args.out) if args.format == "csv" else writer.parquet(args.out))
     else:
         df.show(args.show, truncate=False)

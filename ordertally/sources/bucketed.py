@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertally.sources.versioned import claim_number
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -96,7 +98,7 @@ def merge_into_buckets(path: str, updates: DataFrame, key: str, rank: Column, wi
     if not touched:
         return updates
     history = committed(spark, path)
-    version = (max(history) + 1) if history else 0
+    version = claim_number(spark, f"{path}/_claims", (max(history) + 1) if history else 0)
     schema = updates.schema
     current = read_bucketed(spark, path, schema, touched)
     rows = updates if current is None else current.unionByName(updates)
@@ -104,7 +106,6 @@ def merge_into_buckets(path: str, updates: DataFrame, key: str, rank: Column, wi
     winners = rows.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in columns]), rank).alias("_w"))
     merged = (winners.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
               .withColumn("bucket", bucket_of(F.col(key), width)).withColumn("version", F.lit(version)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "version").parquet(path))
+    merged.write.mode("append").partitionBy("bucket", "version").parquet(path)
     _record_commit(spark, path, version, touched)
     return read_bucketed(spark, path, schema, touched)

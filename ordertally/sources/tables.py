@@ -32,9 +32,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    By default the write fails if ``path`` already holds data, so nothing of
+    the caller's is replaced; ``mode="append"`` adds to an existing table.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -42,7 +46,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     return df.sparkSession.read.parquet(path)
 
 
-def write_monthly_table(df: DataFrame, path: str, date_col: str, mode: str = "overwrite") -> DataFrame:
+def write_monthly_table(df: DataFrame, path: str, date_col: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` partitioned by the month of ``date_col`` and return it read back.
 
     Readers filtering on the date prune whole month folders.  The month is a
@@ -69,7 +73,7 @@ def write_load(tagged: DataFrame, path: str, rule_col: str, date_col: str) -> tu
     month = F.when(F.col(rule_col).isNull(), F.date_format(F.col(date_col), "yyyy-MM"))
     keyed = tagged.withColumn("load_status", status).withColumn("order_month", month) \
         .hint("rebalance", "load_status", "order_month")
-    keyed.write.mode("overwrite").partitionBy("load_status", "order_month").parquet(path)
+    keyed.write.mode("errorifexists").partitionBy("load_status", "order_month").parquet(path)
     spark = tagged.sparkSession
     accepted = spark.read.schema(tagged.schema).parquet(f"{path}/load_status=accepted").select(*columns)
     rejected = spark.read.schema(tagged.schema).parquet(f"{path}/load_status=rejected") \

@@ -21,8 +21,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def complete_folders(spark: SparkSession, path: str, key: str = "version") -> list[int]:
-    """Numbers ``n`` of the finished ``<path>/<key>=<n>`` folders (with ``_SUCCESS``), ascending."""
+def complete_folders(spark: SparkSession, path: str, key: str = "version", require_success: bool = True) -> list[int]:
+    """Numbers ``n`` of the ``<path>/<key>=<n>`` folders, ascending; by default only finished ones (``_SUCCESS``)."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -30,7 +30,8 @@ def complete_folders(spark: SparkSession, path: str, key: str = "version") -> li
     out = []
     for status in fs.listStatus(jpath):
         m = pattern.match(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        finished = not require_success or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if m and status.isDirectory() and finished:
             out.append(int(m.group(1)))
     return sorted(out)
 
@@ -49,13 +50,37 @@ def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None
     return reader.parquet(f"{path}/version={versions[-1]}")
 
 
+def claim_number(spark: SparkSession, folder: str, start: int = 0) -> int:
+    """The first number ``n >= start`` whose marker file ``<folder>/<n>`` this call creates.
+
+    Creating a file that must not exist yet is atomic on the file system, so
+    two writers, or a writer and the leftovers of a crashed one, never get
+    the same number.
+    """
+    fs, _, jvm = _fs(spark, folder)
+    n = start
+    while True:
+        marker = jvm.org.apache.hadoop.fs.Path(folder, str(n))
+        try:
+            fs.create(marker, False).close()
+            return n
+        except Exception:
+            if not fs.exists(marker):
+                raise
+            n += 1
+
+
 def write_next(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next snapshot and return it read back."""
+    """Write ``df`` as the next snapshot (a fresh ``version=<n>`` folder) and return it read back.
+
+    Nothing is overwritten: a folder left by a crashed write keeps its
+    number and, lacking ``_SUCCESS``, is never read.
+    """
     spark = df.sparkSession
     versions = complete_versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 0
-    target = f"{path}/version={nxt}"
-    df.write.mode("overwrite").parquet(target)
+    n = claim_number(spark, f"{path}/_claims", (versions[-1] + 1) if versions else 0)
+    target = f"{path}/version={n}"
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

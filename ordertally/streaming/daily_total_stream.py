@@ -6,7 +6,7 @@ arrives weeks late still lands in its own day, and the state stays small
 because it has one row per calendar day, not per checkout.  Every micro-batch
 writes the whole per-day table as the next complete snapshot; the state and
 the stream offsets are checkpointed, so a restart resumes without losing or
-double counting rows.
+double counting rows; a replayed batch writes one more identical snapshot.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertally.functions.money import combine_summed_terms, summed_term_columns
 from ordertally.sources.tables import read_stream
-from ordertally.sources.versioned import read_latest
+from ordertally.sources.versioned import read_latest, write_next
 
 
 def daily_term_sums(sold_order: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def daily_totals(term_sums: DataFrame) -> DataFrame:
 
 def _write_snapshot(target_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target_path}/version={epoch_id}")
+        write_next(batch, target_path)
     return write
 
 

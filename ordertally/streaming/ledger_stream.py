@@ -12,6 +12,8 @@ and rewrites the same folder, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -25,7 +27,8 @@ from ordertally.sources.versioned import complete_folders
 
 def _write_epoch(ledger_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{ledger_path}/epoch={epoch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{ledger_path}/epoch={epoch_id}/attempt={attempt}")
     return write
 
 
@@ -43,18 +46,36 @@ def start_ledger_stream(spark: SparkSession, source_path: str, ledger_path: str,
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The ledger table kept by :func:`start_ledger_stream`: every finished micro-batch folder.
+    """The ledger table kept by :func:`start_ledger_stream`: one finished attempt per micro-batch.
 
-    A folder a crashed batch left half-written has no ``_SUCCESS`` marker and
-    is skipped until the replayed batch rewrites it.
+    An attempt a crashed batch left half-written has no ``_SUCCESS`` marker
+    and is never read; when a replayed batch also finished, the batch's
+    attempts hold the same rows and only one of them is read.
     """
-    epochs = complete_folders(spark, ledger_path, "epoch")
-    if not epochs:
+    paths = complete_attempts(spark, ledger_path)
+    if not paths:
         return spark.createDataFrame([], ledger_schema())
-    paths = [f"{ledger_path}/epoch={e}" for e in epochs]
     return spark.read.schema(ledger_schema()).parquet(*paths).select(*LEDGER_COLUMNS)
 
 
+def complete_attempts(spark: SparkSession, ledger_path: str) -> list[str]:
+    """For every micro-batch folder, the path of its first finished attempt."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(ledger_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    paths = []
+    for epoch in complete_folders(spark, ledger_path, "epoch", require_success=False):
+        folder = f"{ledger_path}/epoch={epoch}"
+        done = sorted(str(s.getPath().getName()) for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))
+                      if s.isDirectory() and s.getPath().getName().startswith("attempt=")
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+        if done:
+            paths.append(f"{folder}/{done[0]}")
+    return paths
+
+
 def ledger_schema() -> StructType:
     """The ledger's columns with their sales-line types."""
     lines = {f.name: f for f in schema_of("sales_details").fields}

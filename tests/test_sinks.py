@@ -49,3 +49,13 @@ def test_feed_export_round_trip(spark, sf001, scratch):
     assert _same(as_parquet, rows)
     assert _same(as_csv, rows)
     assert [r["cart_item_id"] for r in as_parquet.collect()] == [r["cart_item_id"] for r in rows.collect()]
+
+
+def test_writers_never_replace_existing_data(spark, scratch):
+    import pytest
+    from ordertally.sources.tables import write_table
+    path = os.path.join(scratch, "kept")
+    write_table(spark.createDataFrame([(1,)], "x int"), path)
+    with pytest.raises(Exception):
+        write_table(spark.createDataFrame([(2,)], "x int"), path)
+    assert [r[0] for r in spark.read.parquet(path).collect()] == [1]

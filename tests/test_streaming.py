@@ -94,7 +94,9 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     assert latest_versions(spark, path) == {0: 0, 1: 0, 2: 0}
     merge_into_buckets(path, spark.createDataFrame([(16, "b2", 2), (15, "old", 0)], schema), "k", order, 10)
     assert latest_versions(spark, path) == {0: 0, 1: 1, 2: 0}
-    # a version written without its commit record is not read
+    # a crashed merge: its version number claimed and data written, but no commit record
+    from ordertally.sources.versioned import claim_number
+    assert claim_number(spark, os.path.join(path, "_claims"), 2) == 2
     spark.createDataFrame([(2, "x", 9)], schema).withColumn("bucket", F.lit(0).cast("bigint")) \
         .withColumn("version", F.lit(2)).write.partitionBy("bucket", "version").mode("append").parquet(path)
     rows = sorted(tuple(r) for r in read_bucketed(spark, path).collect())
