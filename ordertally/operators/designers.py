@@ -41,6 +41,13 @@ def accessory_lines(sales_details: DataFrame, items: list[str] | None = None,
     return lines.filter(F.col("item_key").startswith(prefix)).join(codes, "item_key", "left_semi")
 
 
+def top_accessories(sales_details: DataFrame, count: int = 30, prefix: str = ACCESSORY_PREFIX) -> list[str]:
+    """The ``count`` accessory codes on the most warehouse lines, ties in code order."""
+    codes = sales_details.select(item_key(F.col("item")).alias("item_key")).filter(F.col("item_key").startswith(prefix))
+    rows = codes.groupBy("item_key").count().orderBy(F.desc("count"), "item_key").limit(count).collect()
+    return [row["item_key"] for row in rows]
+
+
 def designer_accessory_counts(sales_details: DataFrame, account: DataFrame,
                               items: list[str] | None = None) -> DataFrame:
     """Per designer location and name, accessory lines per order month.
@@ -177,7 +184,8 @@ def _accessory_period_report_sql() -> str:
     measures = [f"count(l.customer) FILTER (WHERE {cond}) AS {name}" for name, cond in periods]
     measures += [f"count(l.customer) FILTER (WHERE {dict(periods)[name]}) AS {name}_repeat" for name in repeats]
     return f"""
-WITH codes AS (SELECT DISTINCT item FROM sales_details WHERE item LIKE 'AC%'),
+WITH codes AS (SELECT rtrim(item) AS item FROM sales_details WHERE item LIKE 'AC%'
+               GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 30),
      l AS (SELECT customer, order_date FROM sales_details WHERE rtrim(item) IN (SELECT item FROM codes)),
      d AS (SELECT customer_number, designer_location, designer_name FROM account WHERE designer_location IS NOT NULL)
 SELECT d.designer_location, d.designer_name, {', '.join(measures)}

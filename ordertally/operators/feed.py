@@ -35,10 +35,11 @@ def approved_order_feed(web_order: DataFrame, cart_item: DataFrame, product: Dat
     ``configuration_instructions``), ``customer_address`` (``customer_number``,
     ``customer_ship_to_number``; the account must have one, and the ship-to
     falls back from the order's to the account's own to its lowest),
-    ``order_address`` (``order_id``, ``address_is_ship_to``; the order must
-    have a ship-to address), ``branch`` (``branch_number``, ``warehouse``) and
+    ``order_address`` (``order_id``, ``address_is_ship_to`` and optionally
+    ``shipping_option_id``; the order must have a ship-to address), ``branch`` (``branch_number``, ``warehouse``) and
     ``shipping_option`` (``option_id``, ``service_code``, ``carrier_id``,
-    ``carrier_name``, matched to the order's ``shipping_service_id``).  Rows
+    ``carrier_name``, matched to the option of the ship-to address; an unknown
+    option leaves them NULL).  Rows
     sort by order id and system number, with the cart line id breaking ties
     so the cap is repeatable.
     """
@@ -68,19 +69,22 @@ def approved_order_feed(web_order: DataFrame, cart_item: DataFrame, product: Dat
                  .join(own, F.col("u.customer_number") == F.col("_oc"), "left"))
         ship_to = F.coalesce(ship_to, F.col("_own"), F.col("_lowest"))
     if order_address is not None:
+        option = F.min("shipping_option_id") if "shipping_option_id" in order_address.columns else F.lit(None).cast("bigint")
         ship_addresses = order_address.filter(F.col("address_is_ship_to") == 1) \
-            .select(F.col("order_id").alias("_ao")).distinct()
-        lines = lines.join(ship_addresses, F.col("o.order_id") == F.col("_ao"), "left_semi")
+            .groupBy(F.col("order_id").alias("_ao")).agg(option.alias("_option"))
+        lines = lines.join(ship_addresses, F.col("o.order_id") == F.col("_ao"))
     warehouse = F.lit(None).cast("string")
     if branch is not None:
         b = branch.select(F.col("branch_number").alias("_bn"), F.col("warehouse").alias("_wh"))
         lines = lines.join(b, F.col("cust.branch_number") == F.col("_bn"))
         warehouse = F.concat(F.lit(WAREHOUSE_PAD), F.col("_wh"))
     service = [F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("string")]
-    if shipping_option is not None and "shipping_service_id" in web_order.columns:
+    if shipping_option is not None:
+        if order_address is None or "shipping_option_id" not in order_address.columns:
+            raise ValueError("shipping options need order addresses with a shipping_option_id")
         so = shipping_option.select(F.col("option_id").alias("_so"), F.col("service_code").alias("_sc"),
                                     F.col("carrier_id").alias("_ci"), F.col("carrier_name").alias("_cn"))
-        lines = lines.join(so, F.col("o.shipping_service_id") == F.col("_so"))
+        lines = lines.join(so, F.col("_option") == F.col("_so"), "left")
         service = [F.col("_sc"), F.col("_ci"), F.col("_cn")]
     lines = lines.join(top, F.col("ci.product_number") == F.col("_tp"), "left")
     is_bs = F.col("p.product_code").like("BS____")

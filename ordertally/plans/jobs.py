@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.operators import accounts, cart, catalog, checkouts, crm, designers, feed, ledger, reconcile, \
-    web_orders
+    samples, web_orders
 from ordertally.plans import defaults as D
 from ordertally.session import run_folder
 from ordertally.sources.tables import read_table, table_path, write_load, write_monthly_table, write_table
@@ -130,9 +130,10 @@ def designer_accessory_counts_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def accessory_period_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accessory lines per designer in twelve period columns at the report time."""
-    return designers.accessory_period_report(_t(spark, data_dir, "sales_details"), _t(spark, data_dir, "account"),
-                                             D.AS_OF)
+    """Lines of the thirty busiest accessories per designer in twelve period columns at the report time."""
+    lines = _t(spark, data_dir, "sales_details")
+    return designers.accessory_period_report(lines, _t(spark, data_dir, "account"), D.AS_OF,
+                                             items=designers.top_accessories(lines))
 
 
 # ---- checkouts -----------------------------------------------------------------------------
@@ -226,6 +227,19 @@ def user_order_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkouts.user_order_history(so, _busiest_user(so), "history")
 
 
+def user_quote_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote history page rows of the user with the most quotes."""
+    quotes = _t(spark, data_dir, "quote")
+    return checkouts.user_quote_history(quotes, _busiest_user(quotes), "history")
+
+
+def sample_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Door sample lines with the columns of their own order, for the default date range."""
+    orders = _t(spark, data_dir, "sample_order")
+    lines = orders.select("order_id", F.explode("lines").alias("line")).select("order_id", "line.*")
+    return samples.sample_order_lines(lines, orders.drop("lines"), D.SAMPLES_SINCE, D.AS_OF)
+
+
 # ---- web orders ----------------------------------------------------------------------------
 
 def active_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +283,7 @@ def orders_for_account_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders since the default date of the account with the most web orders."""
     wo, wu = _t(spark, data_dir, "web_order"), _t(spark, data_dir, "web_user")
     return web_orders.orders_for_account(wo, wu, _t(spark, data_dir, "order_extension"), D.ACCOUNT_ORDERS_SINCE,
-                                         customer_number=_busiest_account(wo, wu))
+                                         customer_number=_busiest_account(wo, wu) or 0)
 
 
 def style_order_trace_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,9 +403,13 @@ def catalog_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approved_order_feed_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the approved-order feed and write it for the downstream consumer."""
+    lookups = _t(spark, data_dir, "feed_lookup")
+    of = lambda source: lookups.filter(F.col("source") == source)
     rows = feed.approved_order_feed(
         _t(spark, data_dir, "web_order"), _t(spark, data_dir, "cart_item"), _t(spark, data_dir, "product"),
-        _t(spark, data_dir, "web_user"), _t(spark, data_dir, "account"), _t(spark, data_dir, "category"))
+        _t(spark, data_dir, "web_user"), _t(spark, data_dir, "account"), _t(spark, data_dir, "category"),
+        site=of("site"), item_sequence=of("item_sequence"), instructions=of("cart_item_detail"),
+        customer_address=of("customer_address"), order_address=of("order_address"), shipping_option=of("shipping_option"))
     return feed.export_approved_orders(rows, os.path.join(run_folder(spark, "approved_feed"), "feed"),
                                        single_file=True)
 
@@ -454,9 +472,18 @@ def mtd_sold_opportunities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mtd_leads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leads counted from the contacts on the opportunity extracts, by opportunity created date."""
-    current = _current(spark, data_dir)
-    return crm.mtd_leads(current.select("contact_id", "created_date").filter("contact_id IS NOT NULL"), D.AS_OF)
+    """Distinct contacts created month to date."""
+    return crm.mtd_leads(_activity(spark, data_dir, "contacts"), D.AS_OF)
+
+
+def mtd_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web sessions month to date."""
+    return crm.mtd_sessions(_activity(spark, data_dir, "sessions"), D.AS_OF)
+
+
+def _activity(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """The web session counts or the contact extracts of the funnel activity table."""
+    return _t(spark, data_dir, "funnel_activity").filter(F.col("source") == source)
 
 
 def monthly_opportunity_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +493,8 @@ def monthly_opportunity_funnel_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def mtd_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """This-year and last-year month-to-date funnel measures at the report time."""
-    return crm.mtd_scorecard(_current(spark, data_dir), D.AS_OF)
+    return crm.mtd_scorecard(_current(spark, data_dir), D.AS_OF, contacts=_activity(spark, data_dir, "contacts"),
+                             sessions=_activity(spark, data_dir, "sessions"))
 
 
 def append_visibility_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def write_load(tagged: DataFrame, path: str, rule_col: str, date_col: str) -> tu
 
     Rows with ``rule_col`` NULL go to ``<path>/load_status=accepted`` split by
     the month of ``date_col``; the others, with their failed rule, to
-    ``<path>/load_status=rejected``.  One scan and one write serve both.
+    ``<path>/load_status=rejected``.  One scan and one write serve both, and
+    either may be empty.
     """
     columns = [c for c in tagged.columns if c != rule_col]
     status = F.when(F.col(rule_col).isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
@@ -74,11 +75,9 @@ def write_load(tagged: DataFrame, path: str, rule_col: str, date_col: str) -> tu
     keyed = tagged.withColumn("load_status", status).withColumn("order_month", month) \
         .hint("rebalance", "load_status", "order_month")
     keyed.write.mode("errorifexists").partitionBy("load_status", "order_month").parquet(path)
-    spark = tagged.sparkSession
-    accepted = spark.read.schema(tagged.schema).parquet(f"{path}/load_status=accepted").select(*columns)
-    rejected = spark.read.schema(tagged.schema).parquet(f"{path}/load_status=rejected") \
-        .select(*columns, rule_col)
-    return accepted, rejected
+    written = tagged.sparkSession.read.schema(keyed.schema).parquet(path)
+    accepted = written.filter(F.col("load_status") == "accepted").select(*columns)
+    return accepted, written.filter(F.col("load_status") == "rejected").select(*columns, rule_col)
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertally.functions.rows import row_digest
-from ordertally.sources.schemas import columns_of
+from ordertally.sources.schemas import columns_of, schema_of
 from ordertally.sources.tables import read_stream
 from ordertally.sources.bucketed import merge_into_buckets, read_bucketed
 
@@ -39,9 +39,12 @@ def merge_web_orders(target_path: str, batch: DataFrame, batch_id: int,
     return merge_into_buckets(target_path, updates, "order_id", rank, bucket_width)
 
 
-def read_current_orders(spark: SparkSession, target_path: str) -> DataFrame | None:
+def read_current_orders(spark: SparkSession, target_path: str) -> DataFrame:
+    """The current row of every order; no rows before the first merge."""
     current = read_bucketed(spark, target_path)
-    return None if current is None else current.select(*WEB_ORDER_COLUMNS)
+    if current is None:
+        return spark.createDataFrame([], schema_of("web_order"))
+    return current.select(*WEB_ORDER_COLUMNS)
 
 
 def start_web_order_upsert(spark: SparkSession, source_path: str, target_path: str, checkpoint_path: str,
