@@ -22,7 +22,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles agree by at least 80 percent: that with the smallest doc_id."""
-    groups = jaccard_join.similar_groups(docs, words=5, percent=80)
+    groups = jaccard_join.similar_groups(docs, words=5, percent=80, part=3)
     return docs.join(saved(groups.where("doc_id != component_id").select("doc_id"), "near-copies"), "doc_id", "left_anti").select(docs.columns)
 
 

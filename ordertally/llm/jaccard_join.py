@@ -7,7 +7,9 @@ where a segment may miss one shingle, equal after one deletion).  Documents
 that share a segment's content are candidates, and every candidate pair is then
 compared exactly.  Nothing is missed and nothing is guessed.
 
-Equal sets are one node from the start, so copies cost nothing further.
+Equal sets are one node from the start, so copies cost nothing further.  Where
+sets may differ much, a first look at a part of the universe can leave out those
+with too many shingles of their own; they cannot be linked with anything.
 """
 
 from __future__ import annotations
@@ -138,6 +140,31 @@ def _measure(words: int):
     return run
 
 
+def _looked_up(words: int, part: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 512):
+                found, nodes = [], []
+                for _, shingles in shingle_sets(batch.column(0).slice(first, 512), words):
+                    found.append(shingles[shingles % np.uint64(part) == 0].view(np.int64))
+                    nodes.append(np.full(len(found[-1]), _node(shingles) or 0))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(nodes))], ["shingle", "node"])
+    return run
+
+
+def may_link(texts: DataFrame, nodes: DataFrame, words: int, percent: int, part: int) -> DataFrame:
+    """The rows of ``nodes`` without those whose own shingles already rule out a link.
+
+    Of linked sets, each shares at least ``percent`` of its shingles with the
+    other.  One in ``part`` shingles of the universe is looked up.  A set that
+    alone has more of them than it may differ in is linked with nothing.
+    """
+    owners = texts.mapInArrow(_looked_up(words, part), "shingle long, node long") \
+        .groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    own = owners.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    return nodes.join(own, "node", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n")).drop("own")
+
+
 def _entries(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,11 +197,14 @@ def _sets(words: int):
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                sets = [s.view(np.int64) for _, s in shingle_sets(part.column("text"), words)]
+                sets = [s for _, s in shingle_sets(part.column("text"), words)]
+                # a repeated key also meets its other texts' nodes
+                own = [_node(s) == node for s, node in zip(sets, part.column("node").to_pylist())]
+                part, sets = part.filter(pa.array(own)), [s.view(np.int64) for s, mine in zip(sets, own) if mine]
                 offsets = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("node"), part.column("cluster"), part.column("blocks"),
-                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets), pa.int64()))],
+                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*sets, np.empty(0, np.int64)]), pa.int64()))],
                     ["node", "cluster", "blocks", "shingles"])
     return run
 
@@ -218,18 +248,27 @@ def _compare(percent: int):
     return run
 
 
-def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key_col: str = "doc_id", text_col: str = "text",
+                   part: int | None = None) -> DataFrame:
     """Per document: n_shingles, and component_id, the smallest key reachable over links.
 
     Words are runs of anything but ASCII white space, with A-Z read as a-z.  A
     text of fewer words than a shingle is one shingle; a NULL or wordless text
     has none and is linked with nothing.  Keys are integers; rows that repeat a
     key are each returned.
+
+    With ``part``, one in so many shingles is looked up first to leave out sets
+    that cannot be linked (see ``may_link``).  The result is the same.  It pays
+    where ``percent`` is low, since the index then has over one entry a shingle;
+    ``part`` should be below 100 / (100 - percent), or few sets are left out.
     """
     read = docs.select(F.col(key_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = saved(read.mapInArrow(_measure(words), "id long, n_shingles long, node long"), "measures")
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n"))
 
+    if part:
+        first = may_link(read.select("text"), nodes, words, percent, part).select(F.col("first_id").alias("id"))
+        read = saved(read.join(saved(first, "may-link"), "id", "left_semi"), "texts")
     entries = read.select("text").mapInArrow(_entries(words, percent), "entry long, node long")
     shared = entries.repartition("entry").sortWithinPartitions("entry", "node").mapInArrow(_shared, "a long, b long")
     clusters = saved(components(shared, "a", "b"), "clusters")
