@@ -2,43 +2,84 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.session import run_folder
 from ordertally.sources.tables import write_table
 
+#: Links that a task reduces to a forest at a time.
+FOREST_LINKS = 1_000_000
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new table in the shared folder and read back: lineage ends there."""
     return write_table(df, run_folder(df.sparkSession, name))
 
 
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node that the pairs tie to a smaller one, with the smallest it is tied to."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = at[:len(a)], at[len(a):]
+    root = np.arange(len(nodes))
+    while (root[i] != root[j]).any():
+        low, high = np.minimum(root[i], root[j]), np.maximum(root[i], root[j])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    tied = root != np.arange(len(nodes))
+    return nodes[tied], nodes[root[tied]]
+
+
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Forests of up to ``FOREST_LINKS`` links at a time."""
+    held, count = [], 0
+
+    def tied() -> pa.RecordBatch:
+        u, v = forest(*(np.concatenate([batch.column(i).to_numpy() for batch in held]) for i in (0, 1)))
+        return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
+
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= FOREST_LINKS:
+            yield tied()
+            held, count = [], 0
+    if count:
+        yield tied()
+
+
+def _ends(df: DataFrame, *pairs: tuple[str, str], names: tuple[str, str] = ("u", "v")) -> DataFrame:
+    """For each row, one row per pair of its columns."""
+    return df.select(F.explode(F.array(*(F.struct(F.col(x).alias(names[0]), F.col(y).alias(names[1])) for x, y in pairs))).alias("e")).select("e.*")
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) of every node that has a link to another.
 
-    Each round ties every node to the smallest neighbour seen from either
-    side, which at least halves the paths left; it stops when a round changes
-    nothing.  Hub nodes cost no more than their links: minima are
-    pre-aggregated before the shuffle, and no pairs of neighbours are made.
-    NULL ends and self-links are ignored.
+    Nodes are integers.  Tasks first reduce the links they hold to forests.
+    Each round then ties every node to the smallest neighbour seen from either
+    side, which at least halves the paths left, until every node is tied to
+    one node only and that one to none.  Hub nodes cost no more than their
+    links: minima are pre-aggregated before the shuffle, and no pairs of
+    neighbours are made.  NULL ends and self-links are ignored.
     """
-    edges = saved(links.where(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
-    seen = None
+    edges = saved(links.where(F.col(a) != F.col(b)).select(F.col(a).cast("long"), F.col(b).cast("long"))
+                  .mapInArrow(_forests, "u long, v long").distinct(), "links")
     while True:
-        state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
-        if state == seen or not state[0]:
+        uses = _ends(edges.withColumns({"up": F.lit(1), "down": F.lit(0)}), ("u", "up"), ("v", "down"), names=("node", "up"))
+        if not uses.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").count():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")) \
                 .union(edges.select("v", "v").distinct())
-        seen = state
-        both = edges.union(edges.select("v", "u"))
+        both = _ends(edges, ("u", "v"), ("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        wide = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        wide = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = wide.groupBy("u").agg(F.min("v").alias("m"))
-        near = wide.join(least, "u")
-        edges = saved(near.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                      .union(near.select("u", "m")).distinct(), "links")
+        edges = saved(_ends(wide.join(least, "u"), ("v", "m"), ("u", "m")).where("u != v").distinct(), "links")
 
 
 def in_block_pairs(df: DataFrame, key: str, blocks: str = "blocks") -> DataFrame:

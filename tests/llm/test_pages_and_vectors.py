@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertally.llm import embeddings, urls, warc
+from ordertally.llm.components import components
 
 PAGES = [(1, "http://a.com/x y\n", "<p>é</p>"), (2, None, None), (3, "http://b.com", "<p>é</p>"), (5, "u", ""), (4, "v", "big" * 90_000),
          (5000, "w", "<p>é</p>"), (None, "no key", "text"), (3, "http://b.com", "<p>é</p>")]
@@ -125,3 +127,18 @@ def test_pipeline_stages(spark, sf001):
             assert docs.where("doc_id = 900002").first().text == "só o [SECRET] aqui"
     assert 3 in ids and 900_002 in ids and not ids & {900_001, 900_003} and len(ids) > 800
     assert docs.where("not round_trip").count() == 0
+
+
+def test_components_match_a_plain_search(spark):
+    rng = random.Random(5)
+    links = [(i, i + 1) for i in range(0, 60)] + [(500, i) for i in range(501, 560)] + [(900, 900), (None, 3), (4, None)]
+    links += [(rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(120)]
+    rng.shuffle(links)
+    least = {n: n for a, b in links if None not in (a, b) and a != b for n in (a, b)}
+    for _ in least:
+        for a, b in links:
+            if a in least and b in least:
+                least[a] = least[b] = min(least[a], least[b])
+    got = components(spark.createDataFrame(links, "a long, b long").repartition(7), "a", "b").collect()
+    assert sorted((r.node, r.component) for r in got) == sorted(least.items())
+    assert components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
