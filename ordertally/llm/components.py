@@ -53,33 +53,28 @@ def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tied()
 
 
-def _ends(df: DataFrame, *pairs: tuple[str, str], names: tuple[str, str] = ("u", "v")) -> DataFrame:
-    """For each row, one row per pair of its columns."""
-    return df.select(F.explode(F.array(*(F.struct(F.col(x).alias(names[0]), F.col(y).alias(names[1])) for x, y in pairs))).alias("e")).select("e.*")
-
-
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) of every node that has a link to another.
 
-    Nodes are integers.  Tasks first reduce the links they hold to forests.
-    Each round then ties every node to the smallest neighbour seen from either
-    side, which at least halves the paths left, until every node is tied to
-    one node only and that one to none.  Hub nodes cost no more than their
-    links: minima are pre-aggregated before the shuffle, and no pairs of
-    neighbours are made.  NULL ends and self-links are ignored.
+    Nodes are integers.  Tasks first reduce the links they hold to forests, so
+    each link ties a node ``u`` to a smaller one ``v``.  Each round then moves
+    links to the smallest node that ``v`` is tied to, and ties all that one node
+    is tied to to the smallest of them, until every node is tied to one node only
+    and that one to none.  No round makes more links than it was given, so hub
+    nodes cost no more than their links.  NULL ends and self-links are ignored.
     """
     edges = saved(links.where(F.col(a) != F.col(b)).select(F.col(a).cast("long"), F.col(b).cast("long"))
                   .mapInArrow(_forests, "u long, v long").distinct(), "links")
     while True:
-        uses = _ends(edges.withColumns({"up": F.lit(1), "down": F.lit(0)}), ("u", "up"), ("v", "down"), names=("node", "up"))
-        if not uses.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").count():
+        tied = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        above = tied.select(F.col("u").alias("v"), "m")
+        if tied.where("n > 1").isEmpty() and edges.join(above, "v", "left_semi").isEmpty():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")) \
                 .union(edges.select("v", "v").distinct())
-        both = _ends(edges, ("u", "v"), ("v", "u"))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        wide = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        least = wide.groupBy("u").agg(F.min("v").alias("m"))
-        edges = saved(_ends(wide.join(least, "u"), ("v", "m"), ("u", "m")).where("u != v").distinct(), "links")
+        moved = edges.join(above, "v", "left").select("u", F.coalesce("m", "v").alias("v")).distinct()
+        least = moved.groupBy("u").agg(F.min("v").alias("m"))
+        edges = saved(moved.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                                                    F.col("m").alias("v")).distinct(), "links")
 
 
 def in_block_pairs(df: DataFrame, key: str, blocks: str = "blocks") -> DataFrame:
