@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordertally.llm import decontamination, jaccard_join, jobs, pieces, secrets, toxicity
 from ordertally.llm.components import saved
+from ordertally.llm.keys import without_keys
 from ordertally.sources.tables import read_table
 
 
@@ -23,14 +24,14 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles agree by at least 80 percent: that with the smallest doc_id."""
     groups = jaccard_join.similar_groups(docs, words=5, percent=80, part=3)
-    return docs.join(saved(groups.where("doc_id != component_id").select("doc_id"), "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    return without_keys(docs, saved(groups.where("doc_id != component_id").select("doc_id"), "near-copies"), "doc_id")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents less than a twentieth of whose words repeat passages of ``benchmark``."""
     found = decontamination.benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"))
     bad = found.where(decontamination.is_contaminated(F.size("hit_words"), F.col("n_words"))).select("doc_id")
-    return docs.join(saved(bad, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    return without_keys(docs, saved(bad, "contaminated"), "doc_id")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

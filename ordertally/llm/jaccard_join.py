@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.llm.components import components, in_block_pairs, saved
+from ordertally.llm.keys import likely
 from ordertally.llm.textops import SPACED, grams, mix, words_of
 
 #: Candidates compared by one task: at most about so many documents and shingles.
@@ -268,7 +269,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key_col:
 
     if part:
         first = may_link(read.select("text"), nodes, words, percent, part).select(F.col("first_id").alias("id"))
-        read = saved(read.join(saved(first, "may-link"), "id", "left_semi"), "texts")
+        first = saved(first, "may-link")
+        read = saved(likely(read, first, "id").join(first, "id", "left_semi"), "texts")
     entries = read.select("text").mapInArrow(_entries(words, percent), "entry long, node long")
     shared = entries.repartition("entry").sortWithinPartitions("entry", "node").mapInArrow(_shared, "a long, b long")
     clusters = saved(components(shared, "a", "b"), "clusters")
@@ -278,7 +280,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key_col:
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     wanted = saved(sized.join(weight, "component").select(
         F.col("first_id").alias("id"), "node", F.col("component").alias("cluster"), "blocks"), "candidates")
-    sets = read.join(wanted, "id")
+    sets = likely(read, wanted, "id").join(wanted, "id")
     dealt = sets.mapInArrow(_sets(words), "node long, cluster long, blocks int, shingles array<long>")
     links = in_block_pairs(dealt, "node").select("node", "cluster", "i", "j", "shingles").groupBy("cluster", "i", "j") \
         .applyInArrow(_compare(percent), "a long, b long")

@@ -142,3 +142,17 @@ def test_components_match_a_plain_search(spark):
     got = components(spark.createDataFrame(links, "a long, b long").repartition(7), "a", "b").collect()
     assert sorted((r.node, r.component) for r in got) == sorted(least.items())
     assert components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def test_rows_without_keys_match_a_plain_search(spark, monkeypatch):
+    from ordertally.llm import keys
+    rows = [(i % 90 if i % 7 else None, f"text {i}") for i in range(300)]
+    gone = [3, 3, 40, 88, 500, None]
+    want = sorted((r for r in rows if r[0] not in {3, 40, 88, 500}), key=str)
+    df = spark.createDataFrame(rows, "doc_id int, text string")
+    for bits in (keys.FILTER_BITS, 64):  # few bits: most rows take part in the exact join
+        monkeypatch.setattr(keys, "FILTER_BITS", bits)
+        got = keys.without_keys(df, spark.createDataFrame([(k,) for k in gone], "doc_id long"), "doc_id")
+        assert got.columns == df.columns
+        assert sorted((tuple(r) for r in got.collect()), key=str) == want
+    assert keys.without_keys(df, df.limit(0), "doc_id").count() == 300
