@@ -63,12 +63,10 @@ def designer_accessory_counts(sales_details: DataFrame, account: DataFrame,
                .groupBy("designer_location", "designer_name", "month")
                .agg(F.sum("n").cast("bigint").alias("lines")))
     pairs = des.select("designer_location", "designer_name").distinct()
-    with_lines = counted.select(F.col("designer_location").alias("_l"), F.col("designer_name").alias("_n")).distinct()
-    idle = pairs.join(with_lines, pairs["designer_location"].eqNullSafe(with_lines["_l"])
-                      & pairs["designer_name"].eqNullSafe(with_lines["_n"]), "left_anti") \
-        .select("designer_location", "designer_name", F.lit(None).cast("date").alias("month"),
-                F.lit(0).cast("bigint").alias("lines"))
-    return counted.unionByName(idle)
+    counts = counted.select(F.col("designer_location").alias("_l"), F.col("designer_name").alias("_n"), "month", "lines")
+    return pairs.join(counts, pairs["designer_location"].eqNullSafe(counts["_l"])
+                      & pairs["designer_name"].eqNullSafe(counts["_n"]), "left") \
+        .select("designer_location", "designer_name", "month", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
 
 
 def designer_booked_sales(sales_details: DataFrame, account: DataFrame) -> DataFrame:

@@ -277,9 +277,14 @@ def failed_rule() -> Column:
     return expr
 
 
+def tag_sales_lines(sales_details: DataFrame) -> DataFrame:
+    """All stored lines, each with the first load rule it fails (``failed_rule``, NULL when accepted)."""
+    return sales_details.select(*SALES_COLUMNS).withColumn("failed_rule", failed_rule())
+
+
 def tagged_sales_lines(sales_details: DataFrame) -> DataFrame:
-    """Distinct lines, each with the first load rule it fails (``failed_rule``, NULL when accepted)."""
-    return sales_details.select(*SALES_COLUMNS).withColumn("failed_rule", failed_rule()).distinct()
+    """Distinct lines, tagged as by :func:`tag_sales_lines`."""
+    return tag_sales_lines(sales_details).distinct()
 
 
 def split_sales_lines(sales_details: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -290,10 +295,6 @@ def split_sales_lines(sales_details: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-# Largest calendar broadcast to the facts: one row per day for over five centuries.
-CALENDAR_BROADCAST_ROWS = 200_000
-
-
 def with_fiscal_period(df: DataFrame, date_col: str, as_of: dt.date | dt.datetime | str,
                        calendar: DataFrame | None = None) -> DataFrame:
     """Tag rows with fiscal attributes of ``date_col`` and flags around ``as_of``.
@@ -301,9 +302,8 @@ def with_fiscal_period(df: DataFrame, date_col: str, as_of: dt.date | dt.datetim
     Without ``calendar`` the fiscal calendar is the civil one, computed in
     closed form.  A ``calendar`` has one row per date with ``date``,
     ``fiscal_year``, ``fiscal_month``, ``fiscal_week_start`` and
-    ``business_day_of_month``; it is broadcast when its row count is within
-    :data:`CALENDAR_BROADCAST_ROWS` (else joined normally), and the report
-    date's own row supplies the current week, month and year.
+    ``business_day_of_month``; the report date's own row supplies the
+    current week, month and year.
     """
     d = as_date(as_of)
     day = F.col(date_col)
@@ -326,8 +326,7 @@ def with_fiscal_period(df: DataFrame, date_col: str, as_of: dt.date | dt.datetim
     today = cal.filter(F.col("_cal_date") == ref).first()
     if today is None:
         raise ValueError(f"the calendar has no row for {d.isoformat()}")
-    side = F.broadcast(cal) if cal.count() <= CALENDAR_BROADCAST_ROWS else cal
-    joined = df.join(side, F.to_date(day) == F.col("_cal_date"), "left")
+    joined = df.join(cal, F.to_date(day) == F.col("_cal_date"), "left")
 
     def same(col: str) -> Column:
         return F.when(day.isNotNull(), F.col(col) == F.lit(today[col]))

@@ -108,6 +108,12 @@ def order_line_changes(order_details: DataFrame, order_item: DataFrame) -> DataF
     return joined.select("order_number", "line_number", "submitted_price", "current_price", change.alias("change"))
 
 
+def _join_known(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key``; rows with a NULL key match nothing and go round the join, not all into one task."""
+    known = left.filter(F.col(key).isNotNull()).join(right, key, "left")
+    return known.unionByName(left.filter(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def three_way_order_reconciliation(web_order: DataFrame, order_extension: DataFrame,
                                    sold_order: DataFrame, sales_details: DataFrame,
                                    tolerance: float = 0.01) -> DataFrame:
@@ -118,15 +124,14 @@ def three_way_order_reconciliation(web_order: DataFrame, order_extension: DataFr
     """
     ledger = ledger_rows(sales_details, ["order_number", "sales"])
     ext = order_extension.select("cabinet_order_id", "sold_order_id").distinct()
-    checkout = sold_order.select(F.col("sold_order_id").alias("_so"), total6().alias("checkout_total6"),
+    checkout = sold_order.select("sold_order_id", total6().alias("checkout_total6"),
                                  F.lit(True).alias("_has_checkout"))
-    booked = (ledger.groupBy(F.col("order_number").alias("_bn"))
+    booked = (ledger.groupBy("order_number")
               .agg(F.sum("sales").cast(TOTAL_DECIMAL).alias("booked_sales"),
                    F.count(F.lit(1)).alias("booked_lines")))
     wo = web_order.select("order_id", "order_number", F.col("order_total").alias("web_total"))
-    joined = (wo.join(ext, wo["order_id"] == ext["cabinet_order_id"], "left")
-              .join(checkout, F.col("sold_order_id") == checkout["_so"], "left")
-              .join(booked, wo["order_number"] == booked["_bn"], "left"))
+    paid = _join_known(ext, checkout, "sold_order_id")
+    joined = _join_known(wo, booked, "order_number").join(paid, F.col("order_id") == F.col("cabinet_order_id"), "left")
     lines = F.coalesce("booked_lines", F.lit(0)).cast("bigint")
     tol = F.lit(tolerance).cast("decimal(38,4)")
     close = ((F.abs(F.col("web_total") - F.col("checkout_total6")) <= tol)

@@ -43,8 +43,8 @@ def _styles_extension() -> list[str]:
 
 def booked_orders_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the bookings ledger and write it as a table."""
-    out = ledger.booked_orders_ledger(_t(spark, data_dir, "sales_details"))
-    return write_monthly_table(out, os.path.join(run_folder(spark, "booked_ledger"), "ledger"), "order_date")
+    entries = ledger.ledger_entries(_t(spark, data_dir, "sales_details")).select(*ledger.LEDGER_COLUMNS)
+    return write_monthly_table(entries, os.path.join(run_folder(spark, "booked_ledger"), "ledger"), "order_date", distinct=True)
 
 
 def booked_ledger_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,8 @@ def conflicting_sales_lines_job(spark: SparkSession, data_dir: str) -> DataFrame
 def sales_lines_validated_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sales lines with the declared schema, quarantine failures, write accepted lines."""
     folder = os.path.join(run_folder(spark, "sales_lines_load"), "load")
-    tagged = ledger.tagged_sales_lines(_t(spark, data_dir, "sales_details"))
-    accepted, _quarantine = write_load(tagged, folder, "failed_rule", "order_date")
+    tagged = ledger.tag_sales_lines(_t(spark, data_dir, "sales_details"))
+    accepted, _quarantine = write_load(tagged, folder, "failed_rule", "order_date", distinct=True)
     return accepted
 
 

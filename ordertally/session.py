@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "ordertally",
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and its
     skew-join handling splits the one dominant dealer account's partitions.
+    Streaming state, which grows with the ledger, is kept in RocksDB, on disk.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -35,6 +36,8 @@ def build_session(master: str = "local[*]", app_name: str = "ordertally",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in extra.items():
         builder = builder.config(key.replace("__", "."), value)

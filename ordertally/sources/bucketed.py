@@ -2,17 +2,18 @@
 
 Rows live in ``<path>/bucket=<b>/version=<v>/`` where ``b`` is the key
 divided by a fixed bucket width.  A merge rewrites only the buckets its
-batch touches: it reads their newest committed version, merges the batch
-rows in and writes version ``v`` of those buckets with dynamic partition
-overwrite, then records ``<path>/_commits/<v>`` listing the buckets written.
-Readers take, per bucket, the newest version named by a commit, so a
-crashed or half-written merge is invisible and re-running it rewrites the
-same folders.  Keys that grow over time (order ids) keep a batch of recent
-changes within a few buckets.
+batch touches: it reads their committed version, merges the batch rows in and
+writes them as version ``v``.  Then it commits ``<path>/_commits/<v>``, which
+names the version in force of every bucket.  Readers use the newest commit
+alone, so a crashed or half-written merge is invisible.  Keys that grow over
+time (order ids) keep a batch of recent changes within a few buckets.  One
+merge at a time may run on a table.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,43 +26,38 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def committed(spark: SparkSession, path: str) -> dict[int, list[int]]:
-    """Commit number → buckets it wrote, for every recorded commit."""
+def _newest_commit(spark: SparkSession, path: str) -> int | None:
     fs, jvm = _fs(spark, path)
     commits = jvm.org.apache.hadoop.fs.Path(path, "_commits")
-    if not fs.exists(commits):
-        return {}
-    out = {}
-    for status in fs.listStatus(commits):
-        name = status.getPath().getName()
-        if not name.isdigit():
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        out[int(name)] = [int(b) for b in text.split(",") if b]
-    return out
+    names = [s.getPath().getName() for s in fs.listStatus(commits)] if fs.exists(commits) else []
+    return max((int(n) for n in names if n.isdigit()), default=None)
 
 
 def latest_versions(spark: SparkSession, path: str) -> dict[int, int]:
-    """Bucket → its newest committed version."""
-    newest: dict[int, int] = {}
-    for version, buckets in sorted(committed(spark, path).items()):
-        for b in buckets:
-            newest[b] = version
-    return newest
+    """Bucket → its committed version."""
+    newest = _newest_commit(spark, path)
+    if newest is None:
+        return {}
+    fs, jvm = _fs(spark, path)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{newest}"))
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return {int(bucket): version for bucket, version in json.loads(text).items()}
 
 
-def _record_commit(spark: SparkSession, path: str, version: int, buckets: list[int]) -> None:
+def _commit(spark: SparkSession, path: str, version: int, versions: dict[int, int]) -> None:
+    """Write the commit under another name and rename it, so no reader sees half of it."""
     fs, jvm = _fs(spark, path)
-    target = jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(path, "_commits"), str(version))
-    out = fs.create(target, True)
+    draft, target = (jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{name}") for name in (f"_{version}", version))
+    out = fs.create(draft, False)
     try:
-        out.write(bytearray(",".join(str(b) for b in sorted(buckets)).encode("utf-8")))
+        out.write(bytearray(json.dumps(versions).encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, target):
+        raise OSError(f"could not commit version {version} of {path}")
 
 
 def read_bucketed(spark: SparkSession, path: str, schema=None, buckets: list[int] | None = None) -> DataFrame | None:
@@ -97,8 +93,8 @@ def merge_into_buckets(path: str, updates: DataFrame, key: str, rank: Column, wi
     touched = sorted(r[0] for r in updates.select(bucket_of(F.col(key), width).alias("b")).distinct().collect())
     if not touched:
         return updates
-    history = committed(spark, path)
-    version = claim_number(spark, f"{path}/_claims", (max(history) + 1) if history else 0)
+    newest = _newest_commit(spark, path)
+    version = claim_number(spark, f"{path}/_claims", 0 if newest is None else newest + 1)
     schema = updates.schema
     current = read_bucketed(spark, path, schema, touched)
     rows = updates if current is None else current.unionByName(updates)
@@ -106,6 +102,6 @@ def merge_into_buckets(path: str, updates: DataFrame, key: str, rank: Column, wi
     winners = rows.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in columns]), rank).alias("_w"))
     merged = (winners.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
               .withColumn("bucket", bucket_of(F.col(key), width)).withColumn("version", F.lit(version)))
-    merged.write.mode("append").partitionBy("bucket", "version").parquet(path)
-    _record_commit(spark, path, version, touched)
+    merged.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket", "version").parquet(path)
+    _commit(spark, path, version, latest_versions(spark, path) | dict.fromkeys(touched, version))
     return read_bucketed(spark, path, schema, touched)

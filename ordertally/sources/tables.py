@@ -46,35 +46,51 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     return df.sparkSession.read.parquet(path)
 
 
-def write_monthly_table(df: DataFrame, path: str, date_col: str, mode: str = "errorifexists") -> DataFrame:
+def _dealt(keyed: DataFrame, folders: list[str], distinct: bool) -> DataFrame:
+    """Rows gathered by the folder they go to, in one shuffle, which also serves to drop repeated rows.
+
+    A folder's rows are split by a hash of the whole row, so repeats meet and a
+    large month has many tasks.  A twelfth of the shuffle partitions for each
+    month keeps all of them busy from a year of data on, with few files each.
+    """
+    if not distinct:
+        return keyed.hint("rebalance", *folders)
+    parts = max(1, int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 12)
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in keyed.columns]), F.lit(parts))
+    return keyed.withColumn("_part", part).repartition(*folders, "_part").distinct().drop("_part")
+
+
+def write_monthly_table(df: DataFrame, path: str, date_col: str, mode: str = "errorifexists",
+                        distinct: bool = False) -> DataFrame:
     """Write ``df`` partitioned by the month of ``date_col`` and return it read back.
 
     Readers filtering on the date prune whole month folders.  The month is a
     derived folder key only; the table read back has exactly ``df``'s
     columns, in order.  Rows with no date go to the NULL month folder.  A
     rebalance by month lets AQE write few, evenly sized files per month: it
-    splits a month too large for one task and merges small ones.
+    splits a month too large for one task and merges small ones.  With
+    ``distinct``, repeated rows are written once.
     """
     columns = df.columns
-    keyed = df.withColumn("order_month", F.date_format(F.col(date_col), "yyyy-MM")).hint("rebalance", "order_month")
-    keyed.write.mode(mode).partitionBy("order_month").parquet(path)
+    keyed = df.withColumn("order_month", F.date_format(F.col(date_col), "yyyy-MM"))
+    _dealt(keyed, ["order_month"], distinct).write.mode(mode).partitionBy("order_month").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns)
 
 
-def write_load(tagged: DataFrame, path: str, rule_col: str, date_col: str) -> tuple[DataFrame, DataFrame]:
+def write_load(tagged: DataFrame, path: str, rule_col: str, date_col: str,
+               distinct: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write accepted and rejected rows of a load in one job; return both read back.
 
     Rows with ``rule_col`` NULL go to ``<path>/load_status=accepted`` split by
     the month of ``date_col``; the others, with their failed rule, to
     ``<path>/load_status=rejected``.  One scan and one write serve both, and
-    either may be empty.
+    either may be empty.  With ``distinct``, repeated rows are written once.
     """
     columns = [c for c in tagged.columns if c != rule_col]
     status = F.when(F.col(rule_col).isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     month = F.when(F.col(rule_col).isNull(), F.date_format(F.col(date_col), "yyyy-MM"))
-    keyed = tagged.withColumn("load_status", status).withColumn("order_month", month) \
-        .hint("rebalance", "load_status", "order_month")
-    keyed.write.mode("errorifexists").partitionBy("load_status", "order_month").parquet(path)
+    keyed = tagged.withColumn("load_status", status).withColumn("order_month", month)
+    _dealt(keyed, ["load_status", "order_month"], distinct).write.mode("errorifexists").partitionBy("load_status", "order_month").parquet(path)
     written = tagged.sparkSession.read.schema(keyed.schema).parquet(path)
     accepted = written.filter(F.col("load_status") == "accepted").select(*columns)
     return accepted, written.filter(F.col("load_status") == "rejected").select(*columns, rule_col)

@@ -5,8 +5,7 @@ counts once Spark's ``_SUCCESS`` marker is in it.  A merge reads the newest
 complete snapshot, combines it with the incoming rows and writes the next
 snapshot, so a reader never sees a half-written table and a failed write
 leaves the previous snapshot in force.  Listing goes through the Hadoop
-file system of the path, so the same code works on HDFS, object stores and
-local disks.
+file system of the path.
 """
 
 from __future__ import annotations
@@ -21,24 +20,14 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def complete_folders(spark: SparkSession, path: str, key: str = "version", require_success: bool = True) -> list[int]:
-    """Numbers ``n`` of the ``<path>/<key>=<n>`` folders, ascending; by default only finished ones (``_SUCCESS``)."""
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the finished snapshots (those with a ``_SUCCESS`` marker), ascending."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    pattern = re.compile(rf"^{re.escape(key)}=(\d+)$")
-    out = []
-    for status in fs.listStatus(jpath):
-        m = pattern.match(status.getPath().getName())
-        finished = not require_success or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        if m and status.isDirectory() and finished:
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions of a table with a finished snapshot, ascending."""
-    return complete_folders(spark, path, "version")
+    found = {re.fullmatch(r"version=(\d+)", s.getPath().getName()): s.getPath() for s in fs.listStatus(jpath)}
+    return sorted(int(m.group(1)) for m, folder in found.items()
+                  if m and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
 
 
 def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -53,9 +42,9 @@ def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None
 def claim_number(spark: SparkSession, folder: str, start: int = 0) -> int:
     """The first number ``n >= start`` whose marker file ``<folder>/<n>`` this call creates.
 
-    Creating a file that must not exist yet is atomic on the file system, so
-    two writers, or a writer and the leftovers of a crashed one, never get
-    the same number.
+    The file system must create a file that may not exist yet atomically, as
+    HDFS and local disks do; not every object store does.  Then two writers, or
+    a writer and the leftovers of a crashed one, never get the same number.
     """
     fs, _, jvm = _fs(spark, folder)
     n = start

@@ -4,17 +4,15 @@ Sales line files arriving in a folder are read as a stream.  Each micro-batch
 is turned into ledger entries (kept lines and dated reversals), and a
 streaming de-duplication on a digest of the 44 ledger columns drops every
 entry already in the ledger; its state lives in the checkpoint, sharded by
-digest, so the dominant dealer account spreads evenly.  Each batch's new rows
-are written to ``<ledger>/epoch=<id>`` in overwrite mode: a batch replayed
-after a restart re-derives the same rows from the same checkpointed state
-and rewrites the same folder, so a restart neither loses nor repeats rows.
+digest, so the dominant dealer account spreads evenly.  New rows go to Spark's
+Parquet file sink, one folder per month.  The sink logs the files of each
+finished micro-batch, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -22,14 +20,6 @@ from ordertally.functions.rows import row_digest
 from ordertally.operators.ledger import LEDGER_COLUMNS, ledger_entries
 from ordertally.sources.schemas import schema_of
 from ordertally.sources.tables import read_stream
-from ordertally.sources.versioned import complete_folders
-
-
-def _write_epoch(ledger_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{ledger_path}/epoch={epoch_id}/attempt={attempt}")
-    return write
 
 
 def start_ledger_stream(spark: SparkSession, source_path: str, ledger_path: str, checkpoint_path: str,
@@ -39,41 +29,16 @@ def start_ledger_stream(spark: SparkSession, source_path: str, ledger_path: str,
     entries = ledger_entries(lines).select(*LEDGER_COLUMNS)
     fresh = (entries.withColumn("_digest", row_digest(entries, LEDGER_COLUMNS))
              .dropDuplicates(["_digest"]).drop("_digest"))
-    writer = (fresh.writeStream.foreachBatch(_write_epoch(ledger_path))
+    writer = (fresh.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+              .writeStream.format("parquet").partitionBy("order_month").option("path", ledger_path)
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The ledger table kept by :func:`start_ledger_stream`: one finished attempt per micro-batch.
-
-    An attempt a crashed batch left half-written has no ``_SUCCESS`` marker
-    and is never read; when a replayed batch also finished, the batch's
-    attempts hold the same rows and only one of them is read.
-    """
-    paths = complete_attempts(spark, ledger_path)
-    if not paths:
-        return spark.createDataFrame([], ledger_schema())
-    return spark.read.schema(ledger_schema()).parquet(*paths).select(*LEDGER_COLUMNS)
-
-
-def complete_attempts(spark: SparkSession, ledger_path: str) -> list[str]:
-    """For every micro-batch folder, the path of its first finished attempt."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(ledger_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    paths = []
-    for epoch in complete_folders(spark, ledger_path, "epoch", require_success=False):
-        folder = f"{ledger_path}/epoch={epoch}"
-        done = sorted(str(s.getPath().getName()) for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))
-                      if s.isDirectory() and s.getPath().getName().startswith("attempt=")
-                      and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-        if done:
-            paths.append(f"{folder}/{done[0]}")
-    return paths
+    """The ledger table kept by :func:`start_ledger_stream`, which must have been started once."""
+    return spark.read.schema(ledger_schema()).parquet(ledger_path).select(*LEDGER_COLUMNS)
 
 
 def ledger_schema() -> StructType:

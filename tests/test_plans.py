@@ -46,3 +46,18 @@ def test_ledger_reads_lines_once(spark, sf001):
     plan = ledger.booked_orders_ledger(read_table(spark, sf001, "sales_details"))._jdf.queryExecution() \
         .optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and "Generate explode" in plan
+
+
+def test_distinct_monthly_rows_are_shuffled_once(spark, sf001):
+    from ordertally.operators import ledger
+    from ordertally.sources.tables import _dealt, read_table
+    lines = ledger.ledger_entries(read_table(spark, sf001, "sales_details")).select(*ledger.LEDGER_COLUMNS)
+    keyed = lines.selectExpr("*", "date_format(order_date, 'yyyy-MM') as order_month")
+    dealt = _dealt(keyed, ["order_month"], distinct=True)
+    assert plan_of(dealt).count("Exchange") == 1
+    assert dealt.count() == lines.distinct().count()
+
+
+def test_designer_counts_read_each_table_twice_at_most(spark, sf001):
+    plan = jobs.designer_accessory_counts_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 4

@@ -104,3 +104,18 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     merge_into_buckets(path, spark.createDataFrame([(3, "d", 1)], schema), "k", order, 10)
     rows = sorted(tuple(r) for r in read_bucketed(spark, path).collect())
     assert rows == [(1, "a", 1), (3, "d", 1), (15, "b", 1), (16, "b2", 2), (27, "c", 1)]
+
+
+def test_bucketed_merge_writes_files_by_bucket_not_by_task(spark, scratch):
+    from ordertally.sources.bucketed import merge_into_buckets
+    path = os.path.join(scratch, "t")
+    merge_into_buckets(path, spark.range(4000).selectExpr("id as k", "id as ts").repartition(16), "k", F.col("ts"), 1000)
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert len(files) == 4
+
+
+def test_ledger_stream_without_lines_gives_an_empty_ledger(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "ledger", "ckpt"))
+    os.makedirs(src)
+    start_ledger_stream(spark, src, out, ckpt).awaitTermination()
+    assert read_ledger(spark, out).count() == 0
