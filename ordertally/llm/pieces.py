@@ -1,9 +1,12 @@
 """Encode text as SentencePiece ids, and decode ids to the same text.
 
-An Aho-Corasick automaton over all pieces reads the text once; at each position
-every piece that ends there relaxes the best score so far, and the best path is
-read back from the end.  Where no piece holds a character, its UTF-8 bytes
-stand for it, so every text decodes to exactly itself.
+The models are BPE models: neighbouring pieces merge, best score first, until no
+two make a piece.  In the result, any two neighbours are what merging their own
+text gives, and only one segmentation has that property.  So an Aho-Corasick
+automaton over all pieces reads the text once, and at each position the one
+piece that may follow the piece before it is the last piece of the text so far.
+Where no piece holds a character, its UTF-8 bytes stand for it, so every text
+decodes to exactly itself.
 """
 
 from __future__ import annotations
@@ -21,15 +24,15 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: Words whose ids a task remembers, and the longest of them.
 REMEMBERED, LONGEST = 400_000, 48
-#: Score of a character without a piece, below the worst piece.
-UNKNOWN_PENALTY = 10.0
+#: Pairs of pieces of which a task remembers whether they may be neighbours.
+REMEMBERED_PAIRS = 1_000_000
 NEVER = float("-inf")
 #: Ids in one batch of results.
 BATCH_IDS = 4_000_000
 
 
 class PieceCodec:
-    """Best-score segmentation of text into the pieces of a model file.
+    """Segmentation of text into the pieces of a BPE model file, as its merges give it.
 
     The text starts with a blank, as these models expect.  A literal U+2581 is
     spelt in bytes, so it is not mistaken for a blank when decoding.
@@ -38,15 +41,16 @@ class PieceCodec:
     def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int]):
         """``pieces`` in id order (an empty piece is never used); ``byte_ids`` has the id of each byte value."""
         self.pieces, self.byte_ids = pieces, byte_ids
-        self.unknown = min(score for piece, score in pieces if piece) - UNKNOWN_PENALTY
+        self.scores = {piece: score for piece, score in pieces if piece}
         self.automaton = ahocorasick.Automaton()
-        for i, (piece, score) in enumerate(pieces):
+        for i, (piece, _) in enumerate(pieces):
             if piece:
-                self.automaton.add_word(piece, (len(piece), score, i))
+                self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         joined = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _ in pieces)
         self.units = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, list[int]] = {}
+        self.pairs: dict[tuple[int, int], bool] = {}
         self.bytes_of = {i: b for b, i in enumerate(byte_ids)}
         self.spelling = [piece.replace(SPACE, " ").encode() for piece, _ in pieces]
         for i, b in self.bytes_of.items():
@@ -60,31 +64,39 @@ class PieceCodec:
         return cls([("" if special[i] else model.id_to_piece(i), model.get_score(i)) for i in range(size)],
                    [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
-    def spell(self, best: list[float], back: list[int], end: int) -> None:
-        """Reach ``end`` by characters without a piece, from the last place reached."""
-        start = end
-        while best[start] == NEVER:
-            start -= 1
-        for i in range(start, end):
-            best[i + 1], back[i + 1] = best[i] + self.unknown, -1
-
-    def best_path(self, unit: str) -> list[int]:
-        """Ids of the segmentation with the highest total score; of equal ones, that found first."""
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the text of two neighbouring pieces leaves these two."""
+        symbols, border, scores = [*left, *right], len(left), self.scores
+        while True:
+            best, at = NEVER, -1
+            for i in range(len(symbols) - 1):
+                score = scores.get(symbols[i] + symbols[i + 1], NEVER)
+                if score > best:
+                    best, at = score, i
+            if at < 0 or at == border - 1:
+                return at < 0
+            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            border -= at < border
+
+    def may_follow(self, before: int, i: int) -> bool:
+        """``stay_apart`` of two piece ids, remembered."""
+        known = self.pairs.get((before, i))
+        if known is None:
+            known = self.stay_apart(self.pieces[before][0], self.pieces[i][0])
+            if len(self.pairs) < REMEMBERED_PAIRS:
+                self.pairs[before, i] = known
+        return known
+
+    def segment(self, unit: str) -> list[int]:
+        """Ids of the pieces that the merges leave of ``unit``."""
         n = len(unit)
-        best, back = [NEVER] * (n + 1), [-1] * (n + 1)
-        best[0] = 0.0
-        for last, (length, score, i) in self.automaton.iter(unit):
+        back = [-1] * (n + 1)  # the last piece of the text up to each place; -1 at the start and after a character without a piece
+        for last, (length, i) in self.automaton.iter(unit):
             last += 1
-            before = best[last - length]
-            if before == NEVER:
-                self.spell(best, back, last - length)
-                before = best[last - length]
-            score += before
-            if score > best[last]:
-                best[last] = score
-                back[last] = i
-        if best[n] == NEVER:
-            self.spell(best, back, n)
+            if back[last] < 0:
+                before = back[last - length]
+                if before < 0 or self.may_follow(before, i):
+                    back[last] = i
         ids: list[int] = []
         while n:
             i = back[n]
@@ -107,7 +119,7 @@ class PieceCodec:
             for unit in self.units.findall(("" if k else SPACE) + part.replace(" ", SPACE)):
                 ids = known.get(unit)
                 if ids is None:
-                    ids = self.best_path(unit)
+                    ids = self.segment(unit)
                     if len(unit) <= LONGEST and len(known) < REMEMBERED:
                         known[unit] = ids
                 out += ids
