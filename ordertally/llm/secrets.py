@@ -40,13 +40,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
 )
+#: A private key from its BEGIN line through its END line.  If another BEGIN or the end of the text comes first, it
+#: reaches over the key lines that follow; line breaks may be spelt as backslash and n, as in JSON.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[rn])+[A-Za-z-]+:\x20[^\r\n\\]*)*(?:(?:\s|\\[rn])+[A-Za-z0-9+/]{16,}={0,2})+"
+    r"(?:(?:\s|\\[rn])+[A-Za-z0-9+/]+(?:={1,2}|(?=[\r\n\\\"']|\Z)))?)?")
 #: Formats that services publish for their credentials, and key files.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("url_login", r"[a-z][a-z0-9+]{1,10}://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
+    Rule("url_login", r"[a-z][a-z0-9+]{1,10}://[^\s/:@]+:[^\s/:@]{3,}@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
