@@ -14,6 +14,8 @@ from ordertally.sources.tables import write_table
 
 #: Links that a task reduces to a forest at a time.
 FOREST_LINKS = 1_000_000
+#: Column of the numbers that ``numbered`` gives to rows.
+ROW = "_row"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -21,6 +23,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, run_folder(df.sparkSession, name))
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` written and read back with a ``ROW`` number that no other row has, whatever its own keys are."""
+    return saved(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node that the pairs tie to a smaller one, with the smallest it is tied to."""
     nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)

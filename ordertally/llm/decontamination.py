@@ -7,7 +7,9 @@ fingerprint that meets one of the benchmark's is extended word by word to both
 sides, and counts if the run reaches ``span`` words.
 
 The benchmark is read in blocks of bounded size, each sent to the tasks once,
-so documents are scanned where they lie and never shuffled.
+so documents are scanned where they lie and never shuffled.  With several
+blocks, the documents are numbered first, and what the blocks find is merged by
+that number.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.llm.components import ROW, numbered
 from ordertally.llm.textops import ALPHANUMERIC, grams, valid_grams, words_of
 
 #: Text of the benchmark that tasks hold at once.
@@ -150,8 +153,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = 13, gra
 
     A benchmark item with fewer words than ``span`` counts where it occurs
     whole.  NULL and wordless texts have no words and match nothing; items
-    without words or id are left out.  Repeated documents are each judged;
-    keys should be unique, since a benchmark of several blocks merges rows by key.
+    without words or id are left out.  Each row gives one row, also where keys
+    repeat or are NULL.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")) \
@@ -162,18 +165,21 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = 13, gra
     text = narrow.columns[1]
     kind = narrow.schema[key_col].dataType.simpleString()
     schema = f"`{key_col}` {kind}, {HIT_SCHEMA}"
+    keys = [key_col]
+    if blocks > 1:
+        narrow, keys, schema = numbered(narrow), [key_col, ROW], f"`{key_col}` {kind}, {ROW} long, {HIT_SCHEMA}"
     parts = []
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
         index = build_index(table["item_id"].to_pylist(), table["text"], span, gram)
-        parts.append(narrow.mapInArrow(_matcher(spark.sparkContext.broadcast(index), text, [key_col]), schema))
+        parts.append(narrow.mapInArrow(_matcher(spark.sparkContext.broadcast(index), text, keys), schema))
     if blocks == 1:
         return parts[0]
     merged = parts[0]
     for part in parts[1:]:
         merged = merged.unionByName(part)
     every = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return merged.groupBy(key_col).agg(F.max("n_words").alias("n_words"), every("hit_words"), every("item_ids"))
+    return merged.groupBy(ROW).agg(F.first(key_col).alias(key_col), F.first("n_words").alias("n_words"), every("hit_words"), every("item_ids")).drop(ROW)
 
 
 def is_contaminated(n_hit, n_words, percent: int = 5):
