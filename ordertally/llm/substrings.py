@@ -1,13 +1,15 @@
 """Remove passages that an earlier document already has.
 
-Texts are cut where a gear rolling hash of the last bytes says so, not at fixed
-places, so a passage is cut the same way wherever it stands and an insertion
-shifts nothing.  Chunks with equal digests are copies of the first; a run of
-copied chunks that is long enough is a repeated passage.
+Of the hashes of all byte strings of one length, the smallest in each window is
+an anchor.  Windows are as long as the shortest passage that counts, so two
+texts that share such a passage share an anchor in it, wherever it stands.
+Anchors are compared with their first occurrence; each run of equal ones is then
+extended byte by byte to both sides against the text where it first stood.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,116 +18,183 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.llm.components import saved
-from ordertally.llm.textops import _BYTE_VALUE, byte_chunks, mix, powers
+from ordertally.llm.keys import likely
+from ordertally.llm.textops import _BASE, _BYTE_VALUE, byte_chunks, mix
 
-#: Bytes that the rolling hash covers, and its top bits that must be zero at a cut: one place in 16.
-WINDOW, CUT_BITS = 32, 4
-#: No cut follows another within so many bytes.
-LEAST_CHUNK = 16
 #: Repeated passages shorter than this many bytes stay.
 LEAST_PASSAGE = 120
 
-_GEAR = (_BYTE_VALUE >> np.uint64(32)).astype(np.uint32)
-
-
-def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Starts of all chunks; each row starts one, and no character is cut in two."""
-    rolling, width = _GEAR[data], 1
-    while width < WINDOW:
-        rolling[width:] += rolling[:-width] << np.uint32(width)
-        width *= 2
-    places = np.flatnonzero(rolling >> np.uint32(32 - CUT_BITS) == 0) + 1
-    places = places[places < len(data)]
-    places = places[(data[places] & 0xC0) != 0x80]
-    row_start = offsets[np.searchsorted(offsets, places, side="right") - 1]
-    places = places[places - row_start >= WINDOW]
-    places = places[np.diff(places, prepend=-LEAST_CHUNK) >= LEAST_CHUNK]
-    return np.union1d(places, offsets[:-1][np.diff(offsets) > 0])
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for first, data, offsets in byte_chunks(batch.column(1)):
-            starts = cuts(data, offsets)
-            if not len(starts):
-                continue
-            ends = np.append(starts[1:], len(data))
-            value = _BYTE_VALUE[data] * powers(int((ends - starts).max()))[np.arange(len(data)) - np.repeat(starts, ends - starts)]
-            row = np.searchsorted(offsets, starts, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(mix(np.add.reduceat(value, starts)).view(np.int64)), pa.array(mix(np.add.reduceat(mix(value), starts)).view(np.int64)),
-                 pa.array(ids[first + row]), pa.array((starts - offsets[row]).astype(np.int32)), pa.array((ends - offsets[row]).astype(np.int32))],
-                ["digest", "check", "id", "start", "end"])
+#: Letters and digits of scripts that part words by blanks.  Longer runs are not taken for words.
+LETTERS, LONGEST_WORD = rb"(?:[0-9A-Za-z]|[\xC3-\xDF][\x80-\xBF])+", 32
+WORD_START, WORD_END = re.compile(LETTERS), re.compile(LETTERS + rb"\Z")
+
+#: A document is known by its key and a hash of its text, since keys may repeat.
+PLACE = "id long, tag long, start int, first_id long, first_tag long, first_start int"
+
+
+def gram_bytes(least: int) -> int:
+    """Length of the byte strings that are hashed: a power of two, about half of ``least``."""
+    return 1 << max(0, (least * 3 // 5).bit_length() - 1)
+
+
+def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over each ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = pick(values[:-step], values[step:]), done + step
+    return values
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the smallest strings in each ``least`` bytes of a row."""
+    gram = gram_bytes(least)
+    window = least - gram + 1
+    if len(data) < least:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
+    values, width, power = _BYTE_VALUE[data], 1, np.array([_BASE])
+    while width < gram:
+        values = values[:-width] * power + values[width:]
+        width, power = 2 * width, power * power
+    values = mix(values)
+    smallest = _slide(values, window, np.minimum)
+    ends = np.repeat(offsets[1:], np.diff(offsets))[:len(smallest)]
+    smallest[np.arange(len(smallest)) + least > ends] = 0
+    edge = np.zeros(window - 1, dtype=np.uint64)
+    at = np.flatnonzero((_slide(np.concatenate([edge, smallest, edge]), window, np.maximum) == values) & (values > 0))
+    # of equal strings in a row, as in a run of one character, a few are enough
+    fresh = np.append(True, (values[at[1:]] != values[at[:-1]]) | (np.diff(at) >= window))[:len(at)]
+    since = at - at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
+    part = since // (window // 2 + 1)
+    at = at[fresh | (np.diff(part, prepend=-1) != 0)]
+    return at, values[at]
+
+
+def _anchors(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, tags = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for first, data, offsets in byte_chunks(batch.column(2)):
+                at, values = anchors(data, offsets, least)
+                row = np.searchsorted(offsets, at, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values.view(np.int64)), pa.array(ids[first + row]), pa.array(tags[first + row]), pa.array((at - offsets[row]).astype(np.int32))],
+                    ["digest", "id", "tag", "start"])
+    return run
 
 
 def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From chunks in order of digest, id and place: all but the first of each digest, with the first one's id."""
-    last = None
+    """From anchors in order of digest, id, tag and place: all but the first of each digest, with the first one's place."""
+    digest, last = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        digest, check, ids, start, end = (c.to_numpy() for c in batch.columns)
-        new = np.append(last is None or (digest[0], check[0]) != last[:2], (digest[1:] != digest[:-1]) | (check[1:] != check[:-1]))
+        digests, *own = (c.to_numpy() for c in batch.columns)
+        new = np.append(digest is None or digests[0] != digest, digests[1:] != digests[:-1])
         at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-        first_id, first_start = ids[at], start[at]
-        if at[0] < 0:
-            first_id, first_start = np.where(at < 0, last[2], first_id), np.where(at < 0, last[3], first_start)
-        last = digest[-1], check[-1], first_id[-1], first_start[-1]
-        copy = (ids != first_id) | (start != first_start)
-        yield pa.RecordBatch.from_arrays([pa.array(x[copy]) for x in (ids, start, end, first_id)], ["id", "start", "end", "first_id"])
+        first = [x[at] if last is None else np.where(at < 0, y, x[at]).astype(x.dtype) for x, y in zip(own, last or own)]
+        digest, last = digests[-1], [x[-1] for x in first]
+        copy = np.any([x != y for x, y in zip(own, first)], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(x[copy]) for x in own + first], ["id", "tag", "start", "first_id", "first_tag", "first_start"])
 
 
-def _passages(least: int):
+def _runs(gram: int):
+    """From copies in order of both documents, shift and place: stretches that their anchors cover without a gap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for row in batch.column("copies").to_pylist():
-                runs: list[dict] = []
-                for c in sorted(row, key=lambda c: c["start"]):
-                    if runs and c["start"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], c["end"])
-                    else:
-                        runs.append(dict(c))
-                out.append([r for r in runs if r["end"] - r["start"] >= least])
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_id", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, kind)], ["id", "passages"])
+            if not batch.num_rows:
+                continue
+            own = [c.to_numpy() for c in batch.columns]
+            start, shift = own[2], own[2] - own[5]
+            new = np.any([x[1:] != x[:-1] for x in (own[0], own[1], own[3], own[4], shift)], axis=0) | (np.diff(start) > gram)
+            first, last = np.flatnonzero(np.append(True, new)), np.flatnonzero(np.append(new, True))
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[first]) for x in own), pa.array(start[last] + np.int32(gram))], [*batch.schema.names, "end"])
     return run
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, passages in zip(batch.column("text"), batch.column("passages")):
-            text, done, kept = text.as_py(), 0, []
-            if passages.is_valid and text is not None:
-                data = text.encode()
-                for p in passages.as_py():
-                    kept.append(data[done:p["start"]])
-                    done = p["end"]
-                text = b"".join([*kept, data[done:]]).decode()
-            texts.append(text)
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-
-
-def repeated_passages(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", least_bytes: int = LEAST_PASSAGE) -> DataFrame:
-    """Key and ``passages`` (start and end in UTF-8 bytes, and where the passage first stood) of documents that repeat any.
-
-    First is the smallest key, then the earliest place.  Keys are integers and
-    should be unique: equal rows with one key count as one document.
-    """
-    read = docs.select(F.col(key_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    chunks = read.mapInArrow(_chunks, "digest long, check long, id long, start int, end int")
-    copies = chunks.repartition("digest", "check").sortWithinPartitions("digest", "check", "id", "start") \
-        .mapInArrow(_copies, "id long, start int, end int, first_id long")
-    found = copies.groupBy("id").agg(F.collect_list(F.struct("start", "end", "first_id")).alias("copies")) \
-        .mapInArrow(_passages(least_bytes), "id long, passages array<struct<start:int,end:int,first_id:long>>")
-    return found.where(F.size("passages") > 0).withColumnRenamed("id", key_col)
+def whole_words(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span without the letters that it shares by chance with a word that goes on outside."""
+    head, tail = WORD_START.match(data, start), WORD_END.search(data[max(start, end - LONGEST_WORD - 1):end])
+    if head and len(head[0]) <= LONGEST_WORD and WORD_END.search(data[max(0, start - 2):start]):
+        start = head.end()
+    if tail and len(tail[0]) <= LONGEST_WORD and WORD_START.match(data, end):
+        end -= len(tail[0])
+    return start, end
+
+
+def extended(data: bytes, runs: list[dict], least: int) -> list[dict]:
+    """Passages of at least ``least`` bytes around ``runs``, those that meet are one.  No character or word is cut in two."""
+    out: list[dict] = []
+    for r in runs:
+        start, end, before, after = r["start"], r["end"], r["before"], r["after"]
+        most = min(start, len(before))
+        start -= next((i for i in range(most) if data[start - 1 - i] != before[-1 - i]), most)
+        most = min(len(data) - end, len(after))
+        end += next((i for i in range(most) if data[end + i] != after[i]), most)
+        while start < end and data[start] & 0xC0 == 0x80:
+            start += 1
+        while start < end < len(data) and data[end] & 0xC0 == 0x80:
+            end -= 1
+        if end - start >= least:
+            out.append({"start": start, "end": end, "first_id": r["first_id"]})
+    merged: list[dict] = []
+    for p in sorted(out, key=lambda p: (p["start"], p["first_id"])):
+        if merged and p["start"] <= merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], p["end"])
+        else:
+            merged.append(p)
+    for p in merged:
+        p["start"], p["end"] = whole_words(data, p["start"], p["end"])
+    return merged
+
+
+def _cut_out(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_id", pa.int64())]))
+        for batch in batches:
+            texts, found = [], []
+            for text, runs in zip(batch.column("text"), batch.column("runs")):
+                text, passages = text.as_py(), None
+                if runs.is_valid and text is not None:
+                    data, done, kept = text.encode(), 0, []
+                    passages = extended(data, runs.as_py(), least) or None
+                    for p in passages or ():
+                        kept.append(data[done:p["start"]])
+                        done = p["end"]
+                    text = b"".join([*kept, data[done:]]).decode()
+                texts.append(text)
+                found.append(passages)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(found, kind)], [batch.schema.names[0], "text", "passages"])
+    return run
+
+
+def repeated_runs(read: DataFrame, least: int) -> DataFrame:
+    """Per document (id and tag) of ``read``: ``runs`` that an earlier place has too, with the bytes around that place."""
+    gram = gram_bytes(least)
+    found = read.where("id is not null and text is not null").select("id", "tag", "text").mapInArrow(_anchors(least), "digest long, id long, tag long, start int")
+    copies = found.repartition("digest").sortWithinPartitions("digest", "id", "tag", "start").mapInArrow(_copies, PLACE)
+    runs = saved(copies.repartition("id", "tag").sortWithinPartitions("id", "tag", "first_id", "first_tag", F.expr("start - first_start"), "start")
+                 .mapInArrow(_runs(gram), PLACE + ", end int"), "runs")
+    firsts = runs.select(F.col("first_id").alias("id"), F.col("first_tag").alias("tag")).distinct()
+    texts = likely(read, firsts, "id").select("id", "tag", "text").join(firsts, ["id", "tag"], "left_semi").dropDuplicates(["id", "tag"]) \
+        .select(F.col("id").alias("first_id"), F.col("tag").alias("first_tag"), F.col("text").cast("binary").alias("body"))
+    reach = least - gram
+    around = runs.join(texts, ["first_id", "first_tag"]).select(
+        "id", "tag", "start", "end", "first_id",
+        F.expr(f"substring(body, greatest(first_start - {reach}, 0) + 1, least(first_start, {reach}))").alias("before"),
+        F.expr(f"substring(body, first_start + end - start + 1, {reach})").alias("after"))
+    return around.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end", "first_id", "before", "after")).alias("runs"))
 
 
 def remove_repeats(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", least_bytes: int = LEAST_PASSAGE) -> DataFrame:
-    """Key, text without its repeated passages, and the ``passages`` cut out (NULL if none) of every row."""
-    found = saved(repeated_passages(docs, key_col, text_col, least_bytes), "passages")
-    read = docs.select(F.col(key_col), F.col(text_col).alias("text"))
-    return read.join(found, key_col, "left").mapInArrow(
-        _cut_out, f"`{key_col}` {read.dtypes[0][1]}, text string, passages array<struct<start:int,end:int,first_id:long>>")
+    """Key, text without its repeated passages, and the ``passages`` cut out (NULL if none) of every row.
+
+    A passage has its start and end in UTF-8 bytes and the key where it first
+    stood: the smallest key, then the earliest place.  Keys are integers.  Equal
+    rows with one key count as one document; different texts with one key are
+    documents of their own.
+    """
+    read = docs.select(F.col(key_col).alias("key"), F.col(key_col).cast("long").alias("id"), F.xxhash64(text_col).alias("tag"), F.col(text_col).alias("text"))
+    runs = saved(repeated_runs(read, least_bytes), "repeated-runs")
+    return read.join(runs, ["id", "tag"], "left").select(F.col("key").alias(key_col), F.col("text").alias("text"), "runs").mapInArrow(
+        _cut_out(least_bytes), f"`{key_col}` {read.dtypes[0][1]}, text string, passages array<struct<start:int,end:int,first_id:long>>")
