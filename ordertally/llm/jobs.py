@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.llm import decontamination, embeddings, jaccard_join, pieces, secrets, sharding, substrings, toxicity, urls, warc
+from ordertally.llm import byte_pairs, decontamination, embeddings, jaccard_join, pieces, secrets, sharding, substrings, toxicity, urls, warc
 from ordertally.sources.tables import read_table
 
-#: Folder of tokenizer models, and the model that encodes documents.
-TOKENIZER_DIR, MODEL = "TOKENIZER_DIR", "piece_bpe_32k.model"
+#: Folder of tokenizer models, the model that encodes documents as pieces, and the ranks that encode them as byte pairs.
+TOKENIZER_DIR, MODEL, RANKS = "TOKENIZER_DIR", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
 
 
 def model_file() -> str:
@@ -66,3 +66,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in each document."""
     return secrets.secret_report(read_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text that they decode to."""
+    ranks = os.path.join(os.environ[TOKENIZER_DIR], RANKS)
+    return byte_pairs.token_digests(byte_pairs.encode_text(read_table(spark, data_dir, "documents"), ranks), ranks)
