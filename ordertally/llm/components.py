@@ -9,13 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.llm.keys import unused_name
 from ordertally.session import run_folder
 from ordertally.sources.tables import write_table
 
 #: Links that a task reduces to a forest at a time.
 FOREST_LINKS = 1_000_000
-#: Column of the numbers that ``numbered`` gives to rows.
-ROW = "_row"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -23,9 +22,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, run_folder(df.sparkSession, name))
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` written and read back with a ``ROW`` number that no other row has, whatever its own keys are."""
-    return saved(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` written and read back with a number that no other row has, and the name of that new column."""
+    name = unused_name(df, "_row")
+    return saved(df.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertally.llm.components import ROW, numbered
+from ordertally.llm.components import numbered
 from ordertally.llm.textops import ALPHANUMERIC, grams, valid_grams, words_of
 
 #: Text of the benchmark that tasks hold at once.
@@ -167,7 +167,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = 13, gra
     schema = f"`{key_col}` {kind}, {HIT_SCHEMA}"
     keys = [key_col]
     if blocks > 1:
-        narrow, keys, schema = numbered(narrow), [key_col, ROW], f"`{key_col}` {kind}, {ROW} long, {HIT_SCHEMA}"
+        narrow, row = numbered(narrow)
+        keys, schema = [key_col, row], f"`{key_col}` {kind}, {row} long, {HIT_SCHEMA}"
     parts = []
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
@@ -179,7 +180,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = 13, gra
     for part in parts[1:]:
         merged = merged.unionByName(part)
     every = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return merged.groupBy(ROW).agg(F.first(key_col).alias(key_col), F.first("n_words").alias("n_words"), every("hit_words"), every("item_ids")).drop(ROW)
+    return merged.groupBy(row).agg(F.first(key_col).alias(key_col), F.first("n_words").alias("n_words"), every("hit_words"), every("item_ids")).drop(row)
 
 
 def is_contaminated(n_hit, n_words, percent: int = 5):

@@ -15,12 +15,21 @@ from pyspark.sql import functions as F
 FILTER_BITS = 1 << 24
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as set it apart from the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def _by_filter(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
-    bit = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(FILTER_BITS))
-    words = keys.select(bit.alias("_bit")).groupBy(F.expr("_bit div 64").alias("_word")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_bit % 64 as int))")).alias("_bits"))
-    has = F.expr("_bit div 64 = _word and (shiftright(_bits, cast(_bit % 64 as int)) & 1L) = 1L")
-    return df.withColumn("_bit", bit).join(F.broadcast(words), has, how).drop("_bit")
+    hashed = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(FILTER_BITS))
+    bit, word, bits = (unused_name(df, name) for name in ("_bit", "_word", "_bits"))
+    words = keys.select(hashed.alias(bit)).groupBy(F.expr(f"{bit} div 64").alias(word)) \
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({bit} % 64 as int))")).alias(bits))
+    has = F.expr(f"{bit} div 64 = {word} and (shiftright({bits}, cast({bit} % 64 as int)) & 1L) = 1L")
+    return df.withColumn(bit, hashed).join(F.broadcast(words), has, how).drop(bit)
 
 
 def likely(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -30,5 +39,5 @@ def likely(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose key is not in ``keys``; rows with a NULL key stay."""
-    exact = likely(df, keys, key).join(keys.select(key), key, "left_anti").select(df.columns)
+    exact = likely(df, keys, key).join(keys.select(key), key, "left_anti").select([F.col(f"`{column}`") for column in df.columns])
     return _by_filter(df, keys, key, "left_anti").union(exact)

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Words whose ids a task remembers, and the longest of them.
-REMEMBERED, LONGEST = 400_000, 48
+#: Bytes of words and ids that a task remembers, and the longest of these words.
+REMEMBERED_BYTES, LONGEST = 80 << 20, 48
 #: Pairs of pieces of which a task remembers whether they may be neighbours.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 300_000
 NEVER = float("-inf")
 #: Ids in one batch of results.
 BATCH_IDS = 4_000_000
@@ -50,7 +50,8 @@ class PieceCodec:
         joined = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _ in pieces)
         self.units = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, list[int]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.room = REMEMBERED_BYTES
+        self.pairs: dict[int, bool] = {}
         self.bytes_of = {i: b for b, i in enumerate(byte_ids)}
         self.spelling = [piece.replace(SPACE, " ").encode() for piece, _ in pieces]
         for i, b in self.bytes_of.items():
@@ -80,11 +81,12 @@ class PieceCodec:
 
     def may_follow(self, before: int, i: int) -> bool:
         """``stay_apart`` of two piece ids, remembered."""
-        known = self.pairs.get((before, i))
+        pair = before * len(self.pieces) + i
+        known = self.pairs.get(pair)
         if known is None:
             known = self.stay_apart(self.pieces[before][0], self.pieces[i][0])
             if len(self.pairs) < REMEMBERED_PAIRS:
-                self.pairs[before, i] = known
+                self.pairs[pair] = known
         return known
 
     def segment(self, unit: str) -> list[int]:
@@ -120,8 +122,9 @@ class PieceCodec:
                 ids = known.get(unit)
                 if ids is None:
                     ids = self.segment(unit)
-                    if len(unit) <= LONGEST and len(known) < REMEMBERED:
+                    if len(unit) <= LONGEST and self.room > 0:
                         known[unit] = ids
+                        self.room -= 250 + 2 * len(unit) + 8 * len(ids)
                 out += ids
         return out
 
@@ -131,22 +134,9 @@ class PieceCodec:
         return b"".join([spelling[i] for i in ids]).decode("utf-8", "replace")[1:]
 
 
-#: The codec of this worker process, kept with its remembered words from task to task.
-_OWN: dict[int, PieceCodec] = {}
-
-
-def own_codec(model) -> PieceCodec:
-    """The codec of a broadcast model; a worker process builds it once."""
-    key = hash((len(model.value[0]), *model.value[0], *model.value[1]))
-    if key not in _OWN:
-        _OWN.clear()
-        _OWN[key] = PieceCodec(*model.value)
-    return _OWN[key]
-
-
 def _encode(model, text_col: str, key_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = own_codec(model)
+        codec = PieceCodec(*model.value)
         for batch in batches:
             keys, first, ids, same = batch.column(key_col), 0, [], []
             for row, text in enumerate(batch.column(text_col)):
@@ -181,7 +171,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids
     model = encoded.sparkSession.sparkContext.broadcast((codec.pieces, codec.byte_ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = own_codec(model)
+        own = PieceCodec(*model.value)
         for batch in batches:
             texts = [None if x is None else own.decode(x) for x in batch.column(ids_col).to_pylist()]
             yield batch.append_column(text_col, pa.array(texts, pa.string()))

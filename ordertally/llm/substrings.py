@@ -1,10 +1,10 @@
 """Remove passages that an earlier document already has.
 
-Of the hashes of all byte strings of one length, the smallest in each window is
-an anchor.  Windows are as long as the shortest passage that counts, so two
-texts that share such a passage share an anchor in it, wherever it stands.
-Anchors are compared with their first occurrence; each run of equal ones is then
-extended byte by byte to both sides against the text where it first stood.
+A gear hash rolls over each text and cuts it where the hash is least nearby, so
+cuts follow the content, not the distance from the start: text put in or taken
+out moves only the cuts around it.  Chunks between cuts are compared by digest
+with the first place that has the same chunk.  Runs of equal chunks are then
+extended byte by byte to both sides against the text where they first stood.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordertally.llm.components import saved
 from ordertally.llm.keys import likely
-from ordertally.llm.textops import _BASE, _BYTE_VALUE, byte_chunks, mix
+from ordertally.llm.textops import _BYTE_VALUE, byte_chunks, mix, powers
 
 #: Repeated passages shorter than this many bytes stay.
 LEAST_PASSAGE = 120
@@ -28,13 +28,12 @@ LEAST_PASSAGE = 120
 LETTERS, LONGEST_WORD = rb"(?:[0-9A-Za-z]|[\xC3-\xDF][\x80-\xBF])+", 32
 WORD_START, WORD_END = re.compile(LETTERS), re.compile(LETTERS + rb"\Z")
 
-#: A document is known by its key and a hash of its text, since keys may repeat.
-PLACE = "id long, tag long, start int, first_id long, first_tag long, first_start int"
-
+#: Bytes that the gear hash covers, how far around a cut its hash is the least, and the longest chunk.
+GEAR, NEARBY, LONGEST_CHUNK = 16, 12, 128
 
-def gram_bytes(least: int) -> int:
-    """Length of the byte strings that are hashed: a power of two, about half of ``least``."""
-    return 1 << max(0, (least * 3 // 5).bit_length() - 1)
+#: A document is known by its key and a hash of its text, since keys may repeat.
+CHUNKS = "digest long, id long, tag long, start int, size int"
+RUNS = "id long, tag long, start int, size int, first_id long, first_tag long, first_start int"
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -46,70 +45,72 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the smallest strings in each ``least`` bytes of a row."""
-    gram = gram_bytes(least)
-    window = least - gram + 1
-    if len(data) < least:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-    values, width, power = _BYTE_VALUE[data], 1, np.array([_BASE])
-    while width < gram:
-        values = values[:-width] * power + values[width:]
-        width, power = 2 * width, power * power
-    values = mix(values)
-    smallest = _slide(values, window, np.minimum)
-    ends = np.repeat(offsets[1:], np.diff(offsets))[:len(smallest)]
-    smallest[np.arange(len(smallest)) + least > ends] = 0
-    edge = np.zeros(window - 1, dtype=np.uint64)
-    at = np.flatnonzero((_slide(np.concatenate([edge, smallest, edge]), window, np.maximum) == values) & (values > 0))
-    # of equal strings in a row, as in a run of one character, a few are enough
-    fresh = np.append(True, (values[at[1:]] != values[at[:-1]]) | (np.diff(at) >= window))[:len(at)]
-    since = at - at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
-    part = since // (window // 2 + 1)
-    at = at[fresh | (np.diff(part, prepend=-1) != 0)]
-    return at, values[at]
-
-
-def _anchors(least: int):
+def gear_hashes(data: np.ndarray) -> np.ndarray:
+    """The gear hash of the ``GEAR`` bytes from each place on: it doubles with each byte, which adds its own random value."""
+    values, width = _BYTE_VALUE[data], 1
+    while width < GEAR:
+        values = (values[:-width] << np.uint64(width)) + values[width:]
+        width *= 2
+    return mix(values)
+
+
+def chunks(data: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, sizes and digests of the chunks of some rows; rows shorter than ``least`` have none.
+
+    A digest covers the chunk and the ``GEAR`` bytes behind it, which made the cut.
+    Stretches without a cut are divided into chunks of ``LONGEST_CHUNK`` bytes.
+    """
+    first, last = offsets[:-1][np.diff(offsets) >= least], offsets[1:][np.diff(offsets) >= least]
+    if not len(first):
+        return tuple(np.empty(0, dtype=kind) for kind in (np.int64, np.int64, np.uint64))
+    hashes = gear_hashes(data)
+    edge = np.full(NEARBY, np.iinfo(np.uint64).max, dtype=np.uint64)
+    around = _slide(np.concatenate([edge, hashes, edge]), NEARBY, np.minimum)
+    cuts = np.flatnonzero((hashes <= around[:len(hashes)]) & (hashes <= around[NEARBY + 1:]))
+    # where a word repeats, so does the least hash: of such cuts, one in each ``NEARBY`` bytes is enough
+    group = np.maximum.accumulate(np.where(np.diff(cuts, prepend=-LONGEST_CHUNK) > NEARBY, np.arange(len(cuts)), 0))
+    cuts = cuts[np.diff((cuts - cuts[group]) // NEARBY + group, prepend=-1) != 0]
+    row = np.searchsorted(first, cuts, side="right") - 1
+    cuts = cuts[(row >= 0) & (cuts - NEARBY >= first[row]) & (cuts + NEARBY + GEAR <= last[row])]
+    starts = np.union1d(cuts, first)
+    end = last[np.searchsorted(first, starts, side="right") - 1]
+    sizes = np.minimum(np.append(starts[1:], len(data)), end) - starts
+    parts = -(-sizes // LONGEST_CHUNK)
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts, end = np.repeat(starts, parts) + part * LONGEST_CHUNK, np.repeat(end, parts)
+    sizes = np.minimum(np.repeat(sizes, parts) - part * LONGEST_CHUNK, LONGEST_CHUNK)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    content = np.add.reduceat(_BYTE_VALUE[data[np.repeat(starts, sizes) + place]] * powers(LONGEST_CHUNK)[place], np.cumsum(sizes) - sizes)
+    behind = starts + sizes + GEAR <= end
+    tail = np.where(behind, hashes[np.minimum(starts + sizes, len(hashes) - 1)], np.uint64(0))
+    return starts, sizes + GEAR * behind, mix(content ^ mix(tail + sizes.astype(np.uint64)))
+
+
+def _chunks(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, tags = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for first, data, offsets in byte_chunks(batch.column(2)):
-                at, values = anchors(data, offsets, least)
-                row = np.searchsorted(offsets, at, side="right") - 1
+                starts, sizes, digests = chunks(data, offsets, least)
+                row = np.searchsorted(offsets, starts, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values.view(np.int64)), pa.array(ids[first + row]), pa.array(tags[first + row]), pa.array((at - offsets[row]).astype(np.int32))],
-                    ["digest", "id", "tag", "start"])
+                    [pa.array(digests.view(np.int64)), pa.array(ids[first + row]), pa.array(tags[first + row]), pa.array((starts - offsets[row]).astype(np.int32)),
+                     pa.array(sizes.astype(np.int32))], ["digest", "id", "tag", "start", "size"])
     return run
 
 
-def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From anchors in order of digest, id, tag and place: all but the first of each digest, with the first one's place."""
-    digest, last = None, None
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From repeated chunks in order of both documents, shift and place: stretches that they cover without a gap."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        digests, *own = (c.to_numpy() for c in batch.columns)
-        new = np.append(digest is None or digests[0] != digest, digests[1:] != digests[:-1])
-        at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-        first = [x[at] if last is None else np.where(at < 0, y, x[at]).astype(x.dtype) for x, y in zip(own, last or own)]
-        digest, last = digests[-1], [x[-1] for x in first]
-        copy = np.any([x != y for x, y in zip(own, first)], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(x[copy]) for x in own + first], ["id", "tag", "start", "first_id", "first_tag", "first_start"])
-
-
-def _runs(gram: int):
-    """From copies in order of both documents, shift and place: stretches that their anchors cover without a gap."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            own = [c.to_numpy() for c in batch.columns]
-            start, shift = own[2], own[2] - own[5]
-            new = np.any([x[1:] != x[:-1] for x in (own[0], own[1], own[3], own[4], shift)], axis=0) | (np.diff(start) > gram)
-            first, last = np.flatnonzero(np.append(True, new)), np.flatnonzero(np.append(new, True))
-            yield pa.RecordBatch.from_arrays([*(pa.array(x[first]) for x in own), pa.array(start[last] + np.int32(gram))], [*batch.schema.names, "end"])
-    return run
+        row, tag, start, size, first_row, first_tag, first_start = (c.to_numpy() for c in batch.columns)
+        other = np.any([x[1:] != x[:-1] for x in (row, tag, first_row, first_tag, start - first_start)], axis=0)
+        new = other | (start[1:] > (start + size)[:-1])
+        first, last = np.flatnonzero(np.append(True, new)), np.flatnonzero(np.append(new, True))
+        covered = (start + size)[last] - start[first]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[first], tag[first], start[first], covered, first_row[first], first_tag[first], first_start[first])],
+                                         batch.schema.names)
 
 
 def whole_words(data: bytes, start: int, end: int) -> tuple[int, int]:
@@ -169,20 +170,26 @@ def _cut_out(least: int):
 
 
 def repeated_runs(read: DataFrame, least: int) -> DataFrame:
-    """Per document (id and tag) of ``read``: ``runs`` that an earlier place has too, with the bytes around that place."""
-    gram = gram_bytes(least)
-    found = read.where("id is not null and text is not null").select("id", "tag", "text").mapInArrow(_anchors(least), "digest long, id long, tag long, start int")
-    copies = found.repartition("digest").sortWithinPartitions("digest", "id", "tag", "start").mapInArrow(_copies, PLACE)
-    runs = saved(copies.repartition("id", "tag").sortWithinPartitions("id", "tag", "first_id", "first_tag", F.expr("start - first_start"), "start")
-                 .mapInArrow(_runs(gram), PLACE + ", end int"), "runs")
-    firsts = runs.select(F.col("first_id").alias("id"), F.col("first_tag").alias("tag")).distinct()
-    texts = likely(read, firsts, "id").select("id", "tag", "text").join(firsts, ["id", "tag"], "left_semi").dropDuplicates(["id", "tag"]) \
+    """Per document (id and tag) of ``read``: ``runs`` that an earlier place has too, with the bytes around that place.
+
+    Digests that occur once are settled by an aggregate.  Only the other chunks,
+    found by cutting the texts again, are joined with the first place of their digest.
+    """
+    found = read.where("id is not null and text is not null").select("id", "tag", "text").mapInArrow(_chunks(least), CHUNKS)
+    often = saved(found.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-chunks")
+    places = saved(likely(found, often, "digest").join(often, "digest"), "chunk-places")
+    firsts = places.where("id = first_id").groupBy("digest").agg(F.min(F.struct("tag", "start")).alias("first")) \
+        .select("digest", F.col("first.tag").alias("first_tag"), F.col("first.start").alias("first_start"))
+    copies = places.join(firsts, "digest").where("id != first_id or tag != first_tag or start != first_start") \
+        .select("id", "tag", "start", "size", "first_id", "first_tag", "first_start")
+    runs = saved(copies.repartition("id", "tag").sortWithinPartitions("id", "tag", "first_id", "first_tag", F.expr("start - first_start"), "start").mapInArrow(_runs, RUNS), "runs")
+    origins = runs.select(F.col("first_id").alias("id"), F.col("first_tag").alias("tag")).distinct()
+    texts = likely(read, origins, "id").select("id", "tag", "text").join(origins, ["id", "tag"], "left_semi").dropDuplicates(["id", "tag"]) \
         .select(F.col("id").alias("first_id"), F.col("tag").alias("first_tag"), F.col("text").cast("binary").alias("body"))
-    reach = least - gram
     around = runs.join(texts, ["first_id", "first_tag"]).select(
-        "id", "tag", "start", "end", "first_id",
-        F.expr(f"substring(body, greatest(first_start - {reach}, 0) + 1, least(first_start, {reach}))").alias("before"),
-        F.expr(f"substring(body, first_start + end - start + 1, {reach})").alias("after"))
+        "id", "tag", "start", (F.col("start") + F.col("size")).alias("end"), "first_id",
+        F.expr(f"substring(body, greatest(first_start - {least}, 0) + 1, least(first_start, {least}))").alias("before"),
+        F.expr(f"substring(body, first_start + size + 1, {least})").alias("after"))
     return around.groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end", "first_id", "before", "after")).alias("runs"))
 
 

@@ -82,6 +82,25 @@ def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
+def _word_hashes(low: np.ndarray, inside: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hash of each word, summed up over slices of a long text; a word may span several."""
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    if not len(starts):
+        return hashes
+    power = powers(int(lengths.max()) + 1)
+    for begin in range(int(starts[0]), len(low), CHUNK_BYTES):
+        end = min(len(low), begin + CHUNK_BYTES)
+        first, last = np.searchsorted(starts, begin, side="right") - 1, np.searchsorted(starts, end)
+        own = np.append(begin, starts[first + 1:last])
+        place = np.arange(begin, end) - np.repeat(starts[first:last], np.diff(np.append(own, end)))
+        outside = ~inside[begin:end]
+        place[outside] = 0
+        value = _BYTE_VALUE[low[begin:end]] * power[place]
+        value[outside] = 0
+        hashes[first:last] += np.add.reduceat(value, own - begin)
+    return mix(hashes)
+
+
 def words_of(texts: pa.Array, allowed: np.ndarray) -> Iterator[Words]:
     """Hashed words of every row, A-Z read as a-z."""
     for row, data, offsets in byte_chunks(texts):
@@ -94,15 +113,7 @@ def words_of(texts: pa.Array, allowed: np.ndarray) -> Iterator[Words]:
         ends[:-1] &= ~inside[1:] | edge[1:-1]
         starts = np.flatnonzero(begins)
         lengths = np.flatnonzero(ends) + 1 - starts
-        if len(starts):
-            place = np.arange(len(low)) - np.repeat(np.append(0, starts), np.diff(np.append(np.append(0, starts), len(low))))
-            place[~inside] = 0
-            value = _BYTE_VALUE[low] * powers(int(lengths.max()) + 1)[place]
-            value[~inside] = 0
-            hashes = mix(np.add.reduceat(value, starts))
-        else:
-            hashes = np.empty(0, dtype=np.uint64)
-        yield Words(row, hashes, np.searchsorted(starts, offsets), starts, lengths, low)
+        yield Words(row, _word_hashes(low, inside, starts, lengths), np.searchsorted(starts, offsets), starts, lengths, low)
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:

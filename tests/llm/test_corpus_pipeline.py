@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -16,3 +19,18 @@ def test_rows_with_repeated_or_missing_keys_are_dropped_one_by_one(spark, scratc
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[i] for i in (1, 2, 4, 8, 9, 10)]))
     clean = corpus_pipeline.without_benchmark(spark, docs, scratch)
     assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, [rows[i] for i in (0, 1, 2, 3, 4, 5, 6, 9, 10)]))
+
+
+@pytest.mark.parametrize("stage", [stage for name, stage in corpus_pipeline.STAGES[:-1]])
+def test_extra_columns_come_back_unchanged(spark, scratch, stage):
+    text = " ".join(f"w{i}" for i in range(60))
+    spark.createDataFrame([(1, " ".join(f"b{i}" for i in range(60)))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    extra = ["row", "_row", "_bit", "_bits", "_word", "score", "id"]
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, "alone"), (4, None)], "doc_id long, text string") \
+        .withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in extra})
+    kept = stage(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    rows = {r.doc_id: r for r in docs.collect()}
+    found = kept.collect()
+    assert {3, 4} <= {r.doc_id for r in found} and all(r == rows[r.doc_id] for r in found)
