@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.llm import decontamination, jaccard_join, jobs, pieces, secrets, toxicity
-from ordertally.llm.components import ROW, numbered, saved
+from ordertally.llm.components import numbered, saved
 from ordertally.llm.keys import without_keys
 from ordertally.sources.tables import read_table
 
@@ -26,20 +26,22 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows are told apart by number, since a doc_id may repeat or be NULL; NULL counts as the largest.
     """
-    rows = numbered(docs)
-    groups = saved(jaccard_join.similar_groups(rows, words=5, percent=80, key_col=ROW, part=3), "groups")
-    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id") \
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")).select(F.col("first")[ROW].alias(ROW))
-    copies = groups.join(first, ROW, "left_anti").select(ROW)
-    return without_keys(rows, saved(copies, "near-copies"), ROW).drop(ROW)
+    rows, row = numbered(docs)
+    texts = rows.select(F.col(row).alias("row"), "doc_id", "text")
+    groups = saved(jaccard_join.similar_groups(texts, words=5, percent=80, key_col="row", part=3), "groups")
+    first = groups.join(texts.select("row", "doc_id"), "row").groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select(F.col("first.row"))
+    copies = groups.join(first, "row", "left_anti").select(F.col("row").alias(row))
+    return without_keys(rows, saved(copies, "near-copies"), row).drop(row)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents less than a twentieth of whose words repeat passages of ``benchmark``."""
-    rows = numbered(docs)
-    found = decontamination.benchmark_overlap(rows.withColumnRenamed(ROW, "row"), read_table(spark, data_dir, "benchmark"), key_col="row")
-    bad = found.where(decontamination.is_contaminated(F.size("hit_words"), F.col("n_words"))).select(F.col("row").alias(ROW))
-    return without_keys(rows, saved(bad, "contaminated"), ROW).drop(ROW)
+    rows, row = numbered(docs)
+    texts = rows.select(F.col(row).alias("row"), "text")
+    found = decontamination.benchmark_overlap(texts, read_table(spark, data_dir, "benchmark"), key_col="row")
+    bad = found.where(decontamination.is_contaminated(F.size("hit_words"), F.col("n_words"))).select(F.col("row").alias(row))
+    return without_keys(rows, saved(bad, "contaminated"), row).drop(row)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
