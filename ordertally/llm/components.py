@@ -15,6 +15,8 @@ from ordertally.sources.tables import write_table
 
 #: Links that a task reduces to a forest at a time.
 FOREST_LINKS = 1_000_000
+#: Each node with a smaller one that it is tied to.
+FOREST = "u long, v long"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -42,7 +44,7 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[tied], nodes[root[tied]]
 
 
-def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Forests of up to ``FOREST_LINKS`` links at a time."""
     held, count = [], 0
 
@@ -70,8 +72,12 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     and that one to none.  No round makes more links than it was given, so hub
     nodes cost no more than their links.  NULL ends and self-links are ignored.
     """
-    edges = saved(links.where(F.col(a) != F.col(b)).select(F.col(a).cast("long"), F.col(b).cast("long"))
-                  .mapInArrow(_forests, "u long, v long").distinct(), "links")
+    return joined(links.where(F.col(a) != F.col(b)).select(F.col(a).cast("long"), F.col(b).cast("long")).mapInArrow(forests, FOREST))
+
+
+def joined(trees: DataFrame) -> DataFrame:
+    """``components`` of links that tasks have already reduced to ``forests``."""
+    edges = saved(trees.distinct(), "links")
     while True:
         tied = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
         above = tied.select(F.col("u").alias("v"), "m")

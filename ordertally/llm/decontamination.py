@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.llm.components import numbered
+from ordertally.llm.tasks import gives_back_memory
 from ordertally.llm.textops import ALPHANUMERIC, grams, valid_grams, words_of
 
 #: Text of the benchmark that tasks hold at once.
@@ -130,6 +131,7 @@ def _lists(rows: np.ndarray, values: np.ndarray, n: int, kind: pa.DataType) -> p
 
 
 def _matcher(index_of, text_col: str, key_cols: list[str]):
+    @gives_back_memory
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = index_of.value
         for batch in batches:

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertally.llm.components import components, in_block_pairs, saved
+from ordertally.llm.components import FOREST, components, forests, in_block_pairs, joined, saved
 from ordertally.llm.keys import likely
+from ordertally.llm.tasks import gives_back_memory
 from ordertally.llm.textops import SPACED, grams, mix, words_of
 
 #: Candidates compared by one task: at most about so many documents and shingles.
@@ -132,6 +133,7 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def _measure(words: int):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), _node(s)) for _, s in shingle_sets(batch.column(1), words)]
@@ -142,6 +144,7 @@ def _measure(words: int):
 
 
 def _looked_up(words: int, part: int):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
@@ -167,6 +170,7 @@ def may_link(texts: DataFrame, nodes: DataFrame, words: int, percent: int, part:
 
 
 def _entries(words: int, percent: int):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
@@ -194,6 +198,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(words: int):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
@@ -272,8 +277,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key_col:
         first = saved(first, "may-link")
         read = saved(likely(read, first, "id").join(first, "id", "left_semi"), "texts")
     entries = read.select("text").mapInArrow(_entries(words, percent), "entry long, node long")
-    shared = entries.repartition("entry").sortWithinPartitions("entry", "node").mapInArrow(_shared, "a long, b long")
-    clusters = saved(components(shared, "a", "b"), "clusters")
+    # one function for both steps: two in a row would take two Python workers a task
+    shared = entries.repartition("entry").sortWithinPartitions("entry", "node").mapInArrow(gives_back_memory(lambda batches: forests(_shared(batches))), FOREST)
+    clusters = saved(joined(shared), "clusters")
 
     sized = clusters.join(nodes, "node")
     weight = sized.groupBy("component").agg(F.greatest(
@@ -284,7 +290,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key_col:
     dealt = sets.mapInArrow(_sets(words), "node long, cluster long, blocks int, shingles array<long>")
     links = in_block_pairs(dealt, "node").select("node", "cluster", "i", "j", "shingles").groupBy("cluster", "i", "j") \
         .applyInArrow(_compare(percent), "a long, b long")
-    tied = components(links, "a", "b").join(nodes, "node")
+    tied = components(saved(links, "similar"), "a", "b").join(nodes, "node")
     least = tied.groupBy("component").agg(F.min("first_id").alias("component_id"))
     member = tied.join(least, "component").select("node", "component_id")
     alone = nodes.join(member, "node", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ordertally.llm.tasks import gives_back_memory
+
 SPACE = "▁"
 #: Bytes of words and ids that a task remembers, and the longest of these words.
 REMEMBERED_BYTES, LONGEST = 80 << 20, 48
@@ -135,6 +137,7 @@ class PieceCodec:
 
 
 def _encode(model, text_col: str, key_col: str):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(*model.value)
         for batch in batches:
@@ -170,6 +173,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "piece_ids
     codec = PieceCodec.from_file(model_file)
     model = encoded.sparkSession.sparkContext.broadcast((codec.pieces, codec.byte_ids))
 
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = PieceCodec(*model.value)
         for batch in batches:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.llm.tasks import gives_back_memory
 from ordertally.llm.textops import LOWER, byte_chunks
 
 #: A set of alternatives is followed letter by letter up to this many strings.
@@ -151,6 +152,7 @@ def spans_in(text: str, rules: list[tuple[int, re.Pattern, Rule]]) -> list[tuple
 
 
 def _scan(rules: tuple[Rule, ...], redact: str | None, text_col: str):
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TrigramIndex(rules)
         ready = [(i, re.compile(r.pattern, re.ASCII), r) for i, r in enumerate(rules)]

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.llm.tasks import gives_back_memory
 from ordertally.llm.textops import ALPHANUMERIC, Words, _BYTE_VALUE, mix, powers, words_of
 
 #: Bytes of the word beginnings that are terms of their own.
@@ -111,6 +112,7 @@ def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray) -> Model:
     return Model(bias, terms[keep], weights, factors)
 
 
+@gives_back_memory
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in words_of(batch.column("text"), ALPHANUMERIC):
@@ -156,6 +158,7 @@ def toxicity_scores(docs: DataFrame, model: Model, key_col: str = "doc_id", text
     """Key and ``score`` (0 to 1) of every row, judged by its whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*shared.value)
         for batch in batches:
@@ -169,6 +172,7 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.7, text_col:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*shared.value)
         for batch in batches:
