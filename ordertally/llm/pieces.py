@@ -25,9 +25,9 @@ from ordertally.llm.tasks import gives_back_memory
 
 SPACE = "▁"
 #: Bytes of words and ids that a task remembers, and the longest of these words.
-REMEMBERED_BYTES, LONGEST = 80 << 20, 48
+REMEMBERED_BYTES, LONGEST = 24 << 20, 48
 #: Pairs of pieces of which a task remembers whether they may be neighbours.
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_PAIRS = 100_000
 NEVER = float("-inf")
 #: Ids in one batch of results.
 BATCH_IDS = 4_000_000
