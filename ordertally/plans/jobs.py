@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.operators import accounts, cart, catalog, checkouts, crm, designers, feed, ledger, reconcile, \
-    samples, web_orders
+from ordertally.operators import accounts, backlog, baskets, cart, catalog, checkouts, crm, customers, designers, feed, forecast, ledger, \
+    lifecycle, matching, reconcile, samples, visits, web_orders
 from ordertally.plans import defaults as D
 from ordertally.session import run_folder
 from ordertally.sources.tables import read_table, table_path, write_load, write_monthly_table, write_table
@@ -502,3 +502,51 @@ def append_visibility_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = os.path.join(run_folder(spark, "visibility"), "visibility")
     return accounts.append_visibility(accounts.visibility_grants(_t(spark, data_dir, "account")), target)
 
+
+
+# ---- orders, customers and visits over time ---------------------------------------------------
+
+def items_ordered_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items that are ordered together, with their lift."""
+    return baskets.items_ordered_together(_t(spark, data_dir, "sales_details"))
+
+
+def item_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly demand per item, forecast and actual."""
+    return forecast.item_demand_forecast(_t(spark, data_dir, "sales_details"))
+
+
+def order_lifecycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage each web order has reached, and when."""
+    return lifecycle.order_lifecycle(*[_t(spark, data_dir, name) for name in ("web_order", "order_details", "sales_details")])
+
+
+def opportunity_conversions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web orders, checkouts and booked sales of each CRM opportunity."""
+    tables = ("opportunities", "order_extension", "web_order", "sold_order", "sales_details")
+    return lifecycle.opportunity_conversions(*[_t(spark, data_dir, name) for name in tables])
+
+
+def daily_open_order_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open lines and their value per branch and day."""
+    return backlog.daily_open_order_value(_t(spark, data_dir, "sales_details"))
+
+
+def missing_checkout_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely checkout of each web order without one."""
+    return matching.missing_checkout_links(*[_t(spark, data_dir, name) for name in ("web_order", "order_extension", "sold_order")])
+
+
+def reorder_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time until customers of each type order again."""
+    return customers.reorder_survival(_t(spark, data_dir, "sold_order"), _t(spark, data_dir, "account"))
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of customers by recency, frequency and value."""
+    return customers.customer_segments(_t(spark, data_dir, "sold_order"))
+
+
+def visitor_session_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of web visitors and the steps each took towards a purchase."""
+    return visits.visitor_session_funnel(_t(spark, data_dir, "events"))

@@ -5,9 +5,16 @@ uses the same default parameters as the jobs.  The statements live beside the
 report code; this module only gathers them by report name.
 """
 
-from ordertally.operators import accounts, cart, catalog, checkouts, crm, designers, ledger, reconcile, web_orders
+from ordertally.operators import accounts, backlog, baskets, cart, catalog, checkouts, crm, customers, designers, ledger, lifecycle, matching, reconcile, \
+    visits, web_orders
 
 ORACLE_SQL: dict[str, str] = {
+    "items_ordered_together": baskets.ITEMS_ORDERED_TOGETHER_SQL,
+    "order_lifecycle": lifecycle.ORDER_LIFECYCLE_SQL,
+    "daily_open_order_value": backlog.DAILY_OPEN_ORDER_VALUE_SQL,
+    "missing_checkout_links": matching.MISSING_CHECKOUT_LINKS_SQL,
+    "reorder_survival": customers.REORDER_SURVIVAL_SQL,
+    "visitor_session_funnel": visits.VISITOR_SESSION_FUNNEL_SQL,
     "booked_orders_ledger": ledger.BOOKED_ORDERS_LEDGER_SQL,
     "booked_sales_by_branch_month": ledger.BOOKED_SALES_BY_BRANCH_MONTH_SQL,
     "booked_sales_by_customer": ledger.BOOKED_SALES_BY_CUSTOMER_SQL,

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["sales_details", "sold_order", "web_order", "order_extension", "cart_item", "order_details",
-          "order_item", "account", "web_user", "product", "category", "opportunities"]
+          "order_item", "account", "web_user", "product", "category", "opportunities", "funnel_activity", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
