@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from ordertally.functions.calendar import business_day_of_month, business_day_of_month_py, month_start, \
     month_to_date, same_month
 from ordertally.functions.literals import as_date
-from ordertally.session import ensure_checkpoint_dir
 from ordertally.sources.schemas import columns_of
-from ordertally.sources.versioned import merge_replace_groups, read_latest, write_next
 
 OPPORTUNITY_COLUMNS = columns_of("opportunities")
 
@@ -41,60 +39,25 @@ def opportunity_current_state(opportunities: DataFrame) -> DataFrame:
 def opportunity_status_history(opportunities: DataFrame) -> DataFrame:
     """Validity intervals of each opportunity's status from its successive snapshots.
 
-    Identical re-extracts collapse first.  The snapshots are then grouped by
-    (opportunity, month of snapshot) so no window holds more than one
-    opportunity-month of snapshots: a snapshot's previous status comes from
-    its bucket, or for a bucket's first snapshot from the last status of the
-    opportunity's previous bucket (one row per opportunity and month).  A
-    run's end is the next run start in its bucket, or the first run start of
-    the next bucket that has one.
+    Identical re-extracts collapse first.  One row per opportunity and extract is
+    left, so a window over an opportunity holds as many rows as there were extracts.
     """
-    points = (opportunities.select("opportunity_id", "snapshot_ts", "status").distinct()
-              .withColumn("_bucket", F.date_trunc("month", F.col("snapshot_ts"))))
-    keys = ["opportunity_id", "_bucket"]
-    in_bucket = Window.partitionBy(*keys).orderBy("snapshot_ts")
-    by_bucket = Window.partitionBy("opportunity_id").orderBy("_bucket")
-    local = (points.withColumn("_prev", F.lag("status").over(in_bucket))
-             .withColumn("_first", F.row_number().over(in_bucket) == 1))
-    buckets = (points.groupBy(*keys).agg(F.max_by("status", "snapshot_ts").alias("_last"))
-               .select(*keys, F.lag("_last").over(by_bucket).alias("_prev_bucket"),
-                       (F.row_number().over(by_bucket) == 1).alias("_first_bucket")))
-    marked = local.join(buckets, keys)
-    previous = F.when(F.col("_first"), F.col("_prev_bucket")).otherwise(F.col("_prev"))
-    opens_run = (F.col("_first") & F.col("_first_bucket")) | ~previous.eqNullSafe(F.col("status"))
-    starts = marked.filter(opens_run).select(*keys, "snapshot_ts", "status")
-    next_start = (starts.groupBy(*keys).agg(F.min("snapshot_ts").alias("_first_start"))
-                  .select(*keys, F.lead("_first_start").over(by_bucket).alias("_next_bucket_start")))
-    return (starts.withColumn("_next", F.lead("snapshot_ts").over(in_bucket))
-            .join(next_start, keys)
-            .select("opportunity_id", "status", F.col("snapshot_ts").alias("valid_from"),
-                    F.coalesce(F.col("_next"), F.col("_next_bucket_start")).alias("valid_to")))
+    in_time = Window.partitionBy("opportunity_id").orderBy("snapshot_ts")
+    points = opportunities.select("opportunity_id", "snapshot_ts", "status").distinct() \
+        .withColumns({"_previous": F.lag("status").over(in_time), "_first": F.row_number().over(in_time) == 1})
+    return points.where(F.col("_first") | ~F.col("_previous").eqNullSafe(F.col("status"))) \
+        .select("opportunity_id", "status", F.col("snapshot_ts").alias("valid_from"), F.lead("snapshot_ts").over(in_time).alias("valid_to"))
 
 
 def merge_status_history(target: str, opportunities: DataFrame) -> DataFrame:
-    """Merge a batch of extracts into the status history table at ``target``.
-
-    The table keeps the distinct (opportunity, snapshot, status) points it
-    has seen in ``<target>/points`` beside the runs in ``<target>/history``.
-    A batch adds its points; the runs of every opportunity it touches are
-    rebuilt from all of that opportunity's points and replace its old runs,
-    so late or repeated snapshots land where they belong and replaying a
-    batch changes nothing.  Returns the merged history.
+    """Add a batch of extracts to the snapshots at ``target`` and return the history of all of them.
+
+    Only what the history needs is kept.  Intervals are built when read, so late
+    snapshots land where they belong and a repeated batch changes nothing.
     """
-    spark = opportunities.sparkSession
-    ensure_checkpoint_dir(spark)
-    fresh = opportunities.select("opportunity_id", "snapshot_ts", "status").distinct()
-    old_points = read_latest(spark, f"{target}/points", fresh.schema)
-    if old_points is None:
-        points = write_next(fresh, f"{target}/points")
-    else:
-        touched = fresh.select("opportunity_id").distinct()
-        carried = old_points.join(touched, "opportunity_id", "left_semi")
-        merged = carried.unionByName(fresh).distinct().checkpoint()
-        points = merge_replace_groups(f"{target}/points", merged, ["opportunity_id"])
-    touched_points = points.join(fresh.select("opportunity_id").distinct(), "opportunity_id", "left_semi")
-    return merge_replace_groups(f"{target}/history", opportunity_status_history(touched_points),
-                                ["opportunity_id"])
+    points = opportunities.select("opportunity_id", "snapshot_ts", "status").distinct()
+    points.write.mode("append").parquet(target)
+    return opportunity_status_history(opportunities.sparkSession.read.schema(points.schema).parquet(target))
 
 
 def qualifies_assigned() -> Column:
@@ -352,8 +315,7 @@ WHERE year(order_created_date) = 2018 AND month(order_created_date) = 3 AND chec
 """
 
 MTD_LEADS_SQL = f"""
-WITH cur AS ({CURRENT_STATE_SQL})
-SELECT count(DISTINCT contact_id) AS value FROM cur WHERE {_mtd_sql('created_date')}
+SELECT count(DISTINCT contact_id) AS value FROM funnel_activity WHERE source = 'contacts' AND {_mtd_sql('created_date')}
 """
 
 MONTHLY_OPPORTUNITY_FUNNEL_SQL = f"""

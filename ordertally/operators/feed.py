@@ -26,22 +26,25 @@ def approved_order_feed(web_order: DataFrame, cart_item: DataFrame, product: Dat
                         site: DataFrame | None = None, item_sequence: DataFrame | None = None,
                         instructions: DataFrame | None = None, customer_address: DataFrame | None = None,
                         order_address: DataFrame | None = None, branch: DataFrame | None = None,
-                        shipping_option: DataFrame | None = None, limit: int | None = 10000) -> DataFrame:
+                        shipping_option: DataFrame | None = None, configuration: DataFrame | None = None, limit: int | None = 10000) -> DataFrame:
     """Approved lines with ship-to, configuration and build sequence, sorted and capped.
 
     Optional lookups: ``site`` (``base_customer_number``; site base accounts
     are left out), ``item_sequence`` (``build_warehouse``, ``type``, ``value``,
     ``sequence``), ``instructions`` (``cart_item_id``,
-    ``configuration_instructions``), ``customer_address`` (``customer_number``,
+    ``configuration_instructions`` and optionally ``product_category``), ``customer_address`` (``customer_number``,
     ``customer_ship_to_number``; the account must have one, and the ship-to
     falls back from the order's to the account's own to its lowest),
     ``order_address`` (``order_id``, ``address_is_ship_to`` and optionally
     ``shipping_option_id``; the order must have a ship-to address), ``branch`` (``branch_number``, ``warehouse``) and
     ``shipping_option`` (``option_id``, ``service_code``, ``carrier_id``,
     ``carrier_name``, matched to the option of the ship-to address; an unknown
-    option leaves them NULL).  Rows
-    sort by order id and system number, with the cart line id breaking ties
-    so the cap is repeatable.
+    option leaves them NULL) and ``configuration`` (``system_number``,
+    ``product_category``, ``segno``, ``forwo``).  A line has a row for each
+    configured segment of its system and category, or one if there is none.
+    ``segno`` is on selected lines only, and lines of unknown category (``UNK``)
+    are always for a work order (``forwo``).  Rows sort by order id and system
+    number, with the cart line id and segment breaking ties so the cap is repeatable.
     """
     o = web_order.filter(F.col("order_status") == APPROVED).alias("o")
     ci = cart_item.alias("ci")
@@ -102,18 +105,28 @@ def approved_order_feed(web_order: DataFrame, cart_item: DataFrame, product: Dat
         sequence = F.coalesce(F.col("_seq"), F.col("_fseq"))
     else:
         sequence = F.lit(None).cast("int")
+    category_known = instructions is not None and "product_category" in instructions.columns
     if instructions is not None:
-        ins = instructions.select(F.col("cart_item_id").alias("_ic"), "configuration_instructions")
+        own_category = F.col("product_category") if category_known else F.lit(None).cast("string")
+        ins = instructions.select(F.col("cart_item_id").alias("_ic"), "configuration_instructions", own_category.alias("_category"))
         lines = lines.join(ins, F.col("ci.cart_item_id") == F.col("_ic"), "left")
         instr = F.col("configuration_instructions")
     else:
         instr = F.lit(None).cast("string")
+        lines = lines.withColumn("_category", F.lit(None).cast("string"))
+    segment, for_work_order = F.lit(None).cast("int"), F.lit(None).cast("int")
+    if configuration is not None:
+        if not category_known:
+            raise ValueError("a configuration needs instructions with a product_category")
+        segments = configuration.select(F.col("system_number").alias("_cs"), F.col("product_category").alias("_cc"), F.col("segno").alias("_segno"), F.col("forwo").alias("_forwo"))
+        lines = lines.join(segments, (F.col("ci.system_number") == F.col("_cs")) & (F.col("_category") == F.col("_cc")), "left")
+        segment, for_work_order = F.when(F.col("ci.selected") == 1, F.col("_segno")), F.col("_forwo")
     feed = lines.select(
         F.col("o.order_id").alias("oid"), F.col("ci.system_number").alias("sysno"),
         branch_code(F.col("cust.branch_number")).alias("branch_number"),
         F.col("ci.create_date").alias("cart_item_create_date"), "ci.cart_item_id", "ci.cart_item_status",
         "o.comments", "u.customer_number",
-        F.when(F.col("ci.build_warehouse") == "UNK", F.lit(1)).alias("forwo"),
+        F.when(F.col("_category") == "UNK", F.lit(1)).otherwise(for_work_order).alias("forwo"), segment.alias("segno"),
         "o.is_bid_sale", ship_to.alias("customer_ship_to_number"),
         F.col("o.create_date").alias("order_create_date"), "o.order_freight", "o.order_id", "o.order_number",
         "o.order_status", "o.order_tax", "o.order_total", "o.payment_method", "o.po_number",
@@ -132,7 +145,7 @@ def approved_order_feed(web_order: DataFrame, cart_item: DataFrame, product: Dat
         phone_rest(F.col("u.phone_number")).alias("phone"),
     )
     feed = feed.orderBy(F.col("order_id").asc_nulls_first(), F.col("system_number").asc_nulls_first(),
-                        F.col("cart_item_id"))
+                        F.col("cart_item_id"), F.col("segno"), F.col("forwo"))
     return feed.limit(limit) if limit is not None else feed
 
 

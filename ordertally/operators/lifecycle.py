@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ordertally.functions.money import TOTAL_DECIMAL, total8
 from ordertally.functions.rows import row_digest
-from ordertally.operators.crm import opportunity_current_state
-from ordertally.operators.ledger import ledger_rows
+from ordertally.operators.checkouts import CHECKOUT_TOTALS_SQL
+from ordertally.operators.crm import OPPORTUNITY_CURRENT_STATE_SQL, opportunity_current_state
+from ordertally.operators.ledger import BOOKED_ORDERS_LEDGER_SQL, ledger_rows
 
 
 def order_lifecycle(web_order: DataFrame, order_details: DataFrame, sales_details: DataFrame) -> DataFrame:
@@ -80,3 +81,16 @@ def opportunity_conversions(opportunities: DataFrame, order_extension: DataFrame
         .join(numbers.join(booked, "order_number").groupBy("opportunity_id").agg(F.sum("sales").cast(TOTAL_DECIMAL).alias("booked_sales")), "opportunity_id", "left") \
         .select("opportunity_id", "status", "created_date", "crm_amount", F.coalesce("web_orders", F.lit(0).cast("long")).alias("web_orders"), "first_order_at",
                 "checkout_total8", "booked_sales")
+
+
+OPPORTUNITY_CONVERSIONS_SQL = f"""
+WITH state AS ({OPPORTUNITY_CURRENT_STATE_SQL.strip().rstrip(";")}), ledger AS ({BOOKED_ORDERS_LEDGER_SQL.strip().rstrip(";")}), totals AS ({CHECKOUT_TOTALS_SQL.strip().rstrip(";")}),
+x AS (SELECT DISTINCT opportunity_id, cabinet_order_id, sold_order_id FROM order_extension WHERE opportunity_id IS NOT NULL),
+o AS (SELECT DISTINCT x.opportunity_id, w.order_id, w.order_number, w.create_date FROM x JOIN web_order w ON w.order_id = x.cabinet_order_id),
+i AS (SELECT opportunity_id FROM state WHERE opportunity_id IS NOT NULL UNION SELECT opportunity_id FROM x)
+SELECT i.opportunity_id, s.status, s.created_date, s.checkout_amount AS crm_amount, (SELECT count(*) FROM o WHERE o.opportunity_id = i.opportunity_id) AS web_orders,
+       (SELECT min(create_date) FROM o WHERE o.opportunity_id = i.opportunity_id) AS first_order_at,
+       (SELECT sum(total8) FROM totals WHERE sold_order_id IN (SELECT sold_order_id FROM x WHERE x.opportunity_id = i.opportunity_id)) AS checkout_total8,
+       (SELECT sum(sales) FROM ledger WHERE order_number IN (SELECT order_number FROM o WHERE o.opportunity_id = i.opportunity_id)) AS booked_sales
+FROM i LEFT JOIN state s ON s.opportunity_id = i.opportunity_id
+"""

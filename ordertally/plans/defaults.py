@@ -22,5 +22,6 @@ OPEN_LINE_BRANCHES = [5000, 5200]
 SAMPLES_SINCE = dt.datetime(2018, 2, 16)
 CARDS_SINCE = dt.datetime(2018, 1, 1)
 STYLE_FIRST, STYLE_LAST = 179, 198
+ALERTS_AS_OF = dt.datetime(2018, 6, 15)
 TOP_PRODUCTS = 20
 TOLERANCE = 0.01

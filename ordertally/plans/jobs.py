@@ -19,6 +19,7 @@ from ordertally.plans import defaults as D
 from ordertally.session import run_folder
 from ordertally.sources.tables import read_table, table_path, write_load, write_monthly_table, write_table
 from ordertally.streaming.daily_total_stream import read_daily_totals, start_daily_total_stream
+from ordertally.streaming.late_submissions import read_late_submissions, start_late_submission_streams
 from ordertally.streaming.ledger_stream import read_ledger, start_ledger_stream
 from ordertally.streaming.upsert import read_current_orders, start_web_order_upsert
 
@@ -309,6 +310,14 @@ def web_order_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current_orders(spark, os.path.join(folder, "orders"))
 
 
+def late_submission_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read web orders and submissions as streams until caught up and return the alerts."""
+    folder = run_folder(spark, "late_submissions")
+    for query in start_late_submission_streams(spark, table_path(data_dir, "web_order"), table_path(data_dir, "order_details"), folder, STREAM_FILES_PER_BATCH):
+        query.awaitTermination()
+    return read_late_submissions(spark, folder, D.ALERTS_AS_OF)
+
+
 # ---- reconciliation ------------------------------------------------------------------------
 
 def submitted_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,7 +417,7 @@ def approved_order_feed_export_job(spark: SparkSession, data_dir: str) -> DataFr
     rows = feed.approved_order_feed(
         _t(spark, data_dir, "web_order"), _t(spark, data_dir, "cart_item"), _t(spark, data_dir, "product"),
         _t(spark, data_dir, "web_user"), _t(spark, data_dir, "account"), _t(spark, data_dir, "category"),
-        site=of("site"), item_sequence=of("item_sequence"), instructions=of("cart_item_detail"),
+        site=of("site"), item_sequence=of("item_sequence"), instructions=of("cart_item_detail"), configuration=of("system_config"),
         customer_address=of("customer_address"), order_address=of("order_address"), shipping_option=of("shipping_option"))
     return feed.export_approved_orders(rows, os.path.join(run_folder(spark, "approved_feed"), "feed"),
                                        single_file=True)

@@ -1,12 +1,8 @@
 """Running checkout total per calendar day over checkouts read as a stream.
 
-The stream keeps one state row per day with each of the eight checkout terms
-summed separately and a row count.  There is no watermark: a checkout that
-arrives weeks late still lands in its own day, and the state stays small
-because it has one row per calendar day, not per checkout.  Every micro-batch
-writes the whole per-day table as the next complete snapshot; the state and
-the stream offsets are checkpointed, so a restart resumes without losing or
-double counting rows; a replayed batch writes one more identical snapshot.
+The stream appends the date and the eight money terms of each checkout.  Totals
+are summed up when read, so a checkout that arrives weeks late still lands in
+its own day.
 """
 
 from __future__ import annotations
@@ -14,40 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from ordertally.functions.money import combine_summed_terms, summed_term_columns
+from ordertally.functions.money import TOTAL8_TERMS, summed_total
+from ordertally.sources.schemas import schema_of
 from ordertally.sources.tables import read_stream
-from ordertally.sources.versioned import read_latest, write_next
+from ordertally.streaming.appends import read_appended, start_append
 
-
-def daily_term_sums(sold_order: DataFrame) -> DataFrame:
-    """Per calendar day: each checkout term summed and the number of checkouts."""
-    return (sold_order.groupBy(F.to_date("create_date").alias("date"))
-            .agg(*summed_term_columns(), F.count(F.lit(1)).alias("checkouts")))
-
-
-def daily_totals(term_sums: DataFrame) -> DataFrame:
-    return term_sums.select("date", combine_summed_terms().alias("web_order_daily_total"), "checkouts")
-
-
-def _write_snapshot(target_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        write_next(batch, target_path)
-    return write
+KEPT_COLUMNS = ["create_date", *(name for name, _ in TOTAL8_TERMS)]
 
 
 def start_daily_total_stream(spark: SparkSession, source_path: str, target_path: str, checkpoint_path: str,
-                             max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the per-day total job over the checkout files under ``source_path``."""
-    sums = daily_term_sums(read_stream(spark, source_path, "sold_order", max_files_per_trigger))
-    writer = (sums.writeStream.outputMode("complete").foreachBatch(_write_snapshot(target_path))
-              .option("checkpointLocation", checkpoint_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    rows = read_stream(spark, source_path, "sold_order", max_files_per_trigger).select(*KEPT_COLUMNS)
+    return start_append(rows, target_path, checkpoint_path, available_now)
 
 
-def read_daily_totals(spark: SparkSession, target_path: str) -> DataFrame | None:
-    """Per-day totals from the newest complete snapshot."""
-    latest = read_latest(spark, target_path)
-    return None if latest is None else daily_totals(latest)
+def read_daily_totals(spark: SparkSession, target_path: str) -> DataFrame:
+    """Per day, the total of all checkouts that have arrived and their number."""
+    types = {field.name: field for field in schema_of("sold_order").fields}
+    rows = read_appended(spark, target_path, StructType([types[c] for c in KEPT_COLUMNS]))
+    return rows.groupBy(F.to_date("create_date").alias("date")).agg(summed_total().alias("web_order_daily_total"), F.count("*").alias("checkouts"))

@@ -28,9 +28,12 @@ def start_ledger_stream(spark: SparkSession, source_path: str, ledger_path: str,
     lines = read_stream(spark, source_path, "sales_details", max_files_per_trigger)
     entries = ledger_entries(lines).select(*LEDGER_COLUMNS)
     fresh = (entries.withColumn("_digest", row_digest(entries, LEDGER_COLUMNS))
-             .dropDuplicates(["_digest"]).drop("_digest"))
-    writer = (fresh.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-              .writeStream.format("parquet").partitionBy("order_month").option("path", ledger_path)
+             .dropDuplicates(["_digest"]))
+    # a month's rows are gathered in a twelfth of the partitions, or else each task would write a file into every month
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 12)
+    dealt = fresh.withColumns({"order_month": F.date_format("order_date", "yyyy-MM"), "_part": F.pmod(F.col("_digest.h1"), F.lit(parts))}) \
+        .repartition("order_month", "_part").drop("_digest", "_part")
+    writer = (dealt.writeStream.format("parquet").partitionBy("order_month").option("path", ledger_path)
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -1,11 +1,9 @@
-"""Current web order table maintained from batches of changed order rows.
-
-Each batch is merged into the target by ``order_id``: the row with the
-greatest ``update_date`` wins (NULL counts as earliest), and among rows tied
-on it the one from the later batch.  The batch number travels with each
-stored row, so offering the same batch again selects the same winners and
-leaves the table unchanged.  As a stream, the micro-batch id is the batch
-number, and it is stable across restarts.
+"""Current web orders from batches of changed order rows.
+
+Batches are only ever appended.  The current row of an order is chosen when the
+table is read: that with the greatest ``update_date`` (NULL counts as earliest),
+and among rows tied on it the one from the latest batch.  A batch that arrives
+again adds rows that change no choice.
 """
 
 from __future__ import annotations
@@ -17,45 +15,31 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertally.functions.rows import row_digest
 from ordertally.sources.schemas import columns_of, schema_of
 from ordertally.sources.tables import read_stream
-from ordertally.sources.bucketed import merge_into_buckets, read_bucketed
+from ordertally.streaming.appends import BATCH, append_batch, read_appended, start_append
 
 WEB_ORDER_COLUMNS = columns_of("web_order")
 
-# Order ids per storage bucket of the current order table.
-ORDER_BUCKET_WIDTH = 100_000
 
+def current_orders(changes: DataFrame) -> DataFrame:
+    """The row that counts for each order among all its changes; the digest settles ties within a batch."""
+    rank = F.struct(F.col("update_date").isNotNull(), "update_date", BATCH, row_digest(changes, WEB_ORDER_COLUMNS))
+    latest = changes.groupBy("order_id").agg(F.max_by(F.struct(*WEB_ORDER_COLUMNS), rank).alias("row"))
+    return latest.select(*[F.col(f"row.{c}").alias(c) for c in WEB_ORDER_COLUMNS])
 
-def merge_web_orders(target_path: str, batch: DataFrame, batch_id: int,
-                     bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
-    """Merge one batch of web order rows into the current order table.
 
-    Only the order-id buckets the batch touches are rewritten.
-    """
-    rows = batch.select(*WEB_ORDER_COLUMNS)
-    updates = rows.withColumn("_batch", F.lit(batch_id).cast("bigint")) \
-        .withColumn("_digest", row_digest(rows, WEB_ORDER_COLUMNS))
-    # Later update first (a NULL update_date ranks lowest), then the later batch, then the digest.
-    rank = F.struct(F.col("update_date").isNotNull(), F.col("update_date"), F.col("_batch"), F.col("_digest"))
-    return merge_into_buckets(target_path, updates, "order_id", rank, bucket_width)
+def merge_web_orders(target_path: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add one batch of web order rows and return the current orders."""
+    append_batch(batch.select(*WEB_ORDER_COLUMNS), target_path, batch_id)
+    return read_current_orders(batch.sparkSession, target_path)
 
 
 def read_current_orders(spark: SparkSession, target_path: str) -> DataFrame:
-    """The current row of every order; no rows before the first merge."""
-    current = read_bucketed(spark, target_path)
-    if current is None:
-        return spark.createDataFrame([], schema_of("web_order"))
-    return current.select(*WEB_ORDER_COLUMNS)
+    """The current row of every order; no rows before the first batch."""
+    return current_orders(read_appended(spark, target_path, schema_of("web_order")))
 
 
 def start_web_order_upsert(spark: SparkSession, source_path: str, target_path: str, checkpoint_path: str,
-                           max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
-    """Start merging web order files arriving under ``source_path`` into the target."""
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_web_orders(target_path, batch, epoch_id)
-
-    writer = read_stream(spark, source_path, "web_order", max_files_per_trigger).writeStream.foreachBatch(apply) \
-        .option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+                           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start appending web order files that arrive under ``source_path`` to the target."""
+    rows = read_stream(spark, source_path, "web_order", max_files_per_trigger).select(*WEB_ORDER_COLUMNS)
+    return start_append(rows, target_path, checkpoint_path, available_now)

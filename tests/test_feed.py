@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from frames import D, make
 from ordertally.operators.feed import approved_order_feed
 
@@ -74,3 +76,19 @@ def test_feed_without_lookups_keeps_every_approved_line(spark):
     rows = approved_order_feed(*_tables(spark)).collect()
     assert sorted(r["cart_item_id"] for r in rows) == [101, 102, 103, 201, 301]
     assert all(r["item_sequence"] is None for r in rows)
+
+
+def test_feed_configuration_and_carrier(spark):
+    order, items, *rest = _tables(spark)
+    items = items.withColumns({"selected": F.when(F.col("cart_item_id") == 101, 1).otherwise(0), "system_number": F.lit(7).cast("bigint")})
+    details = spark.createDataFrame([(101, "CAB", "left hinge"), (102, "UNK", None), (103, "DOOR", None), (201, "TRIM", None)],
+                                    "cart_item_id bigint, product_category string, configuration_instructions string")
+    config = spark.createDataFrame([(7, "CAB", 10, 0), (7, "CAB", 20, 1), (7, "DOOR", 30, 1), (7, "UNK", 40, 0), (8, "TRIM", 50, 1)],
+                                   "system_number bigint, product_category string, segno int, forwo int")
+    addresses = spark.createDataFrame([(1, 1, 5), (2, 1, 6)], "order_id bigint, address_is_ship_to int, shipping_option_id bigint")
+    options = spark.createDataFrame([(5, "GND", 77, "Made-up Freight")], "option_id bigint, service_code string, carrier_id bigint, carrier_name string")
+    rows = approved_order_feed(order, items, *rest, instructions=details, configuration=config, order_address=addresses, shipping_option=options).collect()
+    found = [(r.cart_item_id, r.segno, r.forwo, r.configuration_instructions, r.shipping_carrier_name) for r in rows]
+    carrier = "Made-up Freight"
+    assert found == [(101, 10, 0, "left hinge", carrier), (101, 20, 1, "left hinge", carrier), (102, None, 1, None, carrier), (103, None, 1, None, carrier),
+                     (201, None, None, None, None)]

@@ -70,10 +70,10 @@ def test_upsert_matches_brute_force(spark, batches, data):
     target = tempfile.mkdtemp(prefix="upsert-") + "/orders"
     applied = []
     for batch_id, batch in enumerate(batches):
-        merge_web_orders(target, make(spark, "web_order", [row(*r) for r in batch]), batch_id, bucket_width=3)
+        merge_web_orders(target, make(spark, "web_order", [row(*r) for r in batch]), batch_id)
         applied.append((batch_id, batch))
     replay = data.draw(st.integers(min_value=0, max_value=len(batches) - 1))
-    merge_web_orders(target, make(spark, "web_order", [row(*r) for r in batches[replay]]), replay, bucket_width=3)
+    merge_web_orders(target, make(spark, "web_order", [row(*r) for r in batches[replay]]), replay)
     got = {r["order_id"]: (r["update_date"], r["order_status"]) for r in read_current_orders(spark, target).collect()}
     best: dict = {}
     for batch_id, batch in applied:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ordertally.operators import feed, ledger
 from ordertally.sources.tables import read_table, write_load, write_monthly_table
-from ordertally.sources.versioned import complete_versions, read_latest, write_next
 
 
 def _same(a, b) -> bool:
@@ -30,15 +29,6 @@ def test_load_splits_round_trip(spark, odd_dir, scratch):
     assert _same(accepted, want_accepted) and _same(rejected, want_rejected)
 
 
-def test_versioned_snapshots(spark, scratch):
-    path = os.path.join(scratch, "t")
-    assert read_latest(spark, path) is None
-    write_next(spark.createDataFrame([(1,)], "x int"), path)
-    write_next(spark.createDataFrame([(2,), (3,)], "x int"), path)
-    assert complete_versions(spark, path) == [0, 1]
-    assert sorted(r[0] for r in read_latest(spark, path).collect()) == [2, 3]
-
-
 def test_feed_export_round_trip(spark, sf001, scratch):
     t = {n: read_table(spark, sf001, n) for n in ["web_order", "cart_item", "product", "web_user", "account",
                                                    "category"]}

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from frames import make
 from ordertally.operators import checkouts, ledger
 from ordertally.sources.tables import read_table
 from ordertally.streaming.daily_total_stream import read_daily_totals, start_daily_total_stream
+from ordertally.streaming.late_submissions import read_late_submissions, start_late_submission_streams
 from ordertally.streaming.ledger_stream import read_ledger, start_ledger_stream
 from ordertally.streaming.upsert import merge_web_orders, read_current_orders
 
@@ -84,34 +87,27 @@ def test_status_history_merges_late_and_repeated_snapshots(spark, sf001, scratch
     assert _same_rows(merged, crm.opportunity_status_history(opps))
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
-    from ordertally.sources.bucketed import latest_versions, merge_into_buckets, read_bucketed
-    path = os.path.join(scratch, "t")
-    schema = "k bigint, v string, ts bigint"
-    order = F.col("ts")
-    merge_into_buckets(path, spark.createDataFrame([(1, "a", 1), (15, "b", 1), (27, "c", 1)], schema),
-                       "k", order, 10)
-    assert latest_versions(spark, path) == {0: 0, 1: 0, 2: 0}
-    merge_into_buckets(path, spark.createDataFrame([(16, "b2", 2), (15, "old", 0)], schema), "k", order, 10)
-    assert latest_versions(spark, path) == {0: 0, 1: 1, 2: 0}
-    # a crashed merge: its version number claimed and data written, but no commit record
-    from ordertally.sources.versioned import claim_number
-    assert claim_number(spark, os.path.join(path, "_claims"), 2) == 2
-    spark.createDataFrame([(2, "x", 9)], schema).withColumn("bucket", F.lit(0).cast("bigint")) \
-        .withColumn("version", F.lit(2)).write.partitionBy("bucket", "version").mode("append").parquet(path)
-    rows = sorted(tuple(r) for r in read_bucketed(spark, path).collect())
-    assert rows == [(1, "a", 1), (15, "b", 1), (16, "b2", 2), (27, "c", 1)]
-    merge_into_buckets(path, spark.createDataFrame([(3, "d", 1)], schema), "k", order, 10)
-    rows = sorted(tuple(r) for r in read_bucketed(spark, path).collect())
-    assert rows == [(1, "a", 1), (3, "d", 1), (15, "b", 1), (16, "b2", 2), (27, "c", 1)]
-
-
-def test_bucketed_merge_writes_files_by_bucket_not_by_task(spark, scratch):
-    from ordertally.sources.bucketed import merge_into_buckets
-    path = os.path.join(scratch, "t")
-    merge_into_buckets(path, spark.range(4000).selectExpr("id as k", "id as ts").repartition(16), "k", F.col("ts"), 1000)
-    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
-    assert len(files) == 4
+def test_alerts_are_withdrawn_when_a_timely_submission_arrives_late(spark, scratch):
+    entered = dt.datetime(2018, 5, 1)
+    orders = make(spark, "web_order", [dict(order_id=i, order_number=100 + i, user_id=1, order_status=status, create_date=entered)
+                                       for i, status in enumerate(["AO", "AO", "S", "D", None])]
+                  + [dict(order_id=9, order_number=None, user_id=1, order_status="AO", create_date=entered)])
+    sent = lambda *rows: make(spark, "order_details", [dict(document_number=n, line_number=1, item="W30", submitted_at=entered + dt.timedelta(hours=h)) for n, h in rows])
+    sources = [os.path.join(scratch, n) for n in ("orders", "details")]
+    folder = os.path.join(scratch, "alerts")
+
+    def alerts():
+        for query in start_late_submission_streams(spark, *sources, folder):
+            query.awaitTermination()
+        return {r.order_id: r.alert for r in read_late_submissions(spark, folder, "2018-06-15 00:00:00").collect()}
+
+    orders.write.mode("append").parquet(sources[0])
+    sent((100, 80), (101, 90)).write.mode("append").parquet(sources[1])
+    assert alerts() == {0: "late", 1: "late", 2: "missing", 9: "missing"}
+    sent((100, 72), (102, 5)).write.mode("append").parquet(sources[1])  # submitted in time, but delivered late
+    assert alerts() == {1: "late", 9: "missing"}
+    orders.write.mode("append").parquet(sources[0])  # the same orders arrive again
+    assert alerts() == {1: "late", 9: "missing"}
 
 
 def test_ledger_stream_without_lines_gives_an_empty_ledger(spark, scratch):
@@ -119,3 +115,12 @@ def test_ledger_stream_without_lines_gives_an_empty_ledger(spark, scratch):
     os.makedirs(src)
     start_ledger_stream(spark, src, out, ckpt).awaitTermination()
     assert read_ledger(spark, out).count() == 0
+
+
+def test_ledger_stream_writes_files_by_month_not_by_task(spark, sf001, scratch):
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("src", "ledger", "ckpt"))
+    read_table(spark, sf001, "sales_details").write.parquet(src)
+    start_ledger_stream(spark, src, out, ckpt).awaitTermination()
+    months = [name for name in os.listdir(out) if name.startswith("order_month=")]
+    files = [f for _, _, names in os.walk(out) for f in names if f.endswith(".parquet")]
+    assert len(months) > 20 and len(files) == len(months)
