@@ -95,7 +95,7 @@ def url_scores(labelled: DataFrame) -> DataFrame:
     """
     # URLs are short and their n-grams are not: a fixed number of partitions keeps Spark from merging them into one task
     parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = labelled.where("url is not null").groupBy("url").agg(F.max("accepted").alias("accepted")).repartition(parts, "url") \
+    texts = labelled.where("url is not null").groupBy("url").agg(F.max("accepted").alias("accepted")).repartition(parts, F.xxhash64("url")) \
         .withColumn("aside", F.pmod(F.xxhash64("url"), F.lit(5)) == 0)
     rows = texts.select("url", "accepted", "aside", F.explode(grams(symbols(F.col("url")))).alias("gram"))
     counted = lambda side: F.sum(F.when((F.col("accepted") == side) & ~F.col("aside"), 1).otherwise(0))
