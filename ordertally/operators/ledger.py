@@ -366,24 +366,24 @@ def approx_branch_month_reach(sales_details: DataFrame, lg_config_k: int = 14) -
 
 # ---- reference SQL (DuckDB) stating what the reports return ------------------------------------
 
-def _ledger_entries_sql() -> str:
+def ledger_entries_sql(lines: str = "sales_details") -> str:
     kept = ", ".join(LEDGER_COLUMNS)
     reversed_cols = ", ".join(
         "cancel_date AS order_date" if c == "order_date" else (f"-{c} AS {c}" if c in REVERSED_MEASURES else c)
         for c in LEDGER_COLUMNS)
-    return (f"SELECT {kept}, false AS is_reversal FROM sales_details "
+    return (f"SELECT {kept}, false AS is_reversal FROM {lines} "
             "WHERE cancel_date IS NULL OR cancel_date <> order_date "
-            f"UNION ALL SELECT {reversed_cols}, true AS is_reversal FROM sales_details "
+            f"UNION ALL SELECT {reversed_cols}, true AS is_reversal FROM {lines} "
             "WHERE cancel_date <> order_date")
 
 
 BOOKED_ORDERS_LEDGER_SQL = (
-    f"SELECT DISTINCT {', '.join(LEDGER_COLUMNS)} FROM ({_ledger_entries_sql()}) e"
+    f"SELECT DISTINCT {', '.join(LEDGER_COLUMNS)} FROM ({ledger_entries_sql()}) e"
 )
 
 BOOKED_SALES_BY_BRANCH_MONTH_SQL = f"""
 WITH l AS (SELECT {', '.join(LEDGER_COLUMNS)}, bool_or(is_reversal) AS r
-           FROM ({_ledger_entries_sql()}) e GROUP BY ALL)
+           FROM ({ledger_entries_sql()}) e GROUP BY ALL)
 SELECT branch, CAST(date_trunc('month', order_date) AS DATE) AS month,
        sum(sales) AS net_sales, sum(cost) AS net_cost, sum(quantity) AS net_quantity,
        count(*) AS ledger_rows, count(*) FILTER (WHERE r) AS reversal_rows

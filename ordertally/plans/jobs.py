@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.operators import accounts, backlog, baskets, cart, catalog, checkouts, crm, customers, designers, feed, forecast, ledger, \
-    lifecycle, matching, reconcile, samples, visits, web_orders
+from ordertally.operators import accounts, backlog, baskets, cart, catalog, checkouts, crm, customers, designers, duplicates, feed, forecast, \
+    ledger, lifecycle, mart, matching, reconcile, samples, visits, web_orders
 from ordertally.plans import defaults as D
 from ordertally.session import run_folder
 from ordertally.sources.tables import read_table, table_path, write_load, write_monthly_table, write_table
@@ -559,3 +559,13 @@ def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_session_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of web visitors and the steps each took towards a purchase."""
     return visits.visitor_session_funnel(_t(spark, data_dir, "events"))
+
+
+def duplicate_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer and person that each account and web user stands for."""
+    return duplicates.duplicate_accounts(_t(spark, data_dir, "account"), _t(spark, data_dir, "web_user"))
+
+
+def sales_mart_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and publish the sales mart, and return its facts."""
+    return mart.load_sales_mart(*[_t(spark, data_dir, name) for name in ("sales_details", "account", "product")], run_folder(spark, "sales_mart"))

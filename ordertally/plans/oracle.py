@@ -5,13 +5,14 @@ uses the same default parameters as the jobs.  The statements live beside the
 report code; this module only gathers them by report name.
 """
 
-from ordertally.operators import accounts, backlog, baskets, cart, catalog, checkouts, crm, customers, designers, ledger, lifecycle, matching, reconcile, \
-    visits, web_orders
+from ordertally.operators import accounts, backlog, baskets, cart, catalog, checkouts, crm, customers, designers, ledger, lifecycle, mart, matching, \
+    reconcile, visits, web_orders
 from ordertally.streaming import late_submissions
 
 ORACLE_SQL: dict[str, str] = {
     "items_ordered_together": baskets.ITEMS_ORDERED_TOGETHER_SQL,
     "late_submission_alerts": late_submissions.LATE_SUBMISSION_ALERTS_SQL,
+    "sales_mart_load": mart.SALES_MART_SQL,
     "order_lifecycle": lifecycle.ORDER_LIFECYCLE_SQL,
     "opportunity_conversions": lifecycle.OPPORTUNITY_CONVERSIONS_SQL,
     "daily_open_order_value": backlog.DAILY_OPEN_ORDER_VALUE_SQL,
