@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.llm.components import saved
 from ordertally.llm.tasks import gives_back_memory
 from ordertally.llm.textops import ALPHANUMERIC, Words, _BYTE_VALUE, mix, powers, words_of
 
@@ -25,8 +26,14 @@ STEMS = (4, 6)
 TRAINING_DOCS = 16_000
 #: Terms in fewer training documents are left out.
 RAREST = 5
-#: So are terms whose count in toxic documents is within so many standard deviations of what chance gives.
+#: A term counts for itself if its toxic documents are so many standard deviations from what chance gives.
 LEAST_UNUSUAL = 3.5
+#: Other terms count if a pair they form is so unusual; there are many more pairs than terms.
+LEAST_UNUSUAL_PAIR = 6.0
+#: Pairs are formed of the most common terms: so many, and only those in this share of the training documents.
+PAIRED, COMMON = 2048, 0.005
+#: Terms that one model may choose from, the most common first.
+MOST_TERMS = 65_536
 FACTORS, EPOCHS, BATCH, RATE, DECAY = 4, 20, 128, 0.3, 1e-5
 
 
@@ -66,20 +73,52 @@ def probability(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
+def surprise(seen, toxic, docs: int, rate: float):
+    """Squared standard deviations between a term's toxic documents and what chance gives; takes arrays or columns."""
+    return (toxic - seen * rate) ** 2 / (seen * rate * (1 - rate) * (1 - seen / docs) + 1e-9)
+
+
+def paired_terms(row: np.ndarray, place: np.ndarray, label: np.ndarray, seen: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Places of common terms that are toxic, or harmless, beside another term more often than both lead one to expect.
+
+    The odds expected of a pair are those of either term times the other's, over the odds of all documents.
+    """
+    common = np.argsort(-seen, kind="stable")[:PAIRED]
+    common = common[seen[common] >= max(RAREST, COMMON * len(label))]
+    column = np.full(len(seen), -1)
+    column[common] = np.arange(len(common))
+    inside = column[place] >= 0
+    row, at = row[inside], column[place[inside]]
+    together, bad = np.zeros((2, len(common), len(common)), np.float32)
+    for first in range(0, len(label), 1024):
+        low, high = np.searchsorted(row, [first, first + 1024])
+        has = np.zeros((min(1024, len(label) - first), len(common)), np.float32)
+        has[row[low:high] - first, at[low:high]] = 1
+        together += has.T @ has
+        has = has[label[first:first + 1024] > 0]
+        bad += has.T @ has
+    log_odds = lambda part, whole: np.log((part + 0.5) / (whole - part + 0.5))
+    own = log_odds(toxic[common], seen[common]).astype(np.float32)
+    expected = probability(own[:, None] + own - log_odds(label.sum(), len(label)))
+    unusual = np.abs(bad - together * expected) >= LEAST_UNUSUAL_PAIR * np.sqrt(together * expected * (1 - expected) + 1)
+    np.fill_diagonal(unusual, False)
+    return common[unusual.any(axis=1)]
+
+
 def fit(row: np.ndarray, term: np.ndarray, label: np.ndarray) -> Model:
     """Learn from (row, term) pairs and the 0/1 label of each row.
 
-    Terms spread over toxic and other documents as chance would have it are
-    left out.  For the rest, minimise the logistic loss by adaptive gradient steps over small batches, in a fixed random order.
+    Terms spread over toxic and other documents as chance would have it are left
+    out, unless they matter beside another.  For the rest, minimise the logistic
+    loss by adaptive gradient steps over small batches, in a fixed random order.
     """
     if not len(term) or label.min() == label.max():
         share = (label.sum() + 0.5) / (len(label) + 1)
         return Model(float(np.log(share / (1 - share))), term[:0], np.zeros(0), np.zeros((0, FACTORS)))
     terms, place, seen = np.unique(term, return_inverse=True, return_counts=True)
-    share = seen / max(1, len(label))
     toxic = np.bincount(place, label[row], len(terms))
-    unusual = np.abs(toxic - seen * label.mean()) / np.sqrt(seen * label.mean() * (1 - label.mean()) * (1 - share) + 1e-9)
-    keep = (seen >= RAREST) & (unusual >= LEAST_UNUSUAL)
+    keep = (seen >= RAREST) & (surprise(seen, toxic, len(label), label.mean()) >= LEAST_UNUSUAL ** 2)
+    keep[paired_terms(row, place, label, seen, toxic)] = True
     row, place = row[keep[place]], (np.cumsum(keep) - 1)[place[keep[place]]]
     size, n = int(keep.sum()), len(label)
     rng = np.random.default_rng(7)
@@ -122,6 +161,23 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("label").slice(words.first_row, n), lists], ["label", "terms"])
 
 
+def _with_telling_terms(rows: DataFrame) -> DataFrame:
+    """The rows with those terms only that a model can use, so that whole vocabularies stay on the executors."""
+    docs, rate = rows.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    seen = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
+    telling = (F.col("seen") >= COMMON * docs) | (surprise(F.col("seen"), F.col("toxic"), docs, rate) >= 0.99 * LEAST_UNUSUAL ** 2)
+    chosen = seen.where((F.col("seen") >= RAREST) & telling).orderBy(F.desc("seen"), "term").limit(MOST_TERMS).select("term").toArrow()["term"].to_numpy()
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("terms")
+            known = np.isin(lists.flatten().to_numpy(), chosen)
+            ends = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lists.flatten().filter(pa.array(known)))], ["label", "terms"])
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", most_docs: int = TRAINING_DOCS) -> Model:
     """Fit a model to at most ``most_docs`` labelled documents, drawn by a hash of their key.
@@ -131,8 +187,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key_col: str = "doc_id",
     drawn = labels.where(F.col(label_col).isNotNull() & F.col(key_col).isNotNull()) \
         .select(F.col(key_col), F.col(label_col).cast("double").alias("label")) \
         .orderBy(F.xxhash64(F.col(key_col).cast("string"), F.lit("draw")), key_col, "label").limit(most_docs)
-    rows = docs.select(F.col(key_col), F.col(text_col).alias("text" if key_col != "text" else "_text")) \
-        .join(F.broadcast(drawn), key_col).select("label", "text").mapInArrow(_terms, "label double, terms array<long>").toArrow()
+    rows = saved(docs.select(F.col(key_col), F.col(text_col).alias("text" if key_col != "text" else "_text"))
+                 .join(F.broadcast(drawn), key_col).select("label", "text").mapInArrow(_terms, "label double, terms array<long>"), "terms")
+    rows = _with_telling_terms(rows).toArrow()
     lists = rows["terms"].combine_chunks()
     if isinstance(lists, pa.ChunkedArray):
         lists = pa.concat_arrays(lists.chunks) if lists.num_chunks else pa.array([], pa.list_(pa.int64()))
