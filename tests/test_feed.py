@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -92,3 +93,21 @@ def test_feed_configuration_and_carrier(spark):
     carrier = "Made-up Freight"
     assert found == [(101, 10, 0, "left hinge", carrier), (101, 20, 1, "left hinge", carrier), (102, None, 1, None, carrier), (103, None, 1, None, carrier),
                      (201, None, None, None, None)]
+
+
+def test_feed_sends_no_lookup_of_orders_lines_or_accounts_to_every_task(spark, scratch):
+    def stored(name, df):
+        df.write.parquet(os.path.join(scratch, name))
+        return spark.read.parquet(os.path.join(scratch, name))
+
+    names = ("web_order", "cart_item", "product", "web_user", "account", "category")
+    tables = [stored(name, df) for name, df in zip(names, _tables(spark))]
+    details = stored("details", spark.createDataFrame([(101, "CAB", "left hinge")], "cart_item_id bigint, product_category string, configuration_instructions string"))
+    config = stored("config", spark.createDataFrame([(7, "CAB", 10, 0)], "system_number bigint, product_category string, segno int, forwo int"))
+    ship_to = stored("ship_to", spark.createDataFrame([(1, 1)], "order_id bigint, address_is_ship_to int"))
+    addresses = stored("addresses", spark.createDataFrame([(900, 4), (900, 3), (902, None)], "customer_number bigint, customer_ship_to_number bigint"))
+    feed = approved_order_feed(*tables, instructions=details, configuration=config, order_address=ship_to, customer_address=addresses)
+    joins = [line for line in feed._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    for key in ("_ao#", "_ac#", "_ic#", "_cs#"):
+        assert [("SortMergeJoin" in line) for line in joins if key in line] == [True], key
+    assert sorted((r.cart_item_id, r.customer_ship_to_number, r.configuration_instructions) for r in feed.collect()) == [(101, 3, "left hinge"), (102, 3, None), (103, 3, None)]
