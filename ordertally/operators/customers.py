@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from ordertally.sources.tables import write_table
 
 #: Random starts of the clustering, of which the tightest result counts.
 STARTS = 12
+#: Up to so many different points are clustered as they are; more are first summed up in cells.
+MOST_POINTS = 20_000
+#: Width of a cell, in standard deviations.
+CELL = 1 / 8
 
 
 def reorder_survival(sold_order: DataFrame, account: DataFrame) -> DataFrame:
@@ -59,24 +63,50 @@ def customer_features(sold_order: DataFrame) -> DataFrame:
     return customers.withColumns(scaled)
 
 
+def feature_cells(points: DataFrame, features: list[str]) -> DataFrame:
+    """The weighted mean of the points in each cell of a grid, and their ``spread``: the sum of squared distances to it.
+
+    The number of cells depends on how far the features range, not on how many points there are.
+    """
+    spread = sum((F.sum(F.col("weight") * F.col(c) * F.col(c)) - F.sum(F.col("weight") * F.col(c)) ** 2 / F.sum("weight") for c in features), F.lit(0.0))
+    cell = [F.floor(F.col(c) / CELL).alias(f"{c}_cell") for c in features]
+    return points.groupBy(*cell).agg(*[(F.sum(F.col("weight") * F.col(c)) / F.sum("weight")).alias(c) for c in features],
+                                     F.sum("weight").alias("weight"), spread.alias("spread")).select(*features, "weight", "spread")
+
+
+def _tightest(points: DataFrame, vectors: VectorAssembler, segments: int) -> KMeansModel:
+    """The best clustering of weighted points from several random starts."""
+    ready = vectors.transform(points).cache()
+    fits = [KMeans(k=segments, seed=seed, maxIter=60, tol=1e-6, weightCol="weight").fit(ready) for seed in range(STARTS)]
+    ready.unpersist()
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def customer_segments(sold_order: DataFrame, segments: int = 5) -> DataFrame:
     """Customers in segments alike in how recently, how often and for how much they checked out; segment 1 spends most on average.
 
     Customers with equal features are one weighted point, so they stay together.
-    Up to ``segments`` different points are segments of their own.
+    Up to ``segments`` different points are segments of their own.  Very many
+    points are clustered by the cells they lie in, as long as the distances
+    within cells are under a hundredth of those within segments; then every
+    customer goes to the nearest centre.
     """
     spark = sold_order.sparkSession
     customers = write_table(customer_features(sold_order), run_folder(spark, "customer-features"))
     features = [c for c in customers.columns if c.endswith("_feature")]
     points = customers.groupBy(*features).agg(F.count("*").cast("double").alias("weight"))
-    few = points.limit(segments + 1).count()
-    if few <= segments:
+    different = points.count()
+    if different <= segments:
         labelled = points.withColumn("cluster", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*features)))
+        dealt = customers.join(labelled.select(*features, "cluster"), features)
     else:
-        ready = VectorAssembler(inputCols=features, outputCol="features").transform(points).cache()
-        fits = [KMeans(k=segments, seed=seed, maxIter=60, tol=1e-6, weightCol="weight").fit(ready) for seed in range(STARTS)]
-        labelled = min(fits, key=lambda fit: fit.summary.trainingCost).transform(ready).withColumnRenamed("prediction", "cluster")
-        ready.unpersist()
-    dealt = customers.join(labelled.select(*features, "cluster"), features)
+        vectors, model = VectorAssembler(inputCols=features, outputCol="features"), None
+        if different > MOST_POINTS:
+            cells = write_table(feature_cells(points, features), run_folder(spark, "customer-cells"))
+            model = _tightest(cells, vectors, segments)
+            if cells.agg(F.sum("spread")).first()[0] > model.summary.trainingCost / 100:
+                model = None
+        model = model or _tightest(points, vectors, segments)
+        dealt = model.transform(vectors.transform(customers)).withColumnRenamed("prediction", "cluster")
     order = dealt.groupBy("cluster").agg(F.avg("total8").alias("average")).withColumn("segment", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("average"), "cluster")))
     return dealt.join(order, "cluster").select("customer_number", "recency_days", "checkouts", "total8", "segment")

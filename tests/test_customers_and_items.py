@@ -75,6 +75,23 @@ def test_segments_are_as_tight_as_the_best_start(spark, sf001):
     assert spent == sorted(spent, reverse=True) and within <= 1.05 * best_of_random_starts(points, 5)
 
 
+def test_many_customers_are_clustered_by_cells(spark, monkeypatch):
+    rng, found, tightest = np.random.default_rng(3), [], customers._tightest
+    rows = [dict(sold_order_id=10 * c + n, customer_number=c, create_date=dt.datetime(2018, 1, 1 + c % 9), **{
+        term: D(round(rng.lognormal(6, 1), 2) if term == "total_price" else 0) for term in ("total_price", "adjust_amount", "discount_amount", "shipping_surcharge",
+                                                                                       "delivery_charge", "tax", "total_coupon_discounted", "special_promotion_value")})
+            for c in range(1500) for n in range(1 + c % 2)]
+    checkouts = make(spark, "sold_order", rows)
+    monkeypatch.setattr(customers, "MOST_POINTS", 1000)
+    monkeypatch.setattr(customers, "_tightest", lambda points, *more: found.append(points.count()) or tightest(points, *more))
+    segment = {r.customer_number: r.segment for r in customers.customer_segments(checkouts).collect()}
+    assert len(found) == 1 and found[0] < 750 and len(segment) == 1500
+    features = {r[0]: r[4:] for r in customers.customer_features(checkouts).collect()}
+    points, own = np.array([features[c] for c in segment]), np.array([*segment.values()])
+    within = sum(((points[own == s] - points[own == s].mean(axis=0)) ** 2).sum() for s in range(1, 6))
+    assert within <= 1.05 * best_of_random_starts(points, 5)
+
+
 def test_few_different_customers_are_segments_of_their_own(spark):
     order = lambda i, customer, price: dict(sold_order_id=i, customer_number=customer, create_date=dt.datetime(2018, 1, 1), **{
         term: D(price if term == "total_price" else 0) for term in ("total_price", "adjust_amount", "discount_amount", "shipping_surcharge", "delivery_charge", "tax",
