@@ -36,22 +36,20 @@ def visitor_session_funnel(events: DataFrame, gap_hours: int = 12) -> DataFrame:
 
     A pause of more than ``gap_hours`` ends a session.  A step counts if it comes
     later than the one before it; the earliest such event leaves most room for the
-    next, so one search per step finds how far the session got.  Exact repeats
+    next, so one search per step finds how far the session got.  All searches read
+    the same sorted rows, which keeps a task's memory to one sort.  Exact repeats
     count once; rows without user or time are left out.
     """
     once = events.where("user_id is not null and ts is not null").distinct().select("user_id", "ts", "event_type", "value")
     session = ["user_id", "session_start"]
-    rows = _sessions(once, gap_hours * 3600)
-    steps = rows.where(F.col("event_type").isin(STEPS)).select(*session, "ts", "event_type").distinct()
-    reached = steps.where(F.col("event_type") == STEPS[0]).groupBy(*session).agg(F.min("ts").alias("at"), F.lit(1).alias("step"))
-    for number, step in enumerate(STEPS[1:], 2):
-        later = steps.where(F.col("event_type") == step).withColumnRenamed("ts", "then").join(reached.where(F.col("step") == number - 1).select(*session, "at"), session) \
-            .where("then > at").groupBy(*session).agg(F.min("then").alias("then"))
-        reached = reached.join(later, session, "left").select(
-            *session, F.coalesce("then", "at").alias("at"), F.when(F.col("then").isNotNull(), number).otherwise(F.col("step")).alias("step"))
-    sessions = rows.groupBy(*session).agg(F.max("ts").alias("session_end"), F.count("*").alias("events"),
-                                          F.coalesce(F.sum(F.when(F.col("event_type") == "purchase", F.col("value"))), F.lit(0.0)).alias("purchase_value"))
-    return sessions.join(reached, session, "left").select(*session, "session_end", "events", F.coalesce("step", F.lit(0)).alias("step"), "purchase_value")
+    rows, step, before = _sessions(once, gap_hours * 3600), F.lit(0), F.lit(True)
+    for name in STEPS:
+        reached = F.when((F.col("event_type") == name) & before, F.col("ts"))
+        rows = rows.withColumn(name, F.min(reached).over(Window.partitionBy(*session)))
+        step, before = step + F.col(name).isNotNull().cast("int"), F.col("ts") > F.col(name)
+    return rows.groupBy(*session).agg(
+        F.max("ts").alias("session_end"), F.count("*").alias("events"), F.max(step).alias("step"),
+        F.coalesce(F.sum(F.when(F.col("event_type") == "purchase", F.col("value"))), F.lit(0.0)).alias("purchase_value"))
 
 
 VISITOR_SESSION_FUNNEL_SQL = """

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from frames import D, make
-from ordertally.operators import baskets, customers, forecast, lifecycle
+from ordertally.operators import baskets, customers, forecast, lifecycle, visits
 from ordertally.sources.tables import read_table
 
 CUTOFF = dt.date(2018, 4, 30)
@@ -111,3 +111,16 @@ def test_lifecycle_stages(spark):
     found = {r.order_id: (r.stage, r.lines, r.cancelled_lines, r.days_to_invoice) for r in lifecycle.order_lifecycle(orders, details, make(spark, "sales_details", lines)).collect()}
     assert found == {0: ("entered", 0, 0, None), 1: ("submitted", 0, 0, None), 2: ("cancelled", 1, 1, None), 3: ("booked", 1, 0, None), 4: ("part_shipped", 2, 0, None),
                      5: ("shipped", 2, 0, None), 6: ("invoiced", 2, 1, 8), 7: ("invoiced", 1, 0, 0)}
+
+
+def test_visits_and_their_steps(spark):
+    # Visits are made up for the test.
+    at = lambda hour, minute=0: dt.datetime(2024, 1, 7) + dt.timedelta(hours=hour, minutes=minute)
+    visit = [(1, at(20), "view", None), (1, at(20), "click", None), (1, at(21), "view", None), (1, at(33), "click", None), (1, at(34), "purchase", 5.0), (1, at(35), "signup", None),
+             (1, at(36), "purchase", 2.5), (1, at(36), "purchase", 2.5), (1, at(48, 1), "click", None), (2, at(1), "view", 1.0), (2, at(1), "click", None), (None, at(1), "view", None), (3, None, "view", None)]
+    events = spark.createDataFrame(visit, "user_id long, ts timestamp_ntz, event_type string, value double")
+    found = visits.visitor_session_funnel(events)
+    assert sorted(tuple(r) for r in found.select("user_id", "session_start", "session_end", "events", "step", "purchase_value").collect()) == [
+        (1, at(20), at(36), 7, 4, 7.5), (1, at(48, 1), at(48, 1), 1, 0, 0.0), (2, at(1), at(1), 2, 1, 0.0)]
+    assert found.columns == ["user_id", "session_start", "session_end", "events", "step", "purchase_value"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3  # those that find the sessions
