@@ -17,25 +17,23 @@ def order_lifecycle(web_order: DataFrame, order_details: DataFrame, sales_detail
 
     With warehouse lines, the stage is ``cancelled``, ``invoiced``, ``shipped``,
     ``part_shipped`` or ``booked``, judged by the lines not cancelled.  Without,
-    it is ``submitted`` or ``entered``.  Lines and submissions are summed up per
-    order before they meet the orders.
+    it is ``submitted`` or ``entered``.  Lines and submissions are summed up together
+    per order before they meet the orders, so a task sorts few rows at a time.
     """
-    numbers = web_order.where("order_number is not null").select("order_number").distinct()
-    submitted = order_details.join(numbers, F.col("document_number") == F.col("order_number"), "left_semi") \
-        .groupBy(F.col("document_number").alias("order_number")).agg(F.min("submitted_at").alias("submitted_at"), F.lit(True).alias("is_submitted"))
     dates = ["cancel_date", "order_date", "ship_date", "invoice_date"]
-    once = sales_details.select(row_digest(sales_details).alias("digest"), "order_number", *dates).join(numbers, "order_number", "left_semi") \
-        .groupBy("digest", "order_number", *dates).agg(F.lit(1))
+    once = sales_details.select(row_digest(sales_details).alias("digest"), "order_number", *dates).groupBy("digest", "order_number", *dates).agg(F.lit(True).alias("is_line"))
+    submissions = order_details.select(F.col("document_number").alias("order_number"), "submitted_at", F.lit(True).alias("is_submitted"))
     live = F.col("cancel_date").isNull()
-    booked = once.groupBy("order_number").agg(
+    known = once.drop("digest").unionByName(submissions, allowMissingColumns=True).groupBy("order_number").agg(
+        F.min("submitted_at").alias("submitted_at"), F.bool_or("is_submitted").alias("is_submitted"),
         F.min("order_date").alias("booked_date"), F.min(F.when(live, F.col("ship_date"))).alias("first_ship_date"),
         F.max(F.when(live, F.col("ship_date"))).alias("last_ship_date"), F.max(F.when(live, F.col("invoice_date"))).alias("last_invoice_date"),
-        F.count("*").alias("lines"), F.count("cancel_date").alias("cancelled_lines"),
+        F.count("is_line").alias("lines"), F.count("cancel_date").alias("cancelled_lines"),
         F.count(F.when(live, F.col("ship_date"))).alias("shipped"), F.count(F.when(live, F.col("invoice_date"))).alias("invoiced"))
     live_lines = F.col("lines") - F.col("cancelled_lines")
-    stage = F.when(F.col("lines").isNull(), F.when(F.col("is_submitted"), "submitted").otherwise("entered")).when(live_lines == 0, "cancelled") \
+    stage = F.when(F.coalesce("lines", F.lit(0)) == 0, F.when(F.col("is_submitted"), "submitted").otherwise("entered")).when(live_lines == 0, "cancelled") \
         .when(F.col("invoiced") == live_lines, "invoiced").when(F.col("shipped") == live_lines, "shipped").when(F.col("shipped") > 0, "part_shipped").otherwise("booked")
-    return web_order.select("order_id", "order_number", "create_date").join(submitted, "order_number", "left").join(booked, "order_number", "left") \
+    return web_order.select("order_id", "order_number", "create_date").join(known, "order_number", "left") \
         .withColumn("stage", stage).select(
             "order_id", "order_number", "create_date", "submitted_at", "booked_date", "first_ship_date", "last_ship_date", "last_invoice_date",
             *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("lines", "cancelled_lines")], "stage",

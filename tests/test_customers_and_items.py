@@ -113,6 +113,12 @@ def test_lifecycle_stages(spark):
                      5: ("shipped", 2, 0, None), 6: ("invoiced", 2, 1, 8), 7: ("invoiced", 1, 0, 0)}
 
 
+def test_lifecycle_joins_orders_once(spark):
+    """Each join or grouping more would hold another copy of a task's rows."""
+    plan = lifecycle.order_lifecycle(*[make(spark, name, []) for name in ("web_order", "order_details", "sales_details")])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("Aggregate ") == 2
+
+
 def test_visits_and_their_steps(spark):
     # Visits are made up for the test.
     at = lambda hour, minute=0: dt.datetime(2024, 1, 7) + dt.timedelta(hours=hour, minutes=minute)
